@@ -1,6 +1,7 @@
 """Session settings and the shared work folder of the jobs."""
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,14 +31,23 @@ def build_session(master: str | None = None, app_name: str = "brigade", conf: di
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``
-    or the context's checkpoint directory."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "streaming jobs keep their state and outputs there"
-        )
-    return root
+    or the context's checkpoint directory.
+
+    Only a local-mode session without either setting gets a fresh local
+    folder (and keeps it as its checkpoint directory); on a cluster the
+    setting is required, since executors must reach the folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="brigade-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError(
+        "set spark.checkpoint.dir to a folder every executor can reach; "
+        "streaming jobs keep their state and outputs there"
+    )
 
 
 def work_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
