@@ -10,6 +10,7 @@ from brigade.operators import views
 from brigade.operators import windows as W
 from brigade.plans.speed import WINDOW_LINE_COLUMNS
 from brigade.schemas import EVENT_FIELDS
+from brigade.plans import sql_fragments as _sql
 from brigade.sources.sinks import write_json_lines, write_text_lines
 from brigade.sources.tables import read_table
 
@@ -125,3 +126,24 @@ def serving_view_from_archive(spark: SparkSession, tables: str, limit: int = W.D
     recent = W.assign_windows(W.recent_lines(lines.select(*WINDOW_LINE_COLUMNS), limit, position="position"), size)
     windows = W.summarize_windows(recent)
     return S.serving_view(history, windows)
+
+
+# DuckDB statements of what the jobs above return.
+DECODE_ORDER_EVENTS_SQL = _sql.decoded_events("order_events")
+QUARANTINE_BAD_EVENTS_SQL = (
+    f"SELECT sequence_number, shard_id, partition_key, arrival_time, raw_data FROM ({DECODE_ORDER_EVENTS_SQL}) "
+    "WHERE raw_data IS NOT NULL"
+)
+PREVIEW_EVENT_STREAM_SQL = _sql.decoded_events("(SELECT * FROM order_events ORDER BY sequence_number LIMIT 20)")
+ARCHIVE_KITCHEN_WORKLOAD_SQL = f"""
+SELECT kitchen_station, count(*) AS order_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+       {_sql.money('order_item_value')} AS total_value
+FROM ({_sql.archive_lines()}) GROUP BY kitchen_station"""
+_ARCHIVE_LINES = (
+    "(SELECT event_id, kitchen_station, item_name, coalesce(quantity, 0) AS quantity, "
+    f"coalesce(order_item_value, 0.0) AS order_item_value FROM ({_sql.archive_lines()}))"
+)
+SERVING_VIEW_FROM_ARCHIVE_SQL = (
+    "SELECT kitchen_station, historical_order_count, historical_quantity, historical_order_value, recent_order_count, "
+    f"recent_order_value, windows_as_top_station, recent_workload_percentage, workload_status FROM ({_sql.serving_view(_ARCHIVE_LINES)})"
+)

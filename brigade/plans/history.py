@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.operators import views
+from brigade.plans.sql_fragments import money as _money
 from brigade.sources.sinks import write_view
 from brigade.sources.tables import read_table
 
@@ -77,3 +78,32 @@ def run_batch_layer(spark: SparkSession, tables: str, output: str) -> dict:
 def batch_history_views(spark: SparkSession, tables: str) -> DataFrame:
     """Kitchen workload by station, the batch layer's input to serving."""
     return views.kitchen_workload(_items(spark, tables))
+
+
+# DuckDB statements of what the jobs above return, over the tables
+# registered as views under their names.
+
+ORDERS_BY_RESTAURANT_SQL = "SELECT restaurant_id, count(*) AS order_count FROM order_items GROUP BY restaurant_id"
+ORDERS_BY_HOUR_SQL = "SELECT order_hour, count(*) AS order_count FROM order_items GROUP BY order_hour"
+ITEM_UNITS_SQL = (
+    "SELECT item_name, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity FROM order_items GROUP BY item_name"
+)
+POPULAR_ITEMS_TOP10_SQL = f"SELECT * FROM ({ITEM_UNITS_SQL}) ORDER BY total_quantity DESC, item_name NULLS LAST LIMIT 10"
+REVENUE_BY_RESTAURANT_SQL = (
+    f"SELECT restaurant_id, {_money('order_item_value')} AS total_revenue FROM order_items GROUP BY restaurant_id"
+)
+KITCHEN_WORKLOAD_SQL = (
+    "SELECT kitchen_station, count(*) AS order_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity, "
+    f"{_money('order_item_value')} AS total_value FROM order_items GROUP BY kitchen_station"
+)
+DATASET_PROFILE_SQL = (
+    "SELECT count(*) AS total_lines, count(DISTINCT order_id) AS distinct_orders, "
+    "count(DISTINCT item_name) AS distinct_items, min(event_time) AS first_event_time, "
+    "max(event_time) AS last_event_time FROM order_items"
+)
+VALUE_FREQUENCIES_SQL = (
+    "SELECT 'restaurant_id' AS dimension, restaurant_id AS value, count(*) AS line_count FROM order_items "
+    "WHERE restaurant_id IS NOT NULL GROUP BY restaurant_id UNION ALL "
+    "SELECT 'kitchen_station', kitchen_station, count(*) FROM order_items "
+    "WHERE kitchen_station IS NOT NULL GROUP BY kitchen_station"
+)

@@ -19,6 +19,7 @@ from brigade.operators.pricing import join_price_lookup
 from brigade.operators.pricing import price_lookup as _lookup
 from brigade.operators.quality import bad_date_counts
 from brigade.operators.quality import order_line_quality as _quality
+from brigade.plans import sql_fragments as _sql
 from brigade.sources.tables import read_table
 
 PREPARED_COLUMNS = (
@@ -207,3 +208,78 @@ def unpriced_order_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_line_quality(spark: SparkSession, tables: str) -> DataFrame:
     return _quality(_order_lines(spark, tables))
+
+
+# DuckDB statements of what the jobs above return.
+PREPARED_LINES_SQL = f"""
+WITH parsed AS (
+  SELECT restaurant_id, order_number AS original_order_id, {_sql.order_time('order_date')} AS event_time, item_name,
+         {_sql.lenient_long('quantity')} AS quantity, {_sql.lenient_double('product_price')} AS product_price,
+         {_sql.lenient_long('total_products')} AS total_products
+  FROM order_lines),
+lookup AS (SELECT DISTINCT restaurant_id, item_name, {_sql.lenient_double('product_price')} AS lookup_product_price FROM menu_prices),
+priced AS (
+  SELECT p.restaurant_id, p.original_order_id, p.event_time, p.item_name, p.quantity,
+         CASE WHEN p.product_price = 0 AND l.lookup_product_price > 0 THEN l.lookup_product_price ELSE p.product_price END AS product_price,
+         p.total_products
+  FROM parsed p LEFT JOIN lookup l ON p.restaurant_id = l.restaurant_id AND p.item_name IS NOT DISTINCT FROM l.item_name
+  WHERE p.event_time IS NOT NULL)
+SELECT restaurant_id, restaurant_id || '_' || original_order_id AS order_id, original_order_id, event_time,
+       CAST(event_time AS DATE) AS order_date, CAST(hour(event_time) AS INTEGER) AS order_hour, dayname(event_time) AS day_name,
+       item_name, quantity, product_price, total_products, quantity * product_price AS order_item_value,
+       {_sql.station('item_name')} AS kitchen_station
+FROM priced"""
+
+PREPARE_ORDER_ITEMS_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_time, restaurant_id, original_order_id, item_name, quantity, product_price,
+       total_products NULLS LAST) AS event_id, *
+FROM ({PREPARED_LINES_SQL})"""
+
+PREPARE_RESTAURANT_EXPORT_SQL = f"SELECT * FROM ({PREPARED_LINES_SQL}) WHERE restaurant_id = 'restaurant_1'"
+
+NORMALIZE_EXPORT_HEADERS_SQL = (
+    "SELECT restaurant_id, order_number AS original_order_id, order_date AS order_date_raw, item_name, quantity, "
+    "product_price, total_products FROM order_lines"
+)
+
+ORDER_TIME_PARSE_SQL = f"SELECT raw_text, {_sql.order_time('raw_text')} AS event_time FROM (SELECT DISTINCT order_date AS raw_text FROM order_lines)"
+
+RAW_NUMBER_PARSE_SQL = f"""
+SELECT field, raw_text,
+       CASE WHEN field <> 'product_price' THEN {_sql.lenient_long('raw_text')} END AS parsed_long,
+       CASE WHEN field = 'product_price' THEN {_sql.lenient_double('raw_text')} END AS parsed_double
+FROM (SELECT DISTINCT 'quantity' AS field, quantity AS raw_text FROM order_lines
+      UNION SELECT DISTINCT 'total_products', total_products FROM order_lines
+      UNION SELECT DISTINCT 'product_price', product_price FROM order_lines)"""
+
+ASSIGN_KITCHEN_STATIONS_SQL = f"""
+SELECT item_name, {_sql.station('item_name')} AS kitchen_station
+FROM (SELECT item_name FROM order_lines UNION SELECT item_name FROM menu_prices)"""
+
+PRICE_LOOKUP_SQL = (
+    f"SELECT DISTINCT restaurant_id, item_name, {_sql.lenient_double('product_price')} AS lookup_product_price FROM menu_prices"
+)
+
+CONFLICTING_LIST_PRICES_SQL = f"""
+SELECT restaurant_id, item_name, count(DISTINCT lookup_product_price) AS price_count,
+       min(lookup_product_price) AS min_price, max(lookup_product_price) AS max_price
+FROM ({PRICE_LOOKUP_SQL}) GROUP BY restaurant_id, item_name HAVING count(DISTINCT lookup_product_price) >= 2"""
+
+UNPRICED_ORDER_ITEMS_SQL = f"""
+SELECT restaurant_id, item_name, count(*) AS zero_price_lines
+FROM ({PREPARED_LINES_SQL}) WHERE product_price = 0.0 GROUP BY restaurant_id, item_name"""
+
+ORDER_LINE_QUALITY_SQL = f"""
+SELECT restaurant_id, count(*) AS raw_lines,
+       count(*) FILTER (WHERE {_sql.order_time('order_date')} IS NULL) AS bad_date_lines,
+       count(*) FILTER (WHERE NOT {_sql.plain_number('quantity')}) AS bad_quantity_lines,
+       count(*) FILTER (WHERE NOT {_sql.plain_number('product_price')}) AS bad_price_lines,
+       count(*) FILTER (WHERE item_name IS NULL) AS null_item_lines,
+       count(*) - count(DISTINCT (restaurant_id, order_number, order_date, item_name, quantity, product_price, total_products))
+         AS repeated_lines
+FROM order_lines GROUP BY restaurant_id"""
+
+DENSE_EVENT_IDS_SQL = """
+SELECT event_id, row_number() OVER (ORDER BY event_time, restaurant_id, original_order_id, item_name, quantity,
+       product_price, total_products NULLS LAST, event_id) AS dense_id
+FROM order_items"""

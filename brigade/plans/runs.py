@@ -47,3 +47,46 @@ def throughput_vs_rate_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def time_vs_records_series(spark: SparkSession, tables: str) -> DataFrame:
     return R.time_vs_records_series(_runs(spark, tables))
+
+
+# DuckDB statements of what the jobs above return.
+_METRICS = """
+SELECT *,
+  CASE WHEN cpu_time_seconds = 0 THEN 0.0 ELSE round_even(records_processed / cpu_time_seconds, 2) END
+    AS cpu_throughput_records_per_second,
+  round_even(CASE WHEN records_processed = 0 THEN 0.0 ELSE 1000.0 * cpu_time_seconds / records_processed END, 4)
+    AS avg_processing_latency_ms,
+  round_even(records_processed / rate_records_per_second, 4) AS estimated_stream_time_seconds,
+  round_even(1000.0 / rate_records_per_second
+    + CASE WHEN records_processed = 0 THEN 0.0 ELSE 1000.0 * cpu_time_seconds / records_processed END, 4)
+    AS estimated_total_latency_ms
+FROM run_log"""
+_SPEEDUPS = """
+SELECT r.*,
+  CASE WHEN r.worker_count = 1 THEN 1.0
+       WHEN b.cpu_time_seconds IS NULL THEN NULL
+       WHEN r.cpu_time_seconds = 0 THEN 0.0
+       ELSE round_even(b.cpu_time_seconds / r.cpu_time_seconds, 4) END AS speedup_vs_one_worker
+FROM run_log r LEFT JOIN (SELECT DISTINCT sweep_id, limit_records, rate_records_per_second, cpu_time_seconds
+                          FROM run_log WHERE worker_count = 1) b
+  USING (sweep_id, limit_records, rate_records_per_second)"""
+PER_RUN_METRICS_SQL = f"""
+SELECT sweep_id, limit_records, rate_records_per_second, worker_count, cpu_throughput_records_per_second,
+       avg_processing_latency_ms, estimated_stream_time_seconds, estimated_total_latency_ms FROM ({_METRICS})"""
+RUN_SPEEDUPS_SQL = f"""
+SELECT sweep_id, limit_records, rate_records_per_second, worker_count, speedup_vs_one_worker FROM ({_SPEEDUPS})"""
+RUN_METRICS_REPORT_SQL = f"""
+SELECT m.*, s.speedup_vs_one_worker FROM ({_METRICS}) m
+JOIN ({_SPEEDUPS}) s USING (sweep_id, limit_records, rate_records_per_second, worker_count)"""
+MEAN_SPEEDUP_BY_WORKERS_SQL = f"""
+SELECT worker_count, avg(speedup_vs_one_worker) AS mean_speedup, count(speedup_vs_one_worker) AS runs
+FROM ({_SPEEDUPS}) GROUP BY worker_count"""
+LATENCY_VS_RATE_SERIES_SQL = f"""
+SELECT sweep_id, limit_records AS series, rate_records_per_second AS x, estimated_total_latency_ms AS y
+FROM ({_METRICS}) WHERE worker_count = 1"""
+THROUGHPUT_VS_RATE_SERIES_SQL = f"""
+SELECT sweep_id, limit_records AS series, rate_records_per_second AS x, cpu_throughput_records_per_second AS y
+FROM ({_METRICS}) WHERE worker_count = 1"""
+TIME_VS_RECORDS_SERIES_SQL = """
+SELECT sweep_id, worker_count AS series, limit_records AS x, cpu_time_seconds AS y
+FROM run_log WHERE rate_records_per_second = 50"""

@@ -7,6 +7,7 @@ from brigade.operators import serving as S
 from brigade.operators import views
 from brigade.operators import windows as W
 from brigade.plans.speed import window_summaries
+from brigade.plans.sql_fragments import serving_view as _serving_sql
 from brigade.sources.sinks import write_view
 from brigade.sources.tables import read_table
 
@@ -64,3 +65,19 @@ def busy_station_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return view.where(F.col("workload_status").isin("Overloaded", "Busy")).select(
         "kitchen_station", "workload_status", "recent_order_count", "recent_workload_percentage", "historical_order_count"
     )
+
+
+# DuckDB statements of what the jobs above return.
+
+_VIEW = _serving_sql("order_items")
+SERVING_STATION_VIEW_SQL = (
+    "SELECT kitchen_station, historical_order_count, historical_quantity, historical_order_value, recent_order_count, "
+    f"recent_order_value, windows_as_top_station, recent_workload_percentage, workload_status FROM ({_VIEW})"
+)
+RECENT_WORKLOAD_SHARE_SQL = f"SELECT kitchen_station, recent_order_count, recent_workload_percentage FROM ({_VIEW})"
+STATION_WORKLOAD_STATUS_SQL = f"SELECT kitchen_station, recent_order_count, workload_ratio, workload_status FROM ({_VIEW})"
+STATION_STATUS_COUNTS_SQL = f"SELECT workload_status, count(*) AS station_count FROM ({_VIEW}) GROUP BY workload_status"
+BUSY_STATION_ALERTS_SQL = (
+    "SELECT kitchen_station, workload_status, recent_order_count, recent_workload_percentage, historical_order_count "
+    f"FROM ({_VIEW}) WHERE workload_status IN ('Overloaded', 'Busy')"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from brigade.functions.money import round_money
 from brigade.operators import windows as W
 from brigade.operators.serving import recent_station_workload as _recent_station_workload
+from brigade.plans import sql_fragments as _sql
 from brigade.sources.sinks import write_view
 from brigade.sources.tables import read_table
 
@@ -131,3 +132,39 @@ def restaurant_count_windows(spark: SparkSession, tables: str, size: int = W.DEF
         "restaurant_id", "window_number", "order_count", "total_quantity", "total_value",
         "top_kitchen_station", "top_station_count", "overload_alert",
     )
+
+
+# DuckDB statements of what the jobs above return.
+
+RECENT_ORDER_LINES_SQL = "SELECT * FROM order_items ORDER BY event_id DESC LIMIT 500"
+COUNT_WINDOW_ASSIGNMENT_SQL = f"SELECT event_id, window_number FROM ({_sql.recent_windows('order_items')})"
+WINDOW_TOTALS_SQL = (
+    f"WITH w AS ({_sql.recent_windows('order_items')}) SELECT window_number, count(*) AS order_count, "
+    f"CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity, {_sql.money('order_item_value')} AS total_value "
+    "FROM w GROUP BY window_number"
+)
+SPEED_WINDOW_SUMMARIES_SQL = f"WITH w AS ({_sql.recent_windows('order_items')}) SELECT * FROM ({_sql.window_summary('w')})"
+WINDOW_TOP_STATION_SQL = (
+    f"SELECT window_number, top_kitchen_station, top_station_count FROM ({SPEED_WINDOW_SUMMARIES_SQL})"
+)
+WINDOW_TOP_ITEM_SQL = f"SELECT window_number, top_food_item, top_item_count FROM ({SPEED_WINDOW_SUMMARIES_SQL})"
+SPEED_RUN_SUMMARY_SQL = (
+    "SELECT count(*) AS total_windows, CAST(coalesce(sum(order_count), 0) AS BIGINT) AS total_records, "
+    f"{_sql.money('total_value')} AS total_value, count(*) FILTER (WHERE overload_alert = 'YES') AS alert_windows "
+    f"FROM ({SPEED_WINDOW_SUMMARIES_SQL})"
+)
+RECENT_STATION_WORKLOAD_SQL = (
+    "SELECT top_kitchen_station AS kitchen_station, CAST(sum(top_station_count) AS BIGINT) AS recent_order_count, "
+    f"{_sql.money('total_value')} AS recent_order_value, count(window_number) AS windows_as_top_station "
+    f"FROM ({SPEED_WINDOW_SUMMARIES_SQL}) GROUP BY top_kitchen_station"
+)
+HISTORY_COUNT_WINDOWS_SQL = f"WITH w AS ({_sql.history_windows('order_items')}) SELECT * FROM ({_sql.window_summary('w')})"
+OVERLOAD_ALERT_WINDOWS_SQL = (
+    f"WITH w AS ({_sql.history_windows('order_items')}) "
+    "SELECT window_number, first_event_id, last_event_id, top_kitchen_station, top_station_count "
+    f"FROM ({_sql.window_summary('w', with_bounds=True)}) WHERE top_station_count >= 40"
+)
+RESTAURANT_COUNT_WINDOWS_SQL = (
+    f"WITH w AS ({_sql.history_windows('order_items', partition='restaurant_id')}) "
+    f"SELECT * FROM ({_sql.window_summary('w', keys='restaurant_id, window_number', with_item=False)})"
+)
