@@ -6,7 +6,7 @@ a VARIANT and checks the JSON type of every field, so a payload either
 decodes completely or is kept verbatim in ``raw_data``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brigade.schemas import COMPACT_EVENT_FIELDS, EVENT
@@ -73,31 +73,34 @@ def _field_ok(v: Column, name: str, dtype: str) -> Column:
     return absent | ok
 
 
-def decode_order_event(data) -> Column:
-    """Decode a payload into the event struct plus ``raw_data``.
+def decode_payloads(df: DataFrame, data: str = "data", keep=None) -> DataFrame:
+    """Decode the payload column ``data`` into the 13 event fields plus
+    ``raw_data``, keeping the columns ``keep``.
 
     A JSON object whose present fields have the right JSON types decodes:
     absent or null fields are null, extra fields are ignored and raw_data is
     null.  Anything else (empty, malformed, not an object, a field of the
     wrong type, an integer field holding a fraction) leaves every field null
     and raw_data equal to the payload.
+
+    The payload is parsed once into a VARIANT column in its own projection;
+    the type checks and field extraction then read that column, so the JSON
+    text is not parsed again per field.
     """
-    text = F.col(data) if isinstance(data, str) else data
-    v = F.try_parse_json(text)
-    checks = [_field_ok(v, f.name, f.dataType.simpleString()) for f in EVENT.fields]
-    decodable = v.isNotNull() & F.ltrim(text).startswith("{")
-    for check in checks:
-        decodable = decodable & check
+    keep = list(keep if keep is not None else [c for c in df.columns if c != data])
+    text = F.col(data)
+    parsed = df.select(*keep, text.alias("_data"), F.try_parse_json(text).alias("_v"))
+    v = F.col("_v")
+    ok = v.isNotNull() & F.ltrim(F.col("_data")).startswith("{")
+    for f in EVENT.fields:
+        ok = ok & _field_ok(v, f.name, f.dataType.simpleString())
+    checked = parsed.select(*keep, "_data", "_v", ok.alias("_ok"))
     fields = [
-        F.when(decodable, F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString())).alias(f.name)
+        F.when(F.col("_ok"), F.try_variant_get(F.col("_v"), f"$.{f.name}", f.dataType.simpleString())).alias(f.name)
         for f in EVENT.fields
     ]
-    raw = F.when(~decodable | text.isNull(), text).alias("raw_data")
-    return F.struct(*fields, raw)
-
-
-def is_undecodable(data) -> Column:
-    """True when a payload does not decode into an order event."""
-    decoded = decode_order_event(data)
-    text = F.col(data) if isinstance(data, str) else data
-    return decoded["raw_data"].isNotNull() | text.isNull()
+    raw = F.when(~F.col("_ok") | F.col("_data").isNull(), F.col("_data")).alias("raw_data")
+    # Emitting the decoded struct through a one-row generator keeps later
+    # filters on decoded fields above this point; pushed further down they
+    # would repeat the parse inside the filter.
+    return checked.select(*keep, F.inline(F.array(F.struct(*fields, raw))))

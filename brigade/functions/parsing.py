@@ -45,28 +45,13 @@ def parse_order_time(c) -> Column:
 
     A date alone means midnight.  Impossible dates (31/02), hours past 23,
     minutes or seconds past 59, other layouts, empty text and null give null.
-    The result is built from its parts, so no session time zone applies.
+    The text is checked against the strict layout, its date is reordered to
+    year-month-day, and the result is cast to a timestamp without time zone,
+    so no session zone applies.
     """
     text = _col(c)
-
-    def part(i):
-        return F.regexp_extract(text, ORDER_TIME, i)
-
-    def opt_part(i):
-        p = part(i)
-        return F.when(p == "", F.lit(0)).otherwise(p.try_cast("int"))
-
-    hour, minute, second = opt_part(5), opt_part(6), opt_part(8)
-    in_range = (hour < 24) & (minute < 60) & (second < 60)
-    ts = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"),
-        part(2).try_cast("int"),
-        part(1).try_cast("int"),
-        hour,
-        minute,
-        second.cast("decimal(16,6)"),
-    )
-    return F.when(text.rlike(ORDER_TIME) & in_range, ts)
+    iso = F.regexp_replace(text, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$3-$2-$1")
+    return F.when(text.rlike(ORDER_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def is_valid_order_time(c) -> Column:

@@ -1,7 +1,5 @@
 """Routing of menu items to kitchen stations by ordered keyword rules."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,18 +31,24 @@ DEFAULT_STATION = "General Kitchen"
 STATIONS = tuple(name for name, _ in STATION_RULES) + (DEFAULT_STATION,)
 
 
+def _keyword_pattern(keywords) -> str:
+    for k in keywords:
+        if not all(ch.isalnum() or ch == " " for ch in k):
+            raise ValueError(f"station keywords are plain words, got {k!r}")
+    return "|".join(keywords)
+
+
 def kitchen_station(item_name, rules=STATION_RULES, default=DEFAULT_STATION) -> Column:
     """Station of an item name as one CASE expression.
 
-    A null name is read as the text 'none', which matches no rule.
+    A null name is read as the text 'none', which matches no rule.  Each
+    rule is one regular-expression alternation of its keywords, evaluated in
+    rule order.
     """
     c = F.col(item_name) if isinstance(item_name, str) else item_name
     name = F.lower(F.coalesce(c, F.lit("none")))
-    branches = [
-        (reduce(lambda a, b: a | b, [name.contains(k) for k in keywords]), station)
-        for station, keywords in rules
-    ]
-    expr = F.when(branches[0][0], F.lit(branches[0][1]))
-    for cond, station in branches[1:]:
-        expr = expr.when(cond, F.lit(station))
+    expr = None
+    for station, keywords in rules:
+        cond = name.rlike(_keyword_pattern(keywords))
+        expr = F.when(cond, F.lit(station)) if expr is None else expr.when(cond, F.lit(station))
     return expr.otherwise(F.lit(default))

@@ -6,9 +6,9 @@ single partition.  Here the ordering key is cut into contiguous ranges
 (buckets) whose number is bounded; rows are counted per bucket, the counts
 (one small row per bucket) are turned into starting offsets with a running
 sum, and each row gets its offset plus its row number inside its bucket.
-Every step is a partitioned shuffle, the numbering is a pure function of the
-data (so a retried task reproduces it), and the largest group a task sees is
-one bucket.
+The rows are shuffled once, by bucket; the counts are aggregated from that
+same shuffle.  The numbering is a pure function of the data (so a retried
+task reproduces it), and the largest group a task sees is one bucket.
 """
 
 import math
@@ -16,10 +16,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets are sized so that one holds about this many rows on average.
-TARGET_BUCKET_ROWS = 1 << 20
-# Upper bound on buckets, and so on the rows of the offsets table.
-MAX_BUCKETS = 1 << 17
+# Buckets are sized so that one holds about this many rows on average; small
+# enough that even a modest table is numbered by several tasks.
+TARGET_BUCKET_ROWS = 1 << 16
+# Upper bound on buckets, and so on the rows of the offsets table (a few MB).
+MAX_BUCKETS = 1 << 18
+
+
+# Bucket of rows whose range key is null: after every other bucket.
+NULL_BUCKET = (1 << 62)
 
 
 def _bucket_width(lo: int, hi: int, rows: int, target_rows: int, max_buckets: int) -> int:
@@ -35,6 +40,7 @@ def number_rows(
     partition_by: tuple[str, ...] = (),
     target_rows: int = TARGET_BUCKET_ROWS,
     max_buckets: int = MAX_BUCKETS,
+    stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting for every
     value of ``partition_by``.
@@ -43,19 +49,26 @@ def number_rows(
     (for example the leading order column itself, or microseconds of a
     timestamp); a null key sorts after every other key.  Rows equal in every
     ``order_by`` column receive their numbers in an unspecified order.
+
+    ``stats`` (lowest key, highest key, rows) only sizes the buckets; when
+    omitted it is computed with one aggregation.  An estimate is enough:
+    keys outside the range still land in buckets of the right order.
     """
     key = range_key
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(name, F.lit(None).cast("long")).limit(0)
-    lo = stats["lo"] if stats["lo"] is not None else 0
-    hi = stats["hi"] if stats["hi"] is not None else 0
-    width = _bucket_width(lo, hi, stats["n"], target_rows, max_buckets)
-    null_bucket = (hi - lo) // width + 1
-    bucket = F.coalesce(F.floor((key - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(null_bucket))
+    if stats is None:
+        row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        stats = (row["lo"], row["hi"], row["n"]) if row is not None else (None, None, 0)
+    lo, hi, rows = stats
+    lo = lo if lo is not None else 0
+    hi = hi if hi is not None else lo
+    width = _bucket_width(lo, hi, max(1, rows or 0), target_rows, max_buckets)
+    bucket = F.coalesce(F.floor((key - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(NULL_BUCKET))
 
     parts = list(partition_by)
-    tagged = df.withColumn("_bucket", bucket)
+    # One shuffle by bucket feeds both the per-bucket counts and the row
+    # numbers inside buckets: the two branches share (reuse) this exchange,
+    # so the input is computed and shuffled once.
+    tagged = df.withColumn("_bucket", bucket).repartition(*parts, "_bucket")
     counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

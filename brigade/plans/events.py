@@ -1,10 +1,10 @@
 """Order events: encoding prepared lines, decoding the event stream, and
 the views that read the decoded archive instead of the prepared table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brigade.functions.events import compact_event_json, decode_order_event, order_event_json
+from brigade.functions.events import compact_event_json, decode_payloads, order_event_json
 from brigade.operators import serving as S
 from brigade.operators import views
 from brigade.operators import windows as W
@@ -12,7 +12,7 @@ from brigade.plans.speed import WINDOW_LINE_COLUMNS
 from brigade.schemas import EVENT_FIELDS
 from brigade.plans import sql_fragments as _sql
 from brigade.sources.sinks import write_json_lines, write_text_lines
-from brigade.sources.tables import read_table
+from brigade.sources.tables import read_table, spread
 
 DEFAULT_SAMPLE = 50
 DEFAULT_PREVIEW = 20
@@ -27,9 +27,7 @@ def keyed_events(items: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode stream records; undecodable payloads are kept in raw_data."""
-    return records.select(
-        "sequence_number", "shard_id", "partition_key", "arrival_time", decode_order_event("data").alias("e")
-    ).select("sequence_number", "shard_id", "partition_key", "arrival_time", *[f"e.{f}" for f in EVENT_FIELDS], "e.raw_data")
+    return decode_payloads(records, "data", keep=["sequence_number", "shard_id", "partition_key", "arrival_time"])
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def _items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "order_events")
+    return spread(read_table(spark, tables, "order_events"))
 
 
 def sample_first_events(spark: SparkSession, tables: str, n: int = DEFAULT_SAMPLE) -> DataFrame:
@@ -53,11 +51,11 @@ def sample_first_events(spark: SparkSession, tables: str, n: int = DEFAULT_SAMPL
 
 
 def compact_event_encoding(spark: SparkSession, tables: str) -> DataFrame:
-    return _items(spark, tables).select("event_id", compact_event_json().alias("value"))
+    return spread(_items(spark, tables)).select("event_id", compact_event_json().alias("value"))
 
 
 def publish_order_events(spark: SparkSession, tables: str) -> DataFrame:
-    return keyed_events(_items(spark, tables))
+    return keyed_events(spread(_items(spark, tables)))
 
 
 def publish_events(events: DataFrame, path: str | None = None, fmt: str | None = None, options: dict | None = None) -> dict:
@@ -89,7 +87,7 @@ def quarantine_bad_events(spark: SparkSession, tables: str) -> DataFrame:
 
 def preview_event_stream(spark: SparkSession, tables: str, max_records: int = DEFAULT_PREVIEW) -> DataFrame:
     """The oldest ``max_records`` records over all shards, decoded."""
-    oldest = _records(spark, tables).orderBy("sequence_number").limit(int(max_records))
+    oldest = read_table(spark, tables, "order_events").orderBy("sequence_number").limit(int(max_records))
     return decode_records(oldest)
 
 
@@ -102,13 +100,19 @@ def write_preview(spark: SparkSession, tables: str, path: str, max_records: int
 
 def archive_lines(decoded: DataFrame) -> DataFrame:
     """One line per event_id from decoded records: the record with the
-    lowest sequence_number wins, so resent copies count once.  A grouped
-    min over a struct keeps the partial aggregation map-side."""
-    keep = decoded.where(F.col("event_id").isNotNull())
-    first = keep.groupBy("event_id").agg(
-        F.min(F.struct("sequence_number", *[c for c in EVENT_FIELDS if c != "event_id"])).alias("r")
+    lowest sequence_number wins, so resent copies count once.
+
+    The first-row filter over a window keyed by event_id is planned with a
+    partial per-partition limit before the shuffle; groups are one line and
+    its resent copies.
+    """
+    first = Window.partitionBy("event_id").orderBy("sequence_number")
+    return (
+        decoded.where(F.col("event_id").isNotNull())
+        .withColumn("_rank", F.row_number().over(first))
+        .where(F.col("_rank") == 1)
+        .select("event_id", *[c for c in EVENT_FIELDS if c != "event_id"], "sequence_number")
     )
-    return first.select("event_id", *[F.col(f"r.{c}").alias(c) for c in EVENT_FIELDS if c != "event_id"], F.col("r.sequence_number").alias("sequence_number"))
 
 
 def archive_kitchen_workload(spark: SparkSession, tables: str) -> DataFrame:

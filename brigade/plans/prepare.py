@@ -20,7 +20,7 @@ from brigade.operators.pricing import price_lookup as _lookup
 from brigade.operators.quality import bad_date_counts
 from brigade.operators.quality import order_line_quality as _quality
 from brigade.plans import sql_fragments as _sql
-from brigade.sources.tables import read_table
+from brigade.sources.tables import read_table, spread
 
 PREPARED_COLUMNS = (
     "restaurant_id",
@@ -51,7 +51,7 @@ LINE_ORDER = (
 
 
 def _order_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "order_lines")
+    return spread(read_table(spark, tables, "order_lines"))
 
 
 def _menu_prices(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,23 +100,33 @@ def prepare_lines(raw_lines: DataFrame, raw_prices: DataFrame, broadcast_prices:
     return enrich(priced)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, stats: tuple[int, int, int] | None = None) -> DataFrame:
     """event_id 1..N in time order (nulls last), numbered in bounded buckets
-    of event time rather than in one task."""
+    of event time rather than in one task.  ``stats`` is an estimate of
+    (first, last order time in microseconds, lines) used to size buckets."""
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-    numbered = number_rows(lines, order, timestamp_micros("event_time"), name="event_id")
+    numbered = number_rows(lines, order, timestamp_micros("event_time"), name="event_id", stats=stats)
     return numbered.select("event_id", *PREPARED_COLUMNS)
 
 
+def time_range_estimate(raw_lines: DataFrame) -> tuple[int, int, int]:
+    """(first, last order time in microseconds, kept raw lines): one pass
+    over the order-time column only, used to size numbering buckets."""
+    times = clean_lines(raw_lines).select(timestamp_micros("event_time").alias("t"))
+    row = times.agg(F.min("t").alias("lo"), F.max("t").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    return (row["lo"], row["hi"], row["n"])
+
+
 def prepare_order_items(spark: SparkSession, tables: str) -> DataFrame:
     """The prepared order-line table built from raw exports and price lists."""
-    return number_lines(prepare_lines(_order_lines(spark, tables), _menu_prices(spark, tables)))
+    raw = _order_lines(spark, tables)
+    return number_lines(prepare_lines(raw, _menu_prices(spark, tables)), stats=time_range_estimate(raw))
 
 
 def prepare_restaurant_export(spark: SparkSession, tables: str, restaurant_id: str = "restaurant_1") -> DataFrame:
     """One restaurant's prepared lines (no event_id), from its own export
     and price list only; the restaurant filter reaches the Parquet scan."""
-    lines = _order_lines(spark, tables).where(F.col("restaurant_id") == restaurant_id)
+    lines = spread(read_table(spark, tables, "order_lines").where(F.col("restaurant_id") == restaurant_id))
     prices = _menu_prices(spark, tables).where(F.col("restaurant_id") == restaurant_id)
     return prepare_lines(lines, prices)
 

@@ -37,3 +37,20 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(exact_glob(table_path(base, name)))
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over at least ``partitions`` tasks (default: the
+    cluster's default parallelism) before CPU-heavy per-row work.
+
+    A large input already arrives in many splits and is returned unchanged;
+    a small file with one or two row groups would otherwise be parsed by
+    one task.  The round-robin shuffle is sorted first, so a retried task
+    gets the same rows.
+    """
+    if df.isStreaming:
+        return df
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
