@@ -76,7 +76,10 @@ def write_stage_outputs(spark: SparkSession, tables: str, root: str) -> DataFram
     emit(
         "raw", "order_events", ("order_events",),
         lambda p: write_json_lines(
-            events.decode_order_events(spark, tables).withColumn("ingest_date", F.to_date("arrival_time")), p, partition_by=["ingest_date"]
+            events.decode_order_events(spark, tables).withColumn("ingest_date", F.to_date("arrival_time")),
+            p,
+            partition_by=["ingest_date"],
+            options={"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
         ),
     )
     return spark.createDataFrame(manifest, MANIFEST)

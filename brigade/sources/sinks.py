@@ -27,9 +27,9 @@ def write_view(df: DataFrame, path: str, fmt: str = "csv", small: bool = False)
         writer.format(fmt).save(path)
 
 
-def write_json_lines(df: DataFrame, path: str, partition_by=None) -> None:
+def write_json_lines(df: DataFrame, path: str, partition_by=None, options: dict | None = None) -> None:
     """Overwrite ``path`` with one JSON object per line."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
