@@ -51,23 +51,23 @@ def compact_event_json() -> Column:
     return order_event_json(COMPACT_EVENT_FIELDS, null_text=None)
 
 
-def _json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMBER_KINDS = (*_INTEGER_KINDS, "DOUBLE", "FLOAT")
 
 
-def _field_ok(v: Column, name: str, dtype: str) -> Column:
-    kind = _json_type(v, name)
+def _field_ok(kind: Column, value: Column, v: Column, name: str) -> Column:
+    """Whether a field's JSON type fits: absent or null always does; integer
+    fields take integral numbers, number fields any number, text fields
+    strings."""
     absent = kind.isNull() | (kind == "VOID")
-    numeric = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(.*\)|DOUBLE|FLOAT)$")
     if name in _INTEGER_FIELDS:
-        as_double = F.try_variant_get(v, f"$.{name}", "double")
         ok = (
-            numeric
-            & (as_double == F.floor(as_double))
-            & F.try_variant_get(v, f"$.{name}", dtype).isNotNull()
-        )
+            kind.isin(*_INTEGER_KINDS)
+            | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
+            | ((kind == "DOUBLE") & (F.try_variant_get(v, f"$.{name}", "double") == value.cast("double")))
+        ) & value.isNotNull()
     elif name in _NUMBER_FIELDS:
-        ok = numeric
+        ok = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL(")
     else:
         ok = kind == "STRING"
     return absent | ok
@@ -91,15 +91,16 @@ def decode_payloads(df: DataFrame, data: str = "data", keep=None) -> DataFrame:
     text = F.col(data)
     parsed = df.select(*keep, text.alias("_data"), F.try_parse_json(text).alias("_v"))
     v = F.col("_v")
-    ok = v.isNotNull() & F.ltrim(F.col("_data")).startswith("{")
+    # Each field is read once for its JSON type and once as its typed value.
+    kinds = [F.schema_of_variant(F.try_variant_get(v, f"$.{f.name}", "variant")).alias(f"_k_{f.name}") for f in EVENT.fields]
+    values = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f"_x_{f.name}") for f in EVENT.fields]
+    read = parsed.select(*keep, "_data", "_v", *kinds, *values)
+    ok = F.col("_v").isNotNull() & F.ltrim(F.col("_data")).startswith("{")
     for f in EVENT.fields:
-        ok = ok & _field_ok(v, f.name, f.dataType.simpleString())
-    checked = parsed.select(*keep, "_data", "_v", ok.alias("_ok"))
-    fields = [
-        F.when(F.col("_ok"), F.try_variant_get(F.col("_v"), f"$.{f.name}", f.dataType.simpleString())).alias(f.name)
-        for f in EVENT.fields
-    ]
+        ok = ok & _field_ok(F.col(f"_k_{f.name}"), F.col(f"_x_{f.name}"), F.col("_v"), f.name)
+    fields = [F.when(F.col("_ok"), F.col(f"_x_{f.name}")).alias(f.name) for f in EVENT.fields]
     raw = F.when(~F.col("_ok") | F.col("_data").isNull(), F.col("_data")).alias("raw_data")
+    checked = read.select(*keep, "_data", *[F.col(f"_x_{f.name}") for f in EVENT.fields], ok.alias("_ok"))
     # Emitting the decoded struct through a one-row generator keeps later
     # filters on decoded fields above this point; pushed further down they
     # would repeat the parse inside the filter.

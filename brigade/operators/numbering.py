@@ -3,33 +3,44 @@ in one task.
 
 A plain ``row_number()`` over an unpartitioned window moves every row into a
 single partition.  Here the ordering key is cut into contiguous ranges
-(buckets) whose number is bounded; rows are counted per bucket, the counts
-(one small row per bucket) are turned into starting offsets with a running
-sum, and each row gets its offset plus its row number inside its bucket.
-The rows are shuffled once, by bucket; the counts are aggregated from that
-same shuffle.  The numbering is a pure function of the data (so a retried
-task reproduces it), and the largest group a task sees is one bucket.
+(buckets) holding about the same number of rows: boundaries are approximate
+quantiles of the key, so skew or far outliers in the key do not pile rows
+into one bucket.  Rows are counted per bucket, the counts (one small row per
+bucket, a bounded table) become starting offsets through a running sum, and
+each row gets its offset plus its row number inside its bucket.
+
+The numbering is a pure function of the data and the boundaries (so a
+retried task reproduces it), and the largest group a task sorts is one
+bucket.
 """
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets are sized so that one holds about this many rows on average; small
-# enough that even a modest table is numbered by several tasks.
+# Buckets are sized so that one holds about this many rows; small enough
+# that even a modest table is numbered by several tasks.
 TARGET_BUCKET_ROWS = 1 << 16
 # Upper bound on buckets, and so on the rows of the offsets table (a few MB).
 MAX_BUCKETS = 1 << 18
 
 
-# Bucket of rows whose range key is null: after every other bucket.
-NULL_BUCKET = (1 << 62)
+def bucket_count(rows: int, target_rows: int = TARGET_BUCKET_ROWS, max_buckets: int = MAX_BUCKETS) -> int:
+    return max(1, min(max_buckets, math.ceil(max(0, rows) / max(1, target_rows))))
 
 
-def _bucket_width(lo: int, hi: int, rows: int, target_rows: int, max_buckets: int) -> int:
-    buckets = max(1, min(max_buckets, math.ceil(rows / max(1, target_rows))))
-    return max(1, math.ceil((hi - lo + 1) / buckets))
+def quantile_splits(df: DataFrame, key: Column, buckets: int) -> list[float]:
+    """Strictly increasing bucket boundaries from approximate quantiles of
+    ``key``, framed by -inf and +inf."""
+    if buckets <= 1:
+        return [-math.inf, math.inf]
+    probabilities = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10_000, 10 * buckets)
+    row = df.agg(F.percentile_approx(key.cast("double"), probabilities, accuracy).alias("q")).first()
+    inner = sorted({float(v) for v in (row["q"] or []) if v is not None and math.isfinite(v)})
+    return [-math.inf, *inner, math.inf]
 
 
 def number_rows(
@@ -40,35 +51,34 @@ def number_rows(
     partition_by: tuple[str, ...] = (),
     target_rows: int = TARGET_BUCKET_ROWS,
     max_buckets: int = MAX_BUCKETS,
-    stats: tuple[int, int, int] | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting for every
     value of ``partition_by``.
 
-    ``range_key`` is a non-decreasing whole-number function of the ordering
-    (for example the leading order column itself, or microseconds of a
-    timestamp); a null key sorts after every other key.  Rows equal in every
-    ``order_by`` column receive their numbers in an unspecified order.
+    ``range_key`` is a non-decreasing numeric function of the ordering (for
+    example the leading order column, or microseconds of a timestamp); a
+    null key sorts after every other key.  Rows equal in every ``order_by``
+    column receive their numbers in an unspecified order.
 
-    ``stats`` (lowest key, highest key, rows) only sizes the buckets; when
-    omitted it is computed with one aggregation.  An estimate is enough:
-    keys outside the range still land in buckets of the right order.
+    ``rows`` (an estimate of the row count) only sizes the buckets; when
+    omitted it is counted.  Boundaries come from one approximate-quantile
+    aggregation over the key.
     """
-    key = range_key
-    if stats is None:
-        row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        stats = (row["lo"], row["hi"], row["n"]) if row is not None else (None, None, 0)
-    lo, hi, rows = stats
-    lo = lo if lo is not None else 0
-    hi = hi if hi is not None else lo
-    width = _bucket_width(lo, hi, max(1, rows or 0), target_rows, max_buckets)
-    bucket = F.coalesce(F.floor((key - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(NULL_BUCKET))
-
+    if rows is None:
+        rows = df.count()
+    keyed = df.withColumn("_key", range_key.cast("double"))
+    splits = quantile_splits(keyed, F.col("_key"), bucket_count(rows, target_rows, max_buckets))
     parts = list(partition_by)
-    # One shuffle by bucket feeds both the per-bucket counts and the row
-    # numbers inside buckets: the two branches share (reuse) this exchange,
-    # so the input is computed and shuffled once.
-    tagged = df.withColumn("_bucket", bucket).repartition(*parts, "_bucket")
+    if len(splits) > 2:
+        # Null keys are read as NaN, which goes to the extra bucket after the
+        # last one; inside it NaN sorts before null as the order demands.
+        bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep")
+        nan_for_null = keyed.withColumn("_key", F.coalesce(F.col("_key"), F.lit(float("nan"))))
+        bucketed = bucketizer.transform(nan_for_null).withColumn("_bucket", F.col("_bucket").cast("int"))
+    else:
+        bucketed = keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(1)).otherwise(F.lit(0)))
+    tagged = bucketed.drop("_key").repartition(*parts, "_bucket")
     counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -34,9 +34,9 @@ def window_number(position, size: int):
     return (F.floor((p - F.lit(1)) / F.lit(int(size))) + F.lit(1)).cast("long")
 
 
-def number_by_event_id(df: DataFrame, name: str = "position", partition_by=()) -> DataFrame:
+def number_by_event_id(df: DataFrame, name: str = "position", partition_by=(), rows: int | None = None) -> DataFrame:
     """Position of every line in event_id order (event_id is unique)."""
-    return number_rows(df, [F.col("event_id")], F.col("event_id"), name=name, partition_by=tuple(partition_by))
+    return number_rows(df, [F.col("event_id")], F.col("event_id"), name=name, partition_by=tuple(partition_by), rows=rows)
 
 
 def recent_lines(df: DataFrame, limit: int = DEFAULT_LIMIT, position: str | None = None) -> DataFrame:

@@ -100,27 +100,25 @@ def prepare_lines(raw_lines: DataFrame, raw_prices: DataFrame, broadcast_prices:
     return enrich(priced)
 
 
-def number_lines(lines: DataFrame, stats: tuple[int, int, int] | None = None) -> DataFrame:
-    """event_id 1..N in time order (nulls last), numbered in bounded buckets
-    of event time rather than in one task.  ``stats`` is an estimate of
-    (first, last order time in microseconds, lines) used to size buckets."""
+def number_lines(lines: DataFrame, rows: int | None = None) -> DataFrame:
+    """event_id 1..N in time order (nulls last), numbered in buckets of
+    about equal size along event time rather than in one task.  ``rows`` is
+    an estimate of the line count, used to size the buckets."""
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-    numbered = number_rows(lines, order, timestamp_micros("event_time"), name="event_id", stats=stats)
+    numbered = number_rows(lines, order, timestamp_micros("event_time"), name="event_id", rows=rows)
     return numbered.select("event_id", *PREPARED_COLUMNS)
 
 
-def time_range_estimate(raw_lines: DataFrame) -> tuple[int, int, int]:
-    """(first, last order time in microseconds, kept raw lines): one pass
-    over the order-time column only, used to size numbering buckets."""
-    times = clean_lines(raw_lines).select(timestamp_micros("event_time").alias("t"))
-    row = times.agg(F.min("t").alias("lo"), F.max("t").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    return (row["lo"], row["hi"], row["n"])
-
-
 def prepare_order_items(spark: SparkSession, tables: str) -> DataFrame:
-    """The prepared order-line table built from raw exports and price lists."""
+    """The prepared order-line table built from raw exports and price lists.
+
+    The raw line count (a Parquet metadata count) sizes the numbering
+    buckets; duplication by conflicting list prices changes it only a
+    little.
+    """
     raw = _order_lines(spark, tables)
-    return number_lines(prepare_lines(raw, _menu_prices(spark, tables)), stats=time_range_estimate(raw))
+    rows = read_table(spark, tables, "order_lines").count()
+    return number_lines(prepare_lines(raw, _menu_prices(spark, tables)), rows=rows)
 
 
 def prepare_restaurant_export(spark: SparkSession, tables: str, restaurant_id: str = "restaurant_1") -> DataFrame:
@@ -154,7 +152,9 @@ def dense_event_ids(spark: SparkSession, tables: str) -> DataFrame:
     event_id breaks the last ties."""
     items = read_table(spark, tables, "order_items")
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER] + [F.col("event_id").asc()]
-    numbered = number_rows(items.select("event_id", *LINE_ORDER), order, timestamp_micros("event_time"), name="dense_id")
+    numbered = number_rows(
+        items.select("event_id", *LINE_ORDER), order, timestamp_micros("event_time"), name="dense_id", rows=items.count()
+    )
     return numbered.select("event_id", "dense_id")
 
 

@@ -193,10 +193,23 @@ def test_bucketed_numbering_equals_global_row_number(spark, partitioned):
     assert got.count() == len(rows)
 
 
-def test_numbering_with_key_outside_estimated_range(spark):
-    df = spark.createDataFrame([(i,) for i in [5, 1, 100, 42, -7]], "id long")
-    got = number_rows(df, [F.col("id")], F.col("id"), name="n", stats=(0, 10, 3), target_rows=1)
-    assert sorted((r.id, r.n) for r in got.collect()) == [(-7, 1), (1, 2), (5, 3), (42, 4), (100, 5)]
+def test_numbering_with_outliers_and_wrong_row_estimate(spark):
+    keys = [5, 1, 100, 42, -7, 10**15, 3, 3, None]
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, k long")
+    order = [F.col("k").asc_nulls_last(), F.col("id")]
+    got = number_rows(df, order, F.col("k"), name="n", rows=10**6, target_rows=2)
+    assert [r.k for r in got.orderBy("n").collect()] == [-7, 1, 3, 3, 5, 42, 100, 10**15, None]
+    assert sorted(r.n for r in got.collect()) == list(range(1, 10))
+
+
+def test_quantile_buckets_split_skewed_keys(spark):
+    from brigade.operators.numbering import quantile_splits
+
+    # Nearly every key sits in a narrow range, one sits far away.
+    df = spark.createDataFrame([(i,) for i in range(1000)] + [(10**12,)], "k long")
+    splits = quantile_splits(df, F.col("k"), 10)
+    assert len(splits) >= 9
+    assert splits[-2] < 1000
 
 
 def test_event_golden_derived_fields(spark):
