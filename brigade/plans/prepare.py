@@ -20,6 +20,7 @@ from brigade.operators.pricing import price_lookup as _lookup
 from brigade.operators.quality import bad_date_counts
 from brigade.operators.quality import order_line_quality as _quality
 from brigade.plans import sql_fragments as _sql
+from brigade.sources.raw import read_exports, read_price_lists
 from brigade.sources.tables import read_table, spread
 
 PREPARED_COLUMNS = (
@@ -109,6 +110,14 @@ def number_lines(lines: DataFrame, rows: int | None = None) -> DataFrame:
     return numbered.select("event_id", *PREPARED_COLUMNS)
 
 
+def prepare_from_exports(spark: SparkSession, order_exports: dict[str, str], price_lists: dict[str, str]) -> DataFrame:
+    """The prepared table from raw CSV files: one order export and one price
+    list per restaurant, keyed by restaurant id."""
+    raw = spread(read_exports(spark, order_exports))
+    lines = enrich(join_price_lookup(clean_lines(raw), _lookup(read_price_lists(spark, price_lists))))
+    return number_lines(lines)
+
+
 def prepare_order_items(spark: SparkSession, tables: str) -> DataFrame:
     """The prepared order-line table built from raw exports and price lists.
 

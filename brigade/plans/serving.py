@@ -8,6 +8,7 @@ from brigade.operators import views
 from brigade.operators import windows as W
 from brigade.plans.speed import window_summaries
 from brigade.plans.sql_fragments import serving_view as _serving_sql
+from brigade.sources.raw import read_view_csv
 from brigade.sources.sinks import write_view
 from brigade.sources.tables import read_table
 
@@ -28,6 +29,21 @@ def station_view(
     return S.serving_view(history, windows, overloaded, busy, broadcast_recent=small)
 
 
+HISTORY_VIEW_SCHEMA = "kitchen_station string, order_count long, total_quantity long, total_value double"
+WINDOW_VIEW_SCHEMA = (
+    "window_number long, order_count long, total_quantity long, total_value double, top_kitchen_station string, "
+    "top_station_count long, top_food_item string, top_item_count long, overload_alert string"
+)
+
+
+def serving_from_saved_views(spark: SparkSession, workload_path: str, windows_path: str) -> DataFrame:
+    """Serving view from the saved kitchen-workload view and window
+    summaries (as the batch and speed layers write them)."""
+    history = read_view_csv(spark, workload_path, HISTORY_VIEW_SCHEMA)
+    windows = read_view_csv(spark, windows_path, WINDOW_VIEW_SCHEMA)
+    return S.serving_view(history, windows)
+
+
 def _items(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "order_items")
 

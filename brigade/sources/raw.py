@@ -1,19 +1,26 @@
 """Raw restaurant exports and price lists in CSV.
 
 Every column is read as text under a declared schema; nothing is inferred.
+Quoted fields may span lines (long item notes), so a file is read whole by
+one task; exports are one file per restaurant.
 Only an empty field is null, so words like 'NA' or 'null' stay text and are
 judged by the lenient parsers later.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brigade.operators.headers import ORDER_HEADER_RULES, header_mapping, normalize_price_headers
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -35,3 +42,29 @@ def read_export_csv(spark: SparkSession, path: str, restaurant_id: str | None =
     if restaurant_id is not None:
         df = df.withColumn("restaurant_id", F.lit(restaurant_id))
     return df
+
+
+def read_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """Read one CSV export per restaurant, tag each with its restaurant and
+    stack them by column name (any number of sources, duplicates kept).
+
+    Header spellings may differ between exports; each export is normalised
+    before the union.
+    """
+    frames = []
+    for restaurant_id, path in exports.items():
+        df = read_export_csv(spark, path, restaurant_id)
+        frames.append(df.withColumnsRenamed(header_mapping(df.columns, ORDER_HEADER_RULES)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_price_lists(spark: SparkSession, price_lists: dict[str, str]) -> DataFrame:
+    """Read one CSV price list per restaurant, normalised and stacked."""
+    frames = [normalize_price_headers(read_export_csv(spark, path, rid)) for rid, path in price_lists.items()]
+    frames = [f.select("restaurant_id", "item_name", "lookup_product_price") for f in frames]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def read_view_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reload a saved result view with its declared schema."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
