@@ -115,6 +115,35 @@ def archive_lines(decoded: DataFrame) -> DataFrame:
     )
 
 
+LATE_AFTER_MINUTES = 60
+
+
+def late_event_arrivals(spark: SparkSession, tables: str, late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Decoded records that reached the stream more than ``late_after_minutes``
+    after their order time, per shard and restaurant: how many, and the
+    longest delay in seconds.  This sizes the lateness a stream must allow."""
+    decoded = decode_records(_records(spark, tables))
+    event_time = F.col("event_time").try_cast("timestamp_ntz")
+    delay = F.timestamp_diff("SECOND", event_time, F.col("arrival_time"))
+    late = decoded.where(event_time.isNotNull() & (delay > F.lit(int(late_after_minutes) * 60)))
+    return late.groupBy("shard_id", "restaurant_id").agg(
+        F.count(F.lit(1)).alias("late_records"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
+def resent_event_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Per shard: records repeating an event_id already sent with a lower
+    sequence number (resent copies), out of all decoded records."""
+    decoded = decode_records(_records(spark, tables)).where(F.col("event_id").isNotNull())
+    first = Window.partitionBy("event_id").orderBy("sequence_number")
+    ranked = decoded.withColumn("_copy", F.row_number().over(first) > 1)
+    return ranked.groupBy("shard_id").agg(
+        F.count(F.lit(1)).alias("decoded_records"),
+        F.count_if("_copy").alias("resent_records"),
+    )
+
+
 def archive_kitchen_workload(spark: SparkSession, tables: str) -> DataFrame:
     lines = archive_lines(decode_records(_records(spark, tables)))
     return views.kitchen_workload(lines)
@@ -151,3 +180,15 @@ SERVING_VIEW_FROM_ARCHIVE_SQL = (
     "SELECT kitchen_station, historical_order_count, historical_quantity, historical_order_value, recent_order_count, "
     f"recent_order_value, windows_as_top_station, recent_workload_percentage, workload_status FROM ({_sql.serving_view(_ARCHIVE_LINES)})"
 )
+LATE_EVENT_ARRIVALS_SQL = f"""
+SELECT shard_id, restaurant_id, count(*) AS late_records,
+       max(date_diff('second', TRY_CAST(event_time AS TIMESTAMP), arrival_time)) AS max_delay_seconds
+FROM ({DECODE_ORDER_EVENTS_SQL})
+WHERE TRY_CAST(event_time AS TIMESTAMP) IS NOT NULL
+  AND date_diff('second', TRY_CAST(event_time AS TIMESTAMP), arrival_time) > 3600
+GROUP BY shard_id, restaurant_id"""
+RESENT_EVENT_COPIES_SQL = f"""
+SELECT shard_id, count(*) AS decoded_records, count(*) FILTER (WHERE rk > 1) AS resent_records
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY sequence_number) AS rk
+      FROM ({DECODE_ORDER_EVENTS_SQL}) WHERE event_id IS NOT NULL)
+GROUP BY shard_id"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.operators import views
+from brigade.functions.money import money_sum, round_money
 from brigade.plans.sql_fragments import money as _money
 from brigade.sources.sinks import write_view
 from brigade.sources.tables import read_table
@@ -51,6 +52,44 @@ def value_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     return views.value_frequencies(_items(spark, tables))
 
 
+def restaurant_station_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Historical workload per (restaurant, kitchen station), so one busy
+    restaurant's kitchen can be read on its own."""
+    items = _items(spark, tables)
+    return items.groupBy("restaurant_id", "kitchen_station").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+        round_money(money_sum("order_item_value")).alias("total_value"),
+    )
+
+
+def station_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, units and value per kitchen station and hour of day, to staff
+    each station by hour."""
+    items = _items(spark, tables)
+    return items.groupBy("kitchen_station", "order_hour").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+        round_money(money_sum("order_item_value")).alias("total_value"),
+    )
+
+
+def item_price_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Items a restaurant sold at more than one unit price, a sign of stale
+    or conflicting price lists."""
+    items = _items(spark, tables)
+    return (
+        items.groupBy("restaurant_id", "item_name")
+        .agg(
+            F.count_distinct("product_price").alias("price_count"),
+            F.min("product_price").alias("min_price"),
+            F.max("product_price").alias("max_price"),
+            F.count(F.lit(1)).alias("line_count"),
+        )
+        .where(F.col("price_count") >= 2)
+    )
+
+
 def batch_views(items: DataFrame) -> dict[str, DataFrame]:
     """The five historical views, each in its presentation order."""
     return {
@@ -107,3 +146,16 @@ VALUE_FREQUENCIES_SQL = (
     "SELECT 'kitchen_station', kitchen_station, count(*) FROM order_items "
     "WHERE kitchen_station IS NOT NULL GROUP BY kitchen_station"
 )
+RESTAURANT_STATION_WORKLOAD_SQL = (
+    "SELECT restaurant_id, kitchen_station, count(*) AS order_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity, "
+    f"{_money('order_item_value')} AS total_value FROM order_items GROUP BY restaurant_id, kitchen_station"
+)
+STATION_HOUR_PROFILE_SQL = (
+    "SELECT kitchen_station, order_hour, count(*) AS order_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity, "
+    f"{_money('order_item_value')} AS total_value FROM order_items GROUP BY kitchen_station, order_hour"
+)
+ITEM_PRICE_DRIFT_SQL = (
+    "SELECT restaurant_id, item_name, count(DISTINCT product_price) AS price_count, min(product_price) AS min_price, "
+    "max(product_price) AS max_price, count(*) AS line_count FROM order_items GROUP BY restaurant_id, item_name "
+    "HAVING count(DISTINCT product_price) >= 2"
+)

@@ -47,6 +47,11 @@ CASES = [
     ("preview_event_stream", events.preview_event_stream, events.PREVIEW_EVENT_STREAM_SQL),
     ("archive_kitchen_workload", events.archive_kitchen_workload, events.ARCHIVE_KITCHEN_WORKLOAD_SQL),
     ("serving_view_from_archive", events.serving_view_from_archive, events.SERVING_VIEW_FROM_ARCHIVE_SQL),
+    ("restaurant_station_workload", history.restaurant_station_workload, history.RESTAURANT_STATION_WORKLOAD_SQL),
+    ("station_hour_profile", history.station_hour_profile, history.STATION_HOUR_PROFILE_SQL),
+    ("item_price_drift", history.item_price_drift, history.ITEM_PRICE_DRIFT_SQL),
+    ("late_event_arrivals", events.late_event_arrivals, events.LATE_EVENT_ARRIVALS_SQL),
+    ("resent_event_copies", events.resent_event_copies, events.RESENT_EVENT_COPIES_SQL),
     ("per_run_metrics", runs.per_run_metrics, runs.PER_RUN_METRICS_SQL),
     ("run_speedups", runs.run_speedups, runs.RUN_SPEEDUPS_SQL),
     ("run_metrics_report", runs.run_metrics_report, runs.RUN_METRICS_REPORT_SQL),
