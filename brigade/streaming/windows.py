@@ -70,12 +70,15 @@ class CountWindowStream:
         seen = meta["next_position"]
         last_id = meta["last_event_id"]
 
-        lines = batch.select(*WINDOW_LINE_COLUMNS).persist()
+        # The batch, its numbered lines and the summaries each feed several
+        # actions below; keep them for the length of this batch.
+        cached = batch.select(*WINDOW_LINE_COLUMNS).persist()
+        lines = cached
         if last_id is not None:
-            late = lines.where(F.col("event_id") <= F.lit(last_id))
+            late = cached.where(F.col("event_id") <= F.lit(last_id))
             late.write.mode("overwrite").parquet(posixpath.join(self.output("late"), f"epoch={epoch}"))
-            lines = lines.where(F.col("event_id") > F.lit(last_id))
-        fresh = W.number_by_event_id(lines, name="position").withColumn("position", F.col("position") + F.lit(seen))
+            lines = cached.where(F.col("event_id") > F.lit(last_id))
+        fresh = W.number_by_event_id(lines, name="position").withColumn("position", F.col("position") + F.lit(seen)).persist()
         stats = fresh.agg(F.max("position").alias("p"), F.max("event_id").alias("e")).first()
         top = stats["p"] if stats["p"] is not None else seen
         newest = stats["e"] if stats["e"] is not None else last_id
@@ -83,7 +86,7 @@ class CountWindowStream:
         every = carry.unionByName(fresh.select(*CARRY.fieldNames()))
         complete_upto = (top // self.size) * self.size
         done = every.where(F.col("position") <= F.lit(complete_upto))
-        summaries = W.summarize_windows(W.assign_windows(done, self.size), threshold=self.threshold, with_bounds=True)
+        summaries = W.summarize_windows(W.assign_windows(done, self.size), threshold=self.threshold, with_bounds=True).persist()
         summaries.write.mode("overwrite").parquet(posixpath.join(self.output("windows"), f"epoch={epoch}"))
         alerts = summaries.where(F.col("top_station_count") >= F.lit(self.threshold)).select(*ALERT_COLUMNS)
         alerts.write.mode("overwrite").parquet(posixpath.join(self.output("alerts"), f"epoch={epoch}"))
@@ -91,7 +94,8 @@ class CountWindowStream:
         self.state.write("carry", every.where(F.col("position") > F.lit(complete_upto)), epoch)
         meta_row = self.spark.createDataFrame([(epoch, top, newest)], "epoch int, next_position long, last_event_id long")
         self.state.write_meta(meta_row)
-        lines.unpersist()
+        for df in (summaries, fresh, cached):
+            df.unpersist()
 
     def pending_window(self) -> DataFrame:
         """Summary of the lines of the incomplete window, if any."""
