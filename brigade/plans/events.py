@@ -58,7 +58,9 @@ def publish_order_events(spark: SparkSession, tables: str) -> DataFrame:
     return keyed_events(_items(spark, tables))
 
 
-def publish_events(events: DataFrame, path: str | None = None, fmt: str | None = None, options: dict | None = None) -> dict:
+def publish_events(
+    events: DataFrame, path: str | None = None, fmt: str | None = None, options: dict | None = None, mode: str = "errorifexists"
+) -> dict:
     """Publish keyed events and count published and failed records.
 
     With ``path`` the events are written as JSON lines, one folder per key.
@@ -70,7 +72,7 @@ def publish_events(events: DataFrame, path: str | None = None, fmt: str | None =
     checked = events.withColumn("_ok", F.col("key").isNotNull() & F.col("value").isNotNull())
     good = checked.where("_ok").drop("_ok")
     if path:
-        write_text_lines(good, "value", path, partition_by=["key"])
+        write_text_lines(good, "value", path, partition_by=["key"], mode=mode)
     if fmt:
         good.select("key", "value").write.format(fmt).options(**(options or {})).save()
     counts = checked.agg(F.count_if("_ok").alias("published"), F.count_if(~F.col("_ok")).alias("failed")).first()
@@ -91,10 +93,10 @@ def preview_event_stream(spark: SparkSession, tables: str, max_records: int = DE
     return decode_records(oldest)
 
 
-def write_preview(spark: SparkSession, tables: str, path: str, max_records: int = DEFAULT_PREVIEW) -> int:
+def write_preview(spark: SparkSession, tables: str, path: str, max_records: int = DEFAULT_PREVIEW, mode: str = "errorifexists") -> int:
     """Write the decoded preview as JSON lines; returns records written."""
     preview = preview_event_stream(spark, tables, max_records)
-    write_json_lines(preview.coalesce(1), path)
+    write_json_lines(preview.coalesce(1), path, mode=mode)
     return spark.read.json(path).count()
 
 

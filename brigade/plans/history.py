@@ -101,7 +101,7 @@ def batch_views(items: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_batch_layer(spark: SparkSession, tables: str, output: str) -> dict:
+def run_batch_layer(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> dict:
     """Write the five views under ``output`` and return the line count.
 
     The prepared table is scanned once per view with only the columns that
@@ -110,7 +110,7 @@ def run_batch_layer(spark: SparkSession, tables: str, output: str) -> dict:
     """
     items = _items(spark, tables)
     for name, view in batch_views(items).items():
-        write_view(view, posixpath.join(output, name), small=True)
+        write_view(view, posixpath.join(output, name), small=True, mode=mode)
     return {"total_lines": items.count()}
 
 

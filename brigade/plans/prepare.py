@@ -6,6 +6,8 @@ calendar fields, line value and kitchen station are derived, and all lines
 are numbered 1..N in time order.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from brigade.plans import sql_fragments as _sql
 from brigade.sources.raw import read_exports, read_price_lists
 from brigade.sources.tables import read_table, spread
 
+log = logging.getLogger(__name__)
+
 PREPARED_COLUMNS = (
     "restaurant_id",
     "order_id",
@@ -143,17 +147,35 @@ def dropped_date_report(spark: SparkSession, tables: str) -> DataFrame:
     return bad_date_counts(_order_lines(spark, tables))
 
 
-def run_prepare(spark: SparkSession, tables: str, output: str) -> DataFrame:
-    """Build the prepared table and overwrite ``output`` with it, partitioned
-    by order month; returns the dropped-date counts per restaurant."""
+def restaurant_dropped_dates(spark: SparkSession, tables: str, restaurant_id: str) -> int:
+    """Lines one restaurant's export loses to an unusable order time."""
+    lines = read_table(spark, tables, "order_lines").where(F.col("restaurant_id") == restaurant_id)
+    row = bad_date_counts(lines).first()
+    return row["bad_date_lines"] if row else 0
+
+
+def log_dropped_dates(report: DataFrame) -> None:
+    """Log each restaurant's dropped-line count (one row per restaurant)."""
+    for row in report.orderBy("restaurant_id").toLocalIterator():
+        log.info("restaurant %s: %d lines dropped for an unusable order time", row["restaurant_id"], row["bad_date_lines"])
+
+
+def run_prepare(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> DataFrame:
+    """Build the prepared table and write it to ``output``, partitioned by
+    order month; returns (and logs) the dropped-date counts per restaurant.
+
+    ``mode="overwrite"`` replaces a previous prepared table at ``output``.
+    """
     prepared = prepare_order_items(spark, tables)
     (
         prepared.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("order_month")
         .parquet(output)
     )
-    return dropped_date_report(spark, tables)
+    report = dropped_date_report(spark, tables)
+    log_dropped_dates(report)
+    return report
 
 
 def dense_event_ids(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,8 +29,8 @@ def run_metrics_report(spark: SparkSession, tables: str) -> DataFrame:
     return R.run_metrics_report(_runs(spark, tables))
 
 
-def write_run_metrics(spark: SparkSession, tables: str, output: str) -> None:
-    write_view(run_metrics_report(spark, tables), output)
+def write_run_metrics(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> None:
+    write_view(run_metrics_report(spark, tables), output, mode=mode)
 
 
 def mean_speedup_by_workers(spark: SparkSession, tables: str) -> DataFrame:

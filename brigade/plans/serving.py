@@ -52,10 +52,10 @@ def serving_station_view(spark: SparkSession, tables: str) -> DataFrame:
     return station_view(_items(spark, tables))
 
 
-def run_serving_layer(spark: SparkSession, tables: str, output: str) -> DataFrame:
+def run_serving_layer(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> DataFrame:
     """Write the ordered serving view and return stations per status."""
     view = station_view(_items(spark, tables))
-    write_view(S.order_serving_view(view), output, small=True)
+    write_view(S.order_serving_view(view), output, small=True, mode=mode)
     return S.status_counts(view)
 
 

@@ -88,10 +88,18 @@ def speed_window_summaries(
     return window_summaries(_items(spark, tables), limit, size, threshold)
 
 
-def run_speed_layer(spark: SparkSession, tables: str, output: str, limit=W.DEFAULT_LIMIT, size=W.DEFAULT_SIZE, threshold=W.DEFAULT_THRESHOLD) -> dict:
+def run_speed_layer(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    limit=W.DEFAULT_LIMIT,
+    size=W.DEFAULT_SIZE,
+    threshold=W.DEFAULT_THRESHOLD,
+    mode: str = "errorifexists",
+) -> dict:
     """Write the window summaries to ``output`` and report the run."""
     summaries = speed_window_summaries(spark, tables, limit, size, threshold)
-    write_view(summaries.orderBy("window_number"), output, small=limit <= W.SINGLE_TASK_SLICE_MAX)
+    write_view(summaries.orderBy("window_number"), output, small=limit <= W.SINGLE_TASK_SLICE_MAX, mode=mode)
     return run_summary(summaries).first().asDict()
 
 

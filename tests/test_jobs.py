@@ -29,8 +29,13 @@ def test_prepare_writes_month_partitions_and_reports_dropped_dates(spark, odd, s
     bad = {r.restaurant_id: r.bad_date_lines for r in report.collect()}
     quality = {r.restaurant_id: r.bad_date_lines for r in prepare.order_line_quality(spark, odd).collect()}
     assert bad == quality
-    # A second run replaces the table instead of adding to it.
-    prepare.run_prepare(spark, odd, out)
+    # A second run refuses to replace the table unless asked, then replaces it.
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        prepare.run_prepare(spark, odd, out)
+    prepare.run_prepare(spark, odd, out, mode="overwrite")
     assert spark.read.parquet(out).count() == written
 
 
@@ -66,11 +71,12 @@ def test_speed_and_serving_layers_write_and_report(spark, sf0001, scratch_dir):
 
 def test_publish_writes_one_folder_per_key_and_counts(spark, sf0001, scratch_dir):
     evts = events.publish_order_events(spark, sf0001)
-    result = events.publish_events(evts, path=scratch_dir)
+    out = os.path.join(scratch_dir, "events")
+    result = events.publish_events(evts, path=out)
     assert result == {"published": evts.count(), "failed": 0}
-    keys = {d.split("=", 1)[1] for d in os.listdir(scratch_dir) if d.startswith("key=")}
+    keys = {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("key=")}
     assert keys == {r.restaurant_id for r in read_table(spark, sf0001, "order_items").select("restaurant_id").distinct().collect()}
-    first = spark.read.text(scratch_dir).first()
+    first = spark.read.text(out).first()
     assert set(json.loads(first.value)) >= {"event_id", "restaurant_id", "kitchen_station"}
 
 
@@ -100,5 +106,17 @@ def test_stage_layout_manifest(spark, sf0001, scratch_dir):
 
 
 def test_run_metrics_writer(spark, sf0001, scratch_dir):
-    runs.write_run_metrics(spark, sf0001, scratch_dir)
-    assert spark.read.option("header", "true").csv(scratch_dir).count() == read_table(spark, sf0001, "run_log").count()
+    out = os.path.join(scratch_dir, "metrics")
+    runs.write_run_metrics(spark, sf0001, out)
+    assert spark.read.option("header", "true").csv(out).count() == read_table(spark, sf0001, "run_log").count()
+
+
+def test_restaurant_dropped_dates_and_log(spark, odd, caplog):
+    import logging
+
+    expected = {r.restaurant_id: r.bad_date_lines for r in prepare.order_line_quality(spark, odd).collect()}
+    assert prepare.restaurant_dropped_dates(spark, odd, "restaurant_1") == expected["restaurant_1"]
+    assert prepare.restaurant_dropped_dates(spark, odd, "no_such_restaurant") == 0
+    with caplog.at_level(logging.INFO, logger="brigade.plans.prepare"):
+        prepare.log_dropped_dates(prepare.dropped_date_report(spark, odd))
+    assert len([r for r in caplog.records if "dropped" in r.getMessage()]) == len(expected)

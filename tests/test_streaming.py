@@ -122,3 +122,20 @@ def test_count_window_stream_sets_aside_late_lines(spark, sf0001, scratch_dir):
     start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder)
     late = spark.read.parquet(os.path.join(folder, "late"))
     assert late.count() == 100
+
+
+def test_message_records_mapping(spark):
+    import datetime
+
+    from brigade.streaming.sources import message_records
+
+    # Messages made up for the test, shaped like a key/value bus source.
+    messages = spark.createDataFrame(
+        [(b"restaurant_1", b'{"event_id": 1}', 2, 17, datetime.datetime(2025, 3, 3, 12, 0)), (b"restaurant_2", None, 0, 3, datetime.datetime(2025, 3, 3, 12, 1))],
+        "key binary, value binary, partition int, offset long, timestamp timestamp",
+    )
+    rows = message_records(messages).orderBy("sequence_number").collect()
+    assert [(r.sequence_number, r.shard_id, r.partition_key, r.data) for r in rows] == [
+        (3, "partition-0", "restaurant_2", ""),
+        (17, "partition-2", "restaurant_1", '{"event_id": 1}'),
+    ]
