@@ -14,7 +14,8 @@ from brigade.schemas import COMPACT_EVENT_FIELDS, EVENT
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EVENT_DATE_FORMAT = "yyyy-MM-dd"
 
-# Text sent in place of a missing text field, as the original producer does.
+# Text sent in place of a missing text field; event consumers read it as a
+# missing item.
 MISSING_TEXT = "nan"
 
 _INTEGER_FIELDS = {"event_id", "order_hour", "quantity", "total_products"}

@@ -3,8 +3,8 @@
 A restaurant's price list becomes distinct (item, price) pairs.  An order
 line joins its restaurant's pairs on the exact item name (null matching
 null): k pairs give k rows, so an item listed at two prices multiplies its
-lines, as the original preparation did.  A line whose own price is 0 takes a
-list price above 0.
+lines (``conflicting_list_prices`` finds such items).  A line whose own price
+is 0 takes a list price above 0.
 """
 
 from pyspark.sql import DataFrame

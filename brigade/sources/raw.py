@@ -4,7 +4,7 @@ Every column is read as text under a declared schema; nothing is inferred.
 Quoted fields may span lines (long item notes), so a file is read whole by
 one task; exports are one file per restaurant.
 Only an empty field is null, so words like 'NA' or 'null' stay text and are
-judged by the lenient parsers later.
+read by the lenient parsers later.
 """
 
 from functools import reduce
