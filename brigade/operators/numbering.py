@@ -52,6 +52,7 @@ def number_rows(
     target_rows: int = TARGET_BUCKET_ROWS,
     max_buckets: int = MAX_BUCKETS,
     rows: int | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting for every
     value of ``partition_by``.
@@ -64,6 +65,11 @@ def number_rows(
     ``rows`` (an estimate of the row count) only sizes the buckets; when
     omitted it is counted.  Boundaries come from one approximate-quantile
     aggregation over the key.
+
+    With ``keep_bucket`` the result keeps ``_bucket`` and the bucket's
+    numbers as ``_first`` .. ``_last``; it is then hash-partitioned by
+    (``partition_by``, ``_bucket``), so later work keyed by those columns
+    needs no further shuffle.
     """
     if rows is None:
         rows = df.count()
@@ -82,7 +88,7 @@ def number_rows(
     counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *parts, "_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset")
+        *parts, "_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"), "_rows"
     )
     if not parts:
         # One row per bucket and at most max_buckets + 1 buckets: a bounded
@@ -90,11 +96,14 @@ def number_rows(
         offsets = F.broadcast(offsets)
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_by)
     numbered = tagged.withColumn("_within", F.row_number().over(within))
-    return (
-        numbered.join(offsets, on=[*parts, "_bucket"], how="inner")
-        .withColumn(name, (F.col("_offset") + F.col("_within")).cast("long"))
-        .drop("_bucket", "_within", "_offset")
+    result = numbered.join(offsets, on=[*parts, "_bucket"], how="inner").withColumn(
+        name, (F.col("_offset") + F.col("_within")).cast("long")
     )
+    if keep_bucket:
+        return result.withColumn("_first", F.col("_offset") + F.lit(1)).withColumn(
+            "_last", F.col("_offset") + F.col("_rows")
+        ).drop("_within", "_offset", "_rows")
+    return result.drop("_bucket", "_within", "_offset", "_rows")
 
 
 def timestamp_micros(ts) -> Column:

@@ -34,9 +34,11 @@ def window_number(position, size: int):
     return (F.floor((p - F.lit(1)) / F.lit(int(size))) + F.lit(1)).cast("long")
 
 
-def number_by_event_id(df: DataFrame, name: str = "position", partition_by=(), rows: int | None = None) -> DataFrame:
+def number_by_event_id(df: DataFrame, name: str = "position", partition_by=(), rows: int | None = None, **options) -> DataFrame:
     """Position of every line in event_id order (event_id is unique)."""
-    return number_rows(df, [F.col("event_id")], F.col("event_id"), name=name, partition_by=tuple(partition_by), rows=rows)
+    return number_rows(
+        df, [F.col("event_id")], F.col("event_id"), name=name, partition_by=tuple(partition_by), rows=rows, **options
+    )
 
 
 def recent_lines(df: DataFrame, limit: int = DEFAULT_LIMIT, position: str | None = None) -> DataFrame:
@@ -161,3 +163,105 @@ def top_by_lines(lines: DataFrame, value: str, keys=("window_number",)) -> DataF
         F.coalesce(F.col("_top.value"), F.lit(UNKNOWN)).alias("top"),
         F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("long").alias("count"),
     )
+
+
+def _window_result(grouped, keys, threshold, with_item, with_bounds):
+    """Select the summary columns from per-window aggregates."""
+    top_station_count = F.coalesce(-F.col("_top_station.neg"), F.lit(0)).cast("long")
+    cols = [
+        *[F.col(k) for k in keys],
+        F.col("window_number"),
+        F.col("order_count").cast("long").alias("order_count"),
+        F.coalesce(F.col("_qty"), F.lit(0)).cast("long").alias("total_quantity"),
+        round_money("_value").alias("total_value"),
+        F.coalesce(F.col("_top_station.value"), F.lit(UNKNOWN)).alias("top_kitchen_station"),
+        top_station_count.alias("top_station_count"),
+    ]
+    if with_item:
+        cols += [
+            F.coalesce(F.col("_top_item.value"), F.lit(UNKNOWN)).alias("top_food_item"),
+            F.coalesce(-F.col("_top_item.neg"), F.lit(0)).cast("long").alias("top_item_count"),
+        ]
+    cols.append(F.when(top_station_count >= F.lit(int(threshold)), F.lit("YES")).otherwise(F.lit("NO")).alias("overload_alert"))
+    if with_bounds:
+        cols += [F.col("first_event_id"), F.col("last_event_id")]
+    return grouped.select(*cols)
+
+
+def _per_window(candidates, group_keys, with_item):
+    """Totals and winners of each window from its candidate rows."""
+    station = F.col("_kind") == F.lit(1)
+    item = F.col("_kind") == F.lit(2)
+
+    def best(cond):
+        return F.min(F.when(cond & F.col("_v").isNotNull(), F.struct((-F.col("_n")).alias("neg"), F.col("_f").alias("first"), F.col("_v").alias("value"))))
+
+    aggs = [
+        F.sum(F.when(station, F.col("_n"))).alias("order_count"),
+        F.sum(F.when(station, F.col("_qty"))).alias("_qty"),
+        F.sum(F.when(station, F.col("_value"))).alias("_value"),
+        F.min(F.when(station, F.col("_f"))).alias("first_event_id"),
+        F.max(F.when(station, F.col("_l"))).alias("last_event_id"),
+        best(station).alias("_top_station"),
+    ]
+    if with_item:
+        aggs.append(best(item).alias("_top_item"))
+    return candidates.groupBy(*group_keys).agg(*aggs)
+
+
+def summarize_numbered_windows(
+    numbered: DataFrame,
+    size: int,
+    keys=(),
+    threshold: int = DEFAULT_THRESHOLD,
+    with_item: bool = True,
+    with_bounds: bool = False,
+) -> DataFrame:
+    """Window summaries of lines numbered with ``keep_bucket`` (columns
+    ``position``, ``_bucket``, ``_first``, ``_last``).
+
+    Every line yields a station candidate and an item candidate; candidates
+    are counted per (bucket, window) where the numbering left the lines, so
+    this aggregation needs no shuffle.  A window whose positions all lie in
+    one bucket is then finished in place; windows that straddle a bucket
+    boundary (at most one per bucket) merge their candidate counts across
+    buckets, a shuffle of a few rows per bucket.
+    """
+    check_size(size)
+    keys = list(keys)
+    lines = assign_windows(numbered, size)
+    kinds = [F.struct(F.lit(1).alias("_kind"), F.col("kitchen_station").alias("_v"))]
+    if with_item:
+        kinds.append(F.struct(F.lit(2).alias("_kind"), F.col("item_name").alias("_v")))
+    local = [*keys, "_bucket", "_first", "_last", "window_number"]
+    candidates = (
+        lines.select(*local, "event_id", "quantity", "order_item_value", F.inline(F.array(*kinds)))
+        .groupBy(*local, "_kind", "_v")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("quantity").alias("_qty"),
+            money_sum("order_item_value").alias("_value"),
+            F.min("event_id").alias("_f"),
+            F.max("event_id").alias("_l"),
+        )
+    )
+    start = (F.col("window_number") - F.lit(1)) * F.lit(int(size)) + F.lit(1)
+    end = F.col("window_number") * F.lit(int(size))
+    inside = (start >= F.col("_first")) & (end <= F.col("_last"))
+
+    interior = _per_window(candidates.where(inside), [*keys, "_bucket", "window_number"], with_item)
+    merged = (
+        candidates.where(~inside)
+        .groupBy(*keys, "window_number", "_kind", "_v")
+        .agg(
+            F.sum("_n").alias("_n"),
+            F.sum("_qty").alias("_qty"),
+            F.sum("_value").alias("_value"),
+            F.min("_f").alias("_f"),
+            F.max("_l").alias("_l"),
+        )
+    )
+    edges = _per_window(merged, [*keys, "window_number"], with_item)
+    return _window_result(interior, keys, threshold, with_item, with_bounds).unionByName(
+        _window_result(edges, keys, threshold, with_item, with_bounds)
+    )

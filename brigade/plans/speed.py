@@ -35,11 +35,18 @@ def window_summaries(
     return W.summarize_windows(recent, threshold=threshold)
 
 
-def history_windows(items: DataFrame, size: int = W.DEFAULT_SIZE, threshold: int = W.DEFAULT_THRESHOLD, with_bounds=False) -> DataFrame:
-    """Count windows over every line, numbered in bounded buckets."""
+def history_windows(
+    items: DataFrame,
+    size: int = W.DEFAULT_SIZE,
+    threshold: int = W.DEFAULT_THRESHOLD,
+    with_bounds=False,
+    **numbering,
+) -> DataFrame:
+    """Count windows over every line, numbered in bounded buckets and
+    summarised inside them."""
     W.check_size(size)
-    numbered = W.number_by_event_id(items.select(*WINDOW_LINE_COLUMNS))
-    return W.summarize_windows(W.assign_windows(numbered, size), threshold=threshold, with_bounds=with_bounds)
+    numbered = W.number_by_event_id(items.select(*WINDOW_LINE_COLUMNS), keep_bucket=True, **numbering)
+    return W.summarize_numbered_windows(numbered, size, threshold=threshold, with_bounds=with_bounds)
 
 
 def run_summary(windows: DataFrame) -> DataFrame:
@@ -128,14 +135,13 @@ def restaurant_count_windows(spark: SparkSession, tables: str, size: int = W.DEF
     """Count windows per restaurant over its whole history.
 
     Positions restart per restaurant; the numbering buckets split a hot
-    restaurant into many bounded groups.
+    restaurant into many bounded groups, and windows are summarised inside
+    those groups.
     """
     W.check_size(size)
     items = _items(spark, tables).select("restaurant_id", *WINDOW_LINE_COLUMNS)
-    numbered = W.number_by_event_id(items, partition_by=("restaurant_id",))
-    windows = W.summarize_windows(
-        W.assign_windows(numbered, size), keys=("restaurant_id", "window_number"), threshold=threshold, with_item=False
-    )
+    numbered = W.number_by_event_id(items, partition_by=("restaurant_id",), keep_bucket=True)
+    windows = W.summarize_numbered_windows(numbered, size, keys=("restaurant_id",), threshold=threshold, with_item=False)
     return windows.select(
         "restaurant_id", "window_number", "order_count", "total_quantity", "total_value",
         "top_kitchen_station", "top_station_count", "overload_alert",

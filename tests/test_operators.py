@@ -230,3 +230,29 @@ def test_event_golden_derived_fields(spark):
     assert [r.day_name for r in out] == ["Tuesday", "Tuesday", "Tuesday", "Wednesday"]
     assert [r.kitchen_station for r in out] == ["General Kitchen", "Grill Station", "Fryer", "Bread Station"]
     assert [round(r.order_item_value, 9) for r in out] == [3.95, 11.85, 9.9, 4.95]
+
+
+@pytest.mark.parametrize("target_rows", [37, 100, 5000])
+def test_windows_summarised_inside_buckets_equal_global_path(spark, sf0001, target_rows):
+    from brigade.plans.speed import WINDOW_LINE_COLUMNS, history_windows
+    from brigade.sources.tables import read_table
+    from tests.frames import assert_same_rows
+
+    items = read_table(spark, sf0001, "order_items")
+    got = history_windows(items, with_bounds=True, target_rows=target_rows)
+    numbered = W.number_by_event_id(items.select(*WINDOW_LINE_COLUMNS))
+    expected = W.summarize_windows(W.assign_windows(numbered, 50), with_bounds=True)
+    assert_same_rows(got, expected.toPandas())
+
+
+def test_restaurant_windows_inside_buckets_equal_global_path(spark, sf0001):
+    from brigade.plans.speed import WINDOW_LINE_COLUMNS
+    from brigade.sources.tables import read_table
+    from tests.frames import assert_same_rows
+
+    items = read_table(spark, sf0001, "order_items").select("restaurant_id", *WINDOW_LINE_COLUMNS)
+    numbered = W.number_by_event_id(items, partition_by=("restaurant_id",), keep_bucket=True, target_rows=40)
+    got = W.summarize_numbered_windows(numbered, 50, keys=("restaurant_id",), with_item=False)
+    plain = W.number_by_event_id(items, partition_by=("restaurant_id",))
+    expected = W.summarize_windows(W.assign_windows(plain, 50), keys=("restaurant_id", "window_number"), with_item=False)
+    assert_same_rows(got, expected.toPandas())
