@@ -31,14 +31,28 @@ def bucket_count(rows: int, target_rows: int = TARGET_BUCKET_ROWS, max_buckets:
     return max(1, min(max_buckets, math.ceil(max(0, rows) / max(1, target_rows))))
 
 
-def quantile_splits(df: DataFrame, key: Column, buckets: int) -> list[float]:
+# Keys sampled per bucket when boundaries are estimated from a sample.
+SAMPLE_KEYS_PER_BUCKET = 20
+
+
+def quantile_splits(df: DataFrame, key: Column, buckets: int, rows: int | None = None, seed: int = 17) -> list[float]:
     """Strictly increasing bucket boundaries from approximate quantiles of
-    ``key``, framed by -inf and +inf."""
+    ``key``, framed by -inf and +inf.
+
+    Boundaries only need to split the rows roughly evenly, so on large
+    inputs they come from a random sample of about SAMPLE_KEYS_PER_BUCKET
+    keys per bucket; the quantile sketch then stays small however large the
+    input is.  They are computed once, on the driver, and fixed in the plan.
+    """
     if buckets <= 1:
         return [-math.inf, math.inf]
+    source = df.select(key.cast("double").alias("_q"))
+    wanted = SAMPLE_KEYS_PER_BUCKET * buckets
+    if rows and rows > 2 * wanted:
+        source = source.sample(withReplacement=False, fraction=wanted / rows, seed=seed)
     probabilities = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 10 * buckets)
-    row = df.agg(F.percentile_approx(key.cast("double"), probabilities, accuracy).alias("q")).first()
+    accuracy = max(10_000, 4 * buckets)
+    row = source.agg(F.percentile_approx("_q", probabilities, accuracy).alias("q")).first()
     inner = sorted({float(v) for v in (row["q"] or []) if v is not None and math.isfinite(v)})
     return [-math.inf, *inner, math.inf]
 
@@ -74,7 +88,7 @@ def number_rows(
     if rows is None:
         rows = df.count()
     keyed = df.withColumn("_key", range_key.cast("double"))
-    splits = quantile_splits(keyed, F.col("_key"), bucket_count(rows, target_rows, max_buckets))
+    splits = quantile_splits(keyed, F.col("_key"), bucket_count(rows, target_rows, max_buckets), rows)
     parts = list(partition_by)
     if len(splits) > 2:
         # Null keys are read as NaN, which goes to the extra bucket after the

@@ -39,9 +39,14 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(exact_glob(table_path(base, name)))
 
 
+# Upper bound on the tasks a small input is spread over.
+SPREAD_MAX_PARTITIONS = 256
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a batch input over at least ``partitions`` tasks (default: the
-    cluster's default parallelism) before CPU-heavy per-row work.
+    cluster's default parallelism, at most SPREAD_MAX_PARTITIONS) before
+    CPU-heavy per-row work.
 
     A large input already arrives in many splits and is returned unchanged;
     a small file with one or two row groups would otherwise be parsed by
@@ -50,7 +55,7 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

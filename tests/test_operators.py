@@ -256,3 +256,13 @@ def test_restaurant_windows_inside_buckets_equal_global_path(spark, sf0001):
     plain = W.number_by_event_id(items, partition_by=("restaurant_id",))
     expected = W.summarize_windows(W.assign_windows(plain, 50), keys=("restaurant_id", "window_number"), with_item=False)
     assert_same_rows(got, expected.toPandas())
+
+
+def test_sampled_quantile_splits_keep_buckets_even(spark):
+    from brigade.operators.numbering import quantile_splits
+
+    df = spark.range(200_000).select((F.col("id") * F.col("id") % 1_000_003).alias("k"))
+    splits = quantile_splits(df, F.col("k"), 20, rows=200_000)
+    assert len(splits) == 21
+    counts = [df.where((F.col("k") >= lo) & (F.col("k") < hi)).count() for lo, hi in zip(splits, splits[1:])]
+    assert max(counts) < 2 * 200_000 / 20
