@@ -120,3 +120,18 @@ def test_restaurant_dropped_dates_and_log(spark, odd, caplog):
     with caplog.at_level(logging.INFO, logger="brigade.plans.prepare"):
         prepare.log_dropped_dates(prepare.dropped_date_report(spark, odd))
     assert len([r for r in caplog.records if "dropped" in r.getMessage()]) == len(expected)
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from tests.frames import assert_same_rows
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = prepare.prepare_order_items(spark, odd).toPandas()
+        windows_few = speed.history_count_windows(spark, odd).toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        assert_same_rows(prepare.prepare_order_items(spark, odd), few)
+        assert_same_rows(speed.history_count_windows(spark, odd), windows_few)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -139,3 +139,17 @@ def test_message_records_mapping(spark):
         (3, "partition-0", "restaurant_2", ""),
         (17, "partition-2", "restaurant_1", '{"event_id": 1}'),
     ]
+
+
+def test_live_serving_view_resumes_from_stored_state(spark, sf0001, scratch_dir):
+    write = _split_table(sf0001, "order_items", os.path.join(scratch_dir, "tables"), "event_id", 3)
+    tables = os.path.join(scratch_dir, "tables")
+    folder = os.path.join(scratch_dir, "serving")
+    write(0)
+    write(1)
+    start_live_serving_view(spark, stream_table(spark, tables, "order_items", 1), folder)
+    write(2)
+    processor, query = start_live_serving_view(spark, stream_table(spark, tables, "order_items", 1), folder)
+    assert len(query.recentProgress) == 1
+    expected = station_view(read_table(spark, sf0001, "order_items"))
+    assert_same_rows(processor.stored_view(), expected.toPandas())
