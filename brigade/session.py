@@ -7,10 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime partition
-# coalescing, skew splitting, broadcast conversion) on.
+# coalescing to about 128 MB per task, skew splitting, broadcast conversion)
+# on.  Set spark.sql.shuffle.partitions to roughly the largest shuffle's
+# size / 128 MB; adaptive execution merges partitions that come out small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,11 +23,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "brigade", conf: dict | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "brigade", conf: dict | None = None, shuffle_partitions: int | None = None
+) -> SparkSession:
     """Create or get a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
