@@ -45,11 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder (and keeps it as its checkpoint directory); on a cluster the
     setting is required, since executors must reach the folder.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    if sc.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session: the setting is required
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if sc is not None and sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="brigade-"))
         return sc.getCheckpointDir()
     raise RuntimeError(

@@ -55,7 +55,13 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the cluster context (Spark Connect)
+        # cannot count input splits; spreading is only an optimisation.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
