@@ -35,7 +35,9 @@ def bucket_count(rows: int, target_rows: int = TARGET_BUCKET_ROWS, max_buckets:
 SAMPLE_KEYS_PER_BUCKET = 20
 
 
-def quantile_splits(df: DataFrame, key: Column, buckets: int, rows: int | None = None, seed: int = 17) -> list[float]:
+def quantile_splits(
+    df: DataFrame, key: Column, buckets: int, rows: int | None = None, seed: int = 17, prepare=None
+) -> list[float]:
     """Strictly increasing bucket boundaries from approximate quantiles of
     ``key``, framed by -inf and +inf.
 
@@ -43,13 +45,19 @@ def quantile_splits(df: DataFrame, key: Column, buckets: int, rows: int | None =
     inputs they come from a random sample of about SAMPLE_KEYS_PER_BUCKET
     keys per bucket; the quantile sketch then stays small however large the
     input is.  They are computed once, on the driver, and fixed in the plan.
+
+    ``prepare``, if given, maps the sampled rows to the rows ``key`` reads,
+    so costly parsing runs on the sample only.
     """
     if buckets <= 1:
         return [-math.inf, math.inf]
-    source = df.select(key.cast("double").alias("_q"))
+    source = df
     wanted = SAMPLE_KEYS_PER_BUCKET * buckets
     if rows and rows > 2 * wanted:
         source = source.sample(withReplacement=False, fraction=wanted / rows, seed=seed)
+    if prepare is not None:
+        source = prepare(source)
+    source = source.select(key.cast("double").alias("_q"))
     probabilities = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 4 * buckets)
     row = source.agg(F.percentile_approx("_q", probabilities, accuracy).alias("q")).first()
@@ -67,6 +75,7 @@ def number_rows(
     max_buckets: int = MAX_BUCKETS,
     rows: int | None = None,
     keep_bucket: bool = False,
+    splits: list[float] | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting for every
     value of ``partition_by``.
@@ -80,15 +89,19 @@ def number_rows(
     omitted it is counted.  Boundaries come from one approximate-quantile
     aggregation over the key.
 
+    ``splits`` (boundaries from ``quantile_splits`` over a cheaper source of
+    the same keys) skips the boundary pass.
+
     With ``keep_bucket`` the result keeps ``_bucket`` and the bucket's
     numbers as ``_first`` .. ``_last``; it is then hash-partitioned by
     (``partition_by``, ``_bucket``), so later work keyed by those columns
     needs no further shuffle.
     """
-    if rows is None:
-        rows = df.count()
     keyed = df.withColumn("_key", range_key.cast("double"))
-    splits = quantile_splits(keyed, F.col("_key"), bucket_count(rows, target_rows, max_buckets), rows)
+    if splits is None:
+        if rows is None:
+            rows = df.count()
+        splits = quantile_splits(keyed, F.col("_key"), bucket_count(rows, target_rows, max_buckets), rows)
     parts = list(partition_by)
     if len(splits) > 2:
         # Null keys are read as NaN, which goes to the extra bucket after the

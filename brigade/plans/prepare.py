@@ -15,7 +15,7 @@ from brigade.functions.calendar import calendar_fields
 from brigade.functions.parsing import lenient_double, lenient_long, parse_order_time
 from brigade.functions.stations import kitchen_station
 from brigade.operators.headers import normalize_order_headers, normalize_price_headers
-from brigade.operators.numbering import number_rows, timestamp_micros
+from brigade.operators.numbering import bucket_count, number_rows, quantile_splits, timestamp_micros
 from brigade.operators.pricing import conflicting_list_prices as _conflicting
 from brigade.operators.pricing import join_price_lookup
 from brigade.operators.pricing import price_lookup as _lookup
@@ -105,15 +105,29 @@ def prepare_lines(raw_lines: DataFrame, raw_prices: DataFrame, broadcast_prices:
     return enrich(priced)
 
 
-def number_lines(lines: DataFrame, rows: int | None = None) -> DataFrame:
+def number_lines(lines: DataFrame, rows: int | None = None, splits: list[float] | None = None) -> DataFrame:
     """event_id 1..N in time order (nulls last), numbered in buckets of
     about equal size along event time rather than in one task.  ``rows`` is
-    an estimate of the line count, used to size the buckets."""
+    an estimate of the line count and ``splits`` precomputed boundaries in
+    microseconds (see ``time_splits``)."""
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-    numbered = number_rows(lines, order, timestamp_micros("event_time"), name="event_id", rows=rows)
+    numbered = number_rows(lines, order, timestamp_micros("event_time"), name="event_id", rows=rows, splits=splits)
     return numbered.select("event_id", *PREPARED_COLUMNS)
 
 
+def time_splits(raw_lines: DataFrame, rows: int) -> list[float]:
+    """Numbering boundaries from the order times of a sample of raw lines:
+    only the sampled order-time texts are parsed."""
+    buckets = bucket_count(rows)
+    return quantile_splits(
+        raw_lines.select("order_date"),
+        timestamp_micros("event_time"),
+        buckets,
+        rows,
+        prepare=lambda sample: sample.select(parse_order_time("order_date").alias("event_time")),
+    )
+
+
 def prepare_from_exports(spark: SparkSession, order_exports: dict[str, str], price_lists: dict[str, str]) -> DataFrame:
     """The prepared table from raw CSV files: one order export and one price
     list per restaurant, keyed by restaurant id."""
@@ -129,9 +143,10 @@ def prepare_order_items(spark: SparkSession, tables: str) -> DataFrame:
     buckets; duplication by conflicting list prices changes it only a
     little.
     """
-    raw = _order_lines(spark, tables)
-    rows = read_table(spark, tables, "order_lines").count()
-    return number_lines(prepare_lines(raw, _menu_prices(spark, tables)), rows=rows)
+    source = read_table(spark, tables, "order_lines")
+    rows = source.count()
+    splits = time_splits(source, rows)
+    return number_lines(prepare_lines(spread(source), _menu_prices(spark, tables)), rows=rows, splits=splits)
 
 
 def prepare_restaurant_export(spark: SparkSession, tables: str, restaurant_id: str = "restaurant_1") -> DataFrame:
