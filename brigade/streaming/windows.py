@@ -6,10 +6,12 @@ that is now complete and carries the lines of the incomplete window to the
 next batch.  Windows are therefore emitted once, as soon as their last line
 arrives, and the state between batches is at most one window of lines.
 
-Lines must arrive in event_id order across micro-batches (any order inside
-a batch), as they do when the prepared table is appended in time order.  A
-line whose event_id is not above every id already numbered cannot take its
-place any more; it is set aside in ``late`` instead of being dropped.
+Lines are released for numbering behind a watermark on event_id: a line is
+numbered once the highest id seen is at least ``id_delay`` above it, so lines
+may arrive out of order by up to ``id_delay`` ids (any order inside a
+batch).  Lines still inside the delay wait in a small pending state.  A line
+whose event_id is not above every id already numbered cannot take its place
+any more; it is set aside in ``late`` instead of being dropped.
 """
 
 import posixpath
@@ -35,6 +37,8 @@ CARRY = T.StructType(
     ]
 )
 
+PENDING = T.StructType([f for f in CARRY.fields if f.name != "position"])
+
 SUMMARY_COLUMNS = (
     "window_number", "order_count", "total_quantity", "total_value", "top_kitchen_station",
     "top_station_count", "top_food_item", "top_item_count", "overload_alert",
@@ -45,12 +49,22 @@ ALERT_COLUMNS = ("window_number", "first_event_id", "last_event_id", "top_kitche
 class CountWindowStream:
     """foreachBatch processor that emits complete count windows."""
 
-    def __init__(self, spark: SparkSession, folder: str, size: int = W.DEFAULT_SIZE, threshold: int = W.DEFAULT_THRESHOLD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        size: int = W.DEFAULT_SIZE,
+        threshold: int = W.DEFAULT_THRESHOLD,
+        id_delay: int = 0,
+    ):
         W.check_size(size)
+        if id_delay < 0:
+            raise ValueError(f"id_delay must be non-negative, got {id_delay!r}")
         self.spark = spark
         self.folder = folder
         self.size = int(size)
         self.threshold = int(threshold)
+        self.id_delay = int(id_delay)
         self.state = EpochState(spark, posixpath.join(folder, "state"))
 
     def output(self, name: str) -> str:
@@ -61,27 +75,41 @@ class CountWindowStream:
         if self.state.exists():
             return
         self.state.write("carry", self.spark.createDataFrame([], CARRY), -1)
-        meta = self.spark.createDataFrame([(-1, 0, None)], "epoch int, next_position long, last_event_id long")
-        self.state.write_meta(meta)
+        self.state.write("pending", self.spark.createDataFrame([], PENDING), -1)
+        self.state.write_meta(self._meta(-1, 0, None, None))
+
+    def _meta(self, epoch, next_position, last_event_id, max_seen_id):
+        return self.spark.createDataFrame(
+            [(epoch, next_position, last_event_id, max_seen_id)],
+            "epoch int, next_position long, last_event_id long, max_seen_id long",
+        )
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         meta = self.state.latest_meta(before_epoch=epoch)
         carry = self.state.read("carry", meta["epoch"], CARRY)
+        pending = self.state.read("pending", meta["epoch"], PENDING)
         seen = meta["next_position"]
         last_id = meta["last_event_id"]
 
         # The batch, its numbered lines and the summaries each feed several
         # actions below; keep them for the length of this batch.
         cached = batch.select(*WINDOW_LINE_COLUMNS).persist()
-        lines = cached
+        arrived = cached
         if last_id is not None:
             late = cached.where(F.col("event_id") <= F.lit(last_id))
             late.write.mode("overwrite").parquet(posixpath.join(self.output("late"), f"epoch={epoch}"))
-            lines = cached.where(F.col("event_id") > F.lit(last_id))
-        fresh = W.number_by_event_id(lines, name="position").withColumn("position", F.col("position") + F.lit(seen)).persist()
+            arrived = cached.where(F.col("event_id") > F.lit(last_id))
+        newest = arrived.agg(F.max("event_id").alias("m")).first()["m"]
+        max_seen = max(v for v in (meta["max_seen_id"], newest, -(1 << 62)) if v is not None)
+        pool = pending.unionByName(arrived)
+        watermark = F.lit(max_seen - self.id_delay)
+        released = pool.where(F.col("event_id") <= watermark)
+        held = pool.where(F.col("event_id") > watermark)
+
+        fresh = W.number_by_event_id(released, name="position").withColumn("position", F.col("position") + F.lit(seen)).persist()
         stats = fresh.agg(F.max("position").alias("p"), F.max("event_id").alias("e")).first()
         top = stats["p"] if stats["p"] is not None else seen
-        newest = stats["e"] if stats["e"] is not None else last_id
+        numbered_upto = stats["e"] if stats["e"] is not None else last_id
 
         every = carry.unionByName(fresh.select(*CARRY.fieldNames()))
         complete_upto = (top // self.size) * self.size
@@ -92,16 +120,22 @@ class CountWindowStream:
         alerts.write.mode("overwrite").parquet(posixpath.join(self.output("alerts"), f"epoch={epoch}"))
 
         self.state.write("carry", every.where(F.col("position") > F.lit(complete_upto)), epoch)
-        meta_row = self.spark.createDataFrame([(epoch, top, newest)], "epoch int, next_position long, last_event_id long")
-        self.state.write_meta(meta_row)
+        self.state.write("pending", held, epoch)
+        self.state.write_meta(self._meta(epoch, top, numbered_upto, max_seen if max_seen > -(1 << 62) else None))
         for df in (summaries, fresh, cached):
             df.unpersist()
 
     def pending_window(self) -> DataFrame:
-        """Summary of the lines of the incomplete window, if any."""
+        """Summaries of the lines not yet emitted: the incomplete window and
+        any lines still held behind the watermark, as if the stream ended."""
         meta = self.state.latest_meta()
         carry = self.state.read("carry", meta["epoch"], CARRY)
-        return W.summarize_windows(W.assign_windows(carry, self.size), threshold=self.threshold, with_bounds=True)
+        pending = self.state.read("pending", meta["epoch"], PENDING)
+        held = W.number_by_event_id(pending, name="position").withColumn(
+            "position", F.col("position") + F.lit(meta["next_position"])
+        )
+        rest = carry.unionByName(held.select(*CARRY.fieldNames()))
+        return W.summarize_windows(W.assign_windows(rest, self.size), threshold=self.threshold, with_bounds=True)
 
     def emitted(self, name: str = "windows") -> DataFrame:
         return self.spark.read.parquet(self.output(name)).drop("epoch")
@@ -114,9 +148,10 @@ def start_count_windows(
     size: int = W.DEFAULT_SIZE,
     threshold: int = W.DEFAULT_THRESHOLD,
     available_now: bool = True,
+    id_delay: int = 0,
 ):
     """Run the count-window stream over a streaming DataFrame of lines."""
-    processor = CountWindowStream(spark, folder, size, threshold)
+    processor = CountWindowStream(spark, folder, size, threshold, id_delay)
     processor.initialise()
     writer = lines.writeStream.foreachBatch(processor).option("checkpointLocation", posixpath.join(folder, "checkpoint"))
     return processor, run(writer, available_now)

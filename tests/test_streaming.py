@@ -153,3 +153,21 @@ def test_live_serving_view_resumes_from_stored_state(spark, sf0001, scratch_dir)
     assert len(query.recentProgress) == 1
     expected = station_view(read_table(spark, sf0001, "order_items"))
     assert_same_rows(processor.stored_view(), expected.toPandas())
+
+
+def test_count_window_stream_tolerates_disorder_within_delay(spark, sf0001, scratch_dir):
+    table = pq.read_table(os.path.join(sf0001, "order_items.parquet")).sort_by("event_id")
+    target = os.path.join(scratch_dir, "tables", "order_items.parquet")
+    os.makedirs(target)
+    tables = os.path.join(scratch_dir, "tables")
+    folder = os.path.join(scratch_dir, "windows")
+    # First the lines after position 300, then the 300 before them.
+    pq.write_table(table.slice(300), os.path.join(target, "part-000.parquet"))
+    start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder, id_delay=10**9)
+    pq.write_table(table.slice(0, 300), os.path.join(target, "part-001.parquet"))
+    processor, _ = start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder, id_delay=10**9)
+    late = os.path.join(folder, "late")
+    assert not os.path.exists(late) or spark.read.parquet(late).count() == 0
+    final = processor.emitted().unionByName(processor.pending_window())
+    expected = speed.history_windows(read_table(spark, sf0001, "order_items"), with_bounds=True)
+    assert_same_rows(final, expected.toPandas())
