@@ -58,7 +58,7 @@ def recent_lines(df: DataFrame, limit: int = DEFAULT_LIMIT, position: str | None
         return recent
     total = df.count()
     kept = min(limit, total)
-    ranked = number_rows(df, [F.col("event_id").desc()], -F.col("event_id"), name="_rank_desc")
+    ranked = number_rows(df, [F.col("event_id").desc()], -F.col("event_id"), name="_rank_desc", rows=total)
     recent = ranked.where(F.col("_rank_desc") <= F.lit(kept))
     if position:
         recent = recent.withColumn(position, (F.lit(kept) - F.col("_rank_desc") + F.lit(1)).cast("long"))
