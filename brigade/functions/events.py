@@ -52,6 +52,31 @@ def compact_event_json() -> Column:
     return order_event_json(COMPACT_EVENT_FIELDS, null_text=None)
 
 
+_DEFAULTS = {"bigint": 0, "int": 0, "double": 0.0, "string": ""}
+
+
+def with_event_columns(df: DataFrame, compact: bool = False) -> DataFrame:
+    """Add the event fields ``df`` lacks, so any table of order lines can
+    be encoded: absent fields default to 0, 0.0 or '' in the full event and
+    to null in the compact one.  Present columns, null values included, are
+    left as they are."""
+    names = COMPACT_EVENT_FIELDS if compact else tuple(f.name for f in EVENT.fields)
+    types = {f.name: f.dataType.simpleString() for f in EVENT.fields}
+    missing = {}
+    for name in names:
+        if name in df.columns:
+            continue
+        kind = types[name]
+        if name in ("event_time", "order_date"):
+            kind = "timestamp_ntz" if name == "event_time" else "date"
+            missing[name] = F.lit(None).cast(kind)
+        elif compact:
+            missing[name] = F.lit(None).cast(kind)
+        else:
+            missing[name] = F.lit(_DEFAULTS[kind]).cast(kind)
+    return df.withColumns(missing) if missing else df
+
+
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_KINDS = (*_INTEGER_KINDS, "DOUBLE", "FLOAT")
 

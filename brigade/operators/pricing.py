@@ -17,15 +17,22 @@ from brigade.functions.parsing import lenient_double
 BROADCAST_LOOKUP_MAX_ROWS = 2_000_000
 
 
-def price_lookup(prices: DataFrame) -> DataFrame:
+def price_lookup(prices: DataFrame, on_conflict: str = "all") -> DataFrame:
     """Distinct (restaurant_id, item_name, lookup_product_price) pairs.
 
     ``prices`` has normalised headers; the price text is coerced like an
-    order price (junk is 0.0).
+    order price (junk is 0.0).  ``on_conflict="all"`` keeps every listed
+    price of an item (its order lines are multiplied by the join);
+    ``"max"`` keeps only the highest, one price per item.
     """
-    return prices.select(
+    pairs = prices.select(
         "restaurant_id", "item_name", lenient_double("lookup_product_price").alias("lookup_product_price")
-    ).distinct()
+    )
+    if on_conflict == "all":
+        return pairs.distinct()
+    if on_conflict == "max":
+        return pairs.groupBy("restaurant_id", "item_name").agg(F.max("lookup_product_price").alias("lookup_product_price"))
+    raise ValueError(f"on_conflict must be 'all' or 'max', got {on_conflict!r}")
 
 
 def conflicting_list_prices(lookup: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ the views that read the decoded archive instead of the prepared table."""
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brigade.functions.events import compact_event_json, decode_payloads, order_event_json
+from brigade.functions.events import compact_event_json, decode_payloads, order_event_json, with_event_columns
 from brigade.operators import serving as S
 from brigade.operators import views
 from brigade.operators import windows as W
@@ -21,8 +21,17 @@ DECODED_COLUMNS = ("sequence_number", "shard_id", "partition_key", "arrival_time
 
 
 def keyed_events(items: DataFrame) -> DataFrame:
-    """(event_id, key, value): the JSON event of every line, keyed by restaurant."""
-    return items.select("event_id", F.col("restaurant_id").alias("key"), order_event_json().alias("value"))
+    """(event_id, key, value): the JSON event of every line, keyed by restaurant.
+
+    Event fields the input lacks take their defaults (0, 0.0 or '')."""
+    full = with_event_columns(items)
+    return full.select("event_id", F.col("restaurant_id").alias("key"), order_event_json().alias("value"))
+
+
+def compact_events(items: DataFrame) -> DataFrame:
+    """(event_id, value): the compact event of every line; fields the input
+    lacks are JSON null."""
+    return with_event_columns(items, compact=True).select("event_id", compact_event_json().alias("value"))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def sample_first_events(spark: SparkSession, tables: str, n: int = DEFAULT_SAMPL
 
 
 def compact_event_encoding(spark: SparkSession, tables: str) -> DataFrame:
-    return _items(spark, tables).select("event_id", compact_event_json().alias("value"))
+    return compact_events(_items(spark, tables))
 
 
 def publish_order_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -118,3 +118,20 @@ def test_decode_rejects_bad_payloads(spark):
     good = [r for r in rows if r["data"] == payloads[10]][0]
     assert good["item_name"] == "nan"
     assert [r for r in rows if r["data"] == payloads[11]][0]["product_price"] == 3.0
+
+
+def test_events_from_tables_missing_columns(spark):
+    import json
+
+    from brigade.plans.events import compact_events, keyed_events
+
+    lines = spark.createDataFrame(
+        [(1, "r1", None, datetime.datetime(2025, 3, 3, 20, 15))],
+        "event_id long, restaurant_id string, item_name string, event_time timestamp_ntz",
+    )
+    full = json.loads(keyed_events(lines).first().value)
+    assert full["total_products"] == 0 and full["product_price"] == 0.0 and full["day_name"] == ""
+    assert full["item_name"] == "nan"
+    compact = json.loads(compact_events(lines).first().value)
+    assert compact["quantity"] is None and compact["kitchen_station"] is None
+    assert compact["event_time"] == "2025-03-03 20:15:00"

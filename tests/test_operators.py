@@ -266,3 +266,14 @@ def test_sampled_quantile_splits_keep_buckets_even(spark):
     assert len(splits) == 21
     counts = [df.where((F.col("k") >= lo) & (F.col("k") < hi)).count() for lo, hi in zip(splits, splits[1:])]
     assert max(counts) < 2 * 200_000 / 20
+
+
+def test_one_price_per_item_option(spark):
+    lines = spark.createDataFrame([("r", "Rice", 0.0)], "restaurant_id string, item_name string, product_price double")
+    prices = spark.createDataFrame(
+        [("r", "Rice", "3"), ("r", "Rice", "3.5")], "restaurant_id string, item_name string, lookup_product_price string"
+    )
+    out = [r.product_price for r in join_price_lookup(lines, price_lookup(prices, on_conflict="max")).collect()]
+    assert out == [3.5]
+    with pytest.raises(ValueError):
+        price_lookup(prices, on_conflict="first")
