@@ -171,3 +171,18 @@ def test_count_window_stream_tolerates_disorder_within_delay(spark, sf0001, scra
     final = processor.emitted().unionByName(processor.pending_window())
     expected = speed.history_windows(read_table(spark, sf0001, "order_items"), with_bounds=True)
     assert_same_rows(final, expected.toPandas())
+
+
+def test_stream_workload_with_bounded_dedup_state(spark, sf0001, scratch_dir):
+    write = _split_table(sf0001, "order_events", os.path.join(scratch_dir, "tables"), "sequence_number", 2)
+    tables = os.path.join(scratch_dir, "tables")
+    out = os.path.join(scratch_dir, "totals")
+    write(0)
+    write(1)
+    start_kitchen_workload(
+        stream_table(spark, tables, "order_events", 1), out, os.path.join(scratch_dir, "checkpoint"), dedup_horizon="3650 days"
+    )
+    got = spark.read.parquet(out).select(
+        "kitchen_station", "order_count", "total_quantity", F.round("value", 2).cast("double").alias("total_value")
+    )
+    assert_same_rows(got, events.archive_kitchen_workload(spark, sf0001).toPandas())
