@@ -79,66 +79,36 @@ def summarize_windows(
     """One row per window: totals, top station, top item and overload flag.
 
     Lines need event_id, kitchen_station, item_name, quantity and
-    order_item_value besides the window keys.  The station and the item
-    counts come out of one aggregation over two grouping sets, and the
-    winners are picked in a second aggregation by the smallest
+    order_item_value besides the window keys.  Every line yields a station
+    candidate and an item candidate; one aggregation counts the candidates
+    of each window and a second picks the winners by the smallest
     (-lines, first event_id, value): most lines, then the candidate whose
     first line in the window came first.  Null stations and items are not
     candidates; a window without candidates reports 'Unknown' and 0.
     """
     keys = list(keys)
-    station_set = [*keys, "kitchen_station"]
-    item_set = [*keys, "item_name"]
-    sets = [station_set, item_set] if with_item else [station_set]
-    grouped = lines.groupingSets(sets, *keys, "kitchen_station", "item_name").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("quantity").alias("_qty"),
-        money_sum("order_item_value").alias("_value"),
-        F.min("event_id").alias("_first"),
-        F.max("event_id").alias("_last"),
-        F.grouping_id().alias("_gid"),
-    )
-    # grouping_id bits follow (keys..., kitchen_station, item_name): the
-    # station set leaves item_name out (1), the item set the station (2).
-    by_station = F.col("_gid") == F.lit(1)
-    by_item = F.col("_gid") == F.lit(2)
+    inner_keys = [k for k in keys if k != "window_number"]
+    candidates = _candidates(lines, keys, with_item)
+    return _window_result(_per_window(candidates, keys, with_item), inner_keys, threshold, with_item, with_bounds)
 
-    def pick(cond, value):
-        return F.min(F.when(cond & F.col(value).isNotNull(), F.struct((-F.col("_n")).alias("neg"), F.col("_first").alias("first"), F.col(value).alias("value"))))
 
-    aggs = [
-        F.sum(F.when(by_station, F.col("_n"))).alias("order_count"),
-        F.sum(F.when(by_station, F.col("_qty"))).alias("_qty"),
-        F.sum(F.when(by_station, F.col("_value"))).alias("_value"),
-        pick(by_station, "kitchen_station").alias("_top_station"),
-    ]
-    if with_bounds:
-        aggs += [
-            F.min(F.when(by_station, F.col("_first"))).alias("first_event_id"),
-            F.max(F.when(by_station, F.col("_last"))).alias("last_event_id"),
-        ]
-    if with_item:
-        aggs.append(pick(by_item, "item_name").alias("_top_item"))
-    summary = grouped.groupBy(*keys).agg(*aggs)
-
-    top_station_count = F.coalesce(-F.col("_top_station.neg"), F.lit(0)).cast("long")
-    cols = [
-        *[F.col(k) for k in keys],
-        F.col("order_count").cast("long").alias("order_count"),
-        F.coalesce(F.col("_qty"), F.lit(0)).cast("long").alias("total_quantity"),
-        round_money("_value").alias("total_value"),
-        F.coalesce(F.col("_top_station.value"), F.lit(UNKNOWN)).alias("top_kitchen_station"),
-        top_station_count.alias("top_station_count"),
-    ]
+def _candidates(lines: DataFrame, group_keys, with_item: bool) -> DataFrame:
+    """Per window and candidate (kind 1 station, kind 2 item): lines, units,
+    value and first and last event_id."""
+    kinds = [F.struct(F.lit(1).alias("_kind"), F.col("kitchen_station").alias("_v"))]
     if with_item:
-        cols += [
-            F.coalesce(F.col("_top_item.value"), F.lit(UNKNOWN)).alias("top_food_item"),
-            F.coalesce(-F.col("_top_item.neg"), F.lit(0)).cast("long").alias("top_item_count"),
-        ]
-    cols.append(F.when(top_station_count >= F.lit(int(threshold)), F.lit("YES")).otherwise(F.lit("NO")).alias("overload_alert"))
-    if with_bounds:
-        cols += [F.col("first_event_id"), F.col("last_event_id")]
-    return summary.select(*cols)
+        kinds.append(F.struct(F.lit(2).alias("_kind"), F.col("item_name").alias("_v")))
+    return (
+        lines.select(*group_keys, "event_id", "quantity", "order_item_value", F.inline(F.array(*kinds)))
+        .groupBy(*group_keys, "_kind", "_v")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("quantity").alias("_qty"),
+            money_sum("order_item_value").alias("_value"),
+            F.min("event_id").alias("_f"),
+            F.max("event_id").alias("_l"),
+        )
+    )
 
 
 def window_totals(lines: DataFrame, keys=("window_number",)) -> DataFrame:
@@ -230,21 +200,8 @@ def summarize_numbered_windows(
     check_size(size)
     keys = list(keys)
     lines = assign_windows(numbered, size)
-    kinds = [F.struct(F.lit(1).alias("_kind"), F.col("kitchen_station").alias("_v"))]
-    if with_item:
-        kinds.append(F.struct(F.lit(2).alias("_kind"), F.col("item_name").alias("_v")))
     local = [*keys, "_bucket", "_first", "_last", "window_number"]
-    candidates = (
-        lines.select(*local, "event_id", "quantity", "order_item_value", F.inline(F.array(*kinds)))
-        .groupBy(*local, "_kind", "_v")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum("quantity").alias("_qty"),
-            money_sum("order_item_value").alias("_value"),
-            F.min("event_id").alias("_f"),
-            F.max("event_id").alias("_l"),
-        )
-    )
+    candidates = _candidates(lines, local, with_item)
     start = (F.col("window_number") - F.lit(1)) * F.lit(int(size)) + F.lit(1)
     end = F.col("window_number") * F.lit(int(size))
     inside = (start >= F.col("_first")) & (end <= F.col("_last"))
