@@ -76,6 +76,7 @@ def number_rows(
     rows: int | None = None,
     keep_bucket: bool = False,
     splits: list[float] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting for every
     value of ``partition_by``.
@@ -92,6 +93,10 @@ def number_rows(
     ``splits`` (boundaries from ``quantile_splits`` over a cheaper source of
     the same keys) skips the boundary pass.
 
+    With ``weight`` (a column of positive counts) a row stands for that many
+    consecutive numbers and receives the first of them; rows must then be
+    distinct in ``order_by``.
+
     With ``keep_bucket`` the result keeps ``_bucket`` and the bucket's
     numbers as ``_first`` .. ``_last``; it is then hash-partitioned by
     (``partition_by``, ``_bucket``), so later work keyed by those columns
@@ -112,7 +117,8 @@ def number_rows(
     else:
         bucketed = keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(1)).otherwise(F.lit(0)))
     tagged = bucketed.drop("_key").repartition(*parts, "_bucket")
-    counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    size = F.col(weight) if weight else F.lit(1)
+    counts = tagged.groupBy(*parts, "_bucket").agg(F.sum(size).cast("long").alias("_rows"))
     running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *parts, "_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"), "_rows"
@@ -122,7 +128,11 @@ def number_rows(
         # table, safe to broadcast.
         offsets = F.broadcast(offsets)
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_by)
-    numbered = tagged.withColumn("_within", F.row_number().over(within))
+    if weight:
+        before = within.rowsBetween(Window.unboundedPreceding, -1)
+        numbered = tagged.withColumn("_within", F.coalesce(F.sum(weight).over(before), F.lit(0)) + F.lit(1))
+    else:
+        numbered = tagged.withColumn("_within", F.row_number().over(within))
     result = numbered.join(offsets, on=[*parts, "_bucket"], how="inner").withColumn(
         name, (F.col("_offset") + F.col("_within")).cast("long")
     )

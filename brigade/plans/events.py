@@ -142,14 +142,23 @@ def late_event_arrivals(spark: SparkSession, tables: str, late_after_minutes: in
 
 
 def resent_event_copies(spark: SparkSession, tables: str) -> DataFrame:
-    """Per shard: records repeating an event_id already sent with a lower
-    sequence number (resent copies), out of all decoded records."""
+    """Per shard: decoded records, and how many repeat an event_id already
+    sent with a lower sequence number (resent copies).
+
+    Only aggregations with map-side combining are used, so an event resent
+    very many times is never gathered in one task: a shard's copies are its
+    records minus the events whose first record it holds.
+    """
     decoded = decode_records(_records(spark, tables)).where(F.col("event_id").isNotNull())
-    first = Window.partitionBy("event_id").orderBy("sequence_number")
-    ranked = decoded.withColumn("_copy", F.row_number().over(first) > 1)
-    return ranked.groupBy("shard_id").agg(
-        F.count(F.lit(1)).alias("decoded_records"),
-        F.count_if("_copy").alias("resent_records"),
+    records = decoded.groupBy("shard_id").agg(F.count(F.lit(1)).alias("decoded_records"))
+    first_shard = decoded.groupBy("event_id").agg(
+        F.min(F.struct("sequence_number", "shard_id"))["shard_id"].alias("shard_id")
+    )
+    firsts = first_shard.groupBy("shard_id").agg(F.count(F.lit(1)).alias("_firsts"))
+    return records.join(firsts, on="shard_id", how="left").select(
+        "shard_id",
+        "decoded_records",
+        (F.col("decoded_records") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("resent_records"),
     )
 
 

@@ -105,14 +105,33 @@ def prepare_lines(raw_lines: DataFrame, raw_prices: DataFrame, broadcast_prices:
     return enrich(priced)
 
 
+# Copies of one line are generated in chunks of at most this many ids, so no
+# array larger than a chunk is ever built.
+COPY_CHUNK = 1 << 20
+
+
 def number_lines(lines: DataFrame, rows: int | None = None, splits: list[float] | None = None) -> DataFrame:
     """event_id 1..N in time order (nulls last), numbered in buckets of
-    about equal size along event time rather than in one task.  ``rows`` is
-    an estimate of the line count and ``splits`` precomputed boundaries in
-    microseconds (see ``time_splits``)."""
+    about equal size along event time rather than in one task.
+
+    Identical lines are first combined (map-side) into one row with a copy
+    count, so a large group of repeats never enters a sort; each distinct
+    line takes a run of consecutive ids and its copies are then generated
+    in place, chunk by chunk.  ``rows`` is an estimate of the line count and
+    ``splits`` precomputed boundaries in microseconds (see ``time_splits``).
+    """
+    distinct = lines.groupBy(*PREPARED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-    numbered = number_rows(lines, order, timestamp_micros("event_time"), name="event_id", rows=rows, splits=splits)
-    return numbered.select("event_id", *PREPARED_COLUMNS)
+    numbered = number_rows(
+        distinct, order, timestamp_micros("event_time"), name="_start", rows=rows, splits=splits, weight="_copies"
+    )
+    copies = F.col("_copies")
+    last_chunk = F.floor((copies - F.lit(1)) / F.lit(COPY_CHUNK)).cast("long")
+    chunked = numbered.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    first = F.col("_chunk") * F.lit(COPY_CHUNK)
+    last = F.least(first + F.lit(COPY_CHUNK), copies) - F.lit(1)
+    expanded = chunked.withColumn("_k", F.explode(F.sequence(first, last)))
+    return expanded.select((F.col("_start") + F.col("_k")).alias("event_id"), *PREPARED_COLUMNS)
 
 
 def time_splits(raw_lines: DataFrame, rows: int) -> list[float]:

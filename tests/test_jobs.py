@@ -135,3 +135,23 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
         assert_same_rows(speed.history_count_windows(spark, odd), windows_few)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_large_groups_of_repeated_lines_are_numbered_in_chunks(spark, monkeypatch):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(prepare, "COPY_CHUNK", 7)
+    # Lines made up for the test: one line repeated 40 times among others.
+    base = [("r1", "o1", datetime.datetime(2025, 3, 3, 12, 0), "Naan", 1, 2.0, 1)] * 40
+    others = [("r1", f"o{i}", datetime.datetime(2025, 3, 3, 12, i % 60), "Rice", 2, 3.0, 1) for i in range(2, 30)]
+    lines = spark.createDataFrame(
+        base + others,
+        "restaurant_id string, original_order_id string, event_time timestamp_ntz, item_name string, quantity long, "
+        "product_price double, total_products long",
+    )
+    got = prepare.number_lines(prepare.enrich(lines))
+    assert sorted(r.event_id for r in got.collect()) == list(range(1, 69))
+    repeats = got.where(F.col("original_order_id") == "o1").agg(F.min("event_id"), F.max("event_id")).first()
+    assert repeats[1] - repeats[0] == 39
