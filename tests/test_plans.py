@@ -24,7 +24,7 @@ def test_no_python_evaluation_in_batch_plans(spark, sf0001, name):
 
 
 @pytest.mark.parametrize("name", ["prepare_order_items", "dense_event_ids", "history_count_windows", "restaurant_count_windows"])
-def test_row_numbers_are_partitioned_by_bucket(spark, sf0001, name):
+def test_data_windows_are_keyed_by_bucket(spark, sf0001, name):
     plan = JOBS[name](spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.split("\n") if "windowspecdefinition" in line]
     assert windows
