@@ -41,7 +41,9 @@ def main(argv=None) -> int:
     if args.command == "prepare":
         from brigade.plans.prepare import run_prepare
 
-        run_prepare(spark, args.tables, args.output, mode="overwrite" if args.overwrite else "errorifexists").show(1000)
+        report = run_prepare(spark, args.tables, args.output, mode="overwrite" if args.overwrite else "errorifexists")
+        for row in report.orderBy("restaurant_id").toLocalIterator():
+            print(f"{row['restaurant_id']}\t{row['bad_date_lines']} lines dropped for an unusable order time")
         return 0
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see 'python -m brigade list'")

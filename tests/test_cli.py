@@ -12,3 +12,12 @@ def test_list_prints_every_job(capsys):
 def test_show_runs_a_job(spark, sf0001, capsys):
     assert main(["show", "kitchen_workload", sf0001, "--rows", "3"]) == 0
     assert "kitchen_station" in capsys.readouterr().out
+
+
+def test_prepare_command_writes_and_reports(spark, sf0001, scratch_dir, capsys):
+    import os
+
+    out = os.path.join(scratch_dir, "prepared")
+    assert main(["prepare", sf0001, out]) == 0
+    assert "lines dropped" in capsys.readouterr().out
+    assert spark.read.parquet(out).count() > 0
