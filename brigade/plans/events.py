@@ -58,10 +58,12 @@ def sample_first_events(spark: SparkSession, tables: str, n: int = DEFAULT_SAMPL
 
 
 def compact_event_encoding(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line as the nine-field compact JSON event."""
     return compact_events(_items(spark, tables))
 
 
 def publish_order_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line as a JSON order event keyed by restaurant."""
     return keyed_events(_items(spark, tables))
 
 
@@ -87,10 +89,12 @@ def publish_events(
 
 
 def decode_order_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stream record decoded; undecodable payloads kept in raw_data."""
     return decode_records(_records(spark, tables))
 
 
 def quarantine_bad_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream records whose payload does not decode, with shard and arrival."""
     return undecodable(decode_records(_records(spark, tables)))
 
 
@@ -163,6 +167,7 @@ def resent_event_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def archive_kitchen_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Kitchen workload from decoded events, each event_id counted once."""
     lines = archive_lines(decode_records(_records(spark, tables)))
     return views.kitchen_workload(lines)
 

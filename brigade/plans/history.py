@@ -17,38 +17,47 @@ def _items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def orders_by_restaurant(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per restaurant (lines, not distinct orders)."""
     return views.orders_by_restaurant(_items(spark, tables))
 
 
 def orders_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per hour of day; hours without lines are absent."""
     return views.orders_by_hour(_items(spark, tables))
 
 
 def item_units(spark: SparkSession, tables: str) -> DataFrame:
+    """Units sold per exact item name; a missing name is one row."""
     return views.item_units(_items(spark, tables))
 
 
 def popular_items_top10(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten items with most units sold."""
     return views.popular_items(_items(spark, tables), 10)
 
 
 def revenue_by_restaurant(spark: SparkSession, tables: str) -> DataFrame:
+    """Order value per restaurant, summed exactly and rounded to pence."""
     return views.revenue_by_restaurant(_items(spark, tables))
 
 
 def kitchen_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, units and value (pence) per kitchen station."""
     return views.kitchen_workload(_items(spark, tables))
 
 
 def dataset_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, exact distinct orders and items, first and last order time."""
     return views.dataset_profile(_items(spark, tables))
 
 
 def approx_dataset_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Like dataset_profile with distinct counts estimated in one pass."""
     return views.approx_dataset_profile(_items(spark, tables))
 
 
 def value_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per restaurant and per kitchen station, nulls left out."""
     return views.value_frequencies(_items(spark, tables))
 
 

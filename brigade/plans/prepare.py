@@ -263,10 +263,12 @@ def assign_kitchen_stations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def price_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (restaurant, item, coerced list price) pairs."""
     return _lookup(normalize_price_headers(_menu_prices(spark, tables)))
 
 
 def conflicting_list_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Items a restaurant lists at more than one price."""
     return _conflicting(price_lookup(spark, tables))
 
 
@@ -282,6 +284,7 @@ def unpriced_order_items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def order_line_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per restaurant: lines, unusable dates, quantities and prices, missing items, repeats."""
     return _quality(_order_lines(spark, tables))
 
 

@@ -12,6 +12,7 @@ def _runs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def per_run_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Throughput, latency, estimated stream time and total latency per run."""
     return R.per_run_metrics(_runs(spark, tables)).select(
         *R.RUN_KEYS,
         "cpu_throughput_records_per_second",
@@ -22,10 +23,12 @@ def per_run_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_speedups(spark: SparkSession, tables: str) -> DataFrame:
+    """Speedup of each run against the one-worker run of its sweep, limit and rate."""
     return R.run_speedups(_runs(spark, tables)).select(*R.RUN_KEYS, "speedup_vs_one_worker")
 
 
 def run_metrics_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every run with all metrics and its speedup."""
     return R.run_metrics_report(_runs(spark, tables))
 
 
@@ -34,18 +37,22 @@ def write_run_metrics(spark: SparkSession, tables: str, output: str, mode: str =
 
 
 def mean_speedup_by_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean speedup per worker count."""
     return R.mean_speedup_by_workers(R.run_speedups(_runs(spark, tables)))
 
 
 def latency_vs_rate_series(spark: SparkSession, tables: str) -> DataFrame:
+    """One-worker estimated total latency against rate, one series per limit."""
     return R.latency_vs_rate_series(_runs(spark, tables))
 
 
 def throughput_vs_rate_series(spark: SparkSession, tables: str) -> DataFrame:
+    """One-worker throughput against rate, one series per limit."""
     return R.throughput_vs_rate_series(_runs(spark, tables))
 
 
 def time_vs_records_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Time against record limit at rate 50, one series per worker count."""
     return R.time_vs_records_series(_runs(spark, tables))
 
 

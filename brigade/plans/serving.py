@@ -49,6 +49,7 @@ def _items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def serving_station_view(spark: SparkSession, tables: str) -> DataFrame:
+    """History merged with recent winning-window workload and a status per station."""
     return station_view(_items(spark, tables))
 
 
@@ -60,10 +61,12 @@ def run_serving_layer(spark: SparkSession, tables: str, output: str, mode: str =
 
 
 def recent_workload_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Each station's share of the recent winning-window lines, in percent."""
     return station_view(_items(spark, tables)).select("kitchen_station", "recent_order_count", "recent_workload_percentage")
 
 
 def station_workload_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Recent lines, ratio to the busiest station and status per station."""
     items = _items(spark, tables)
     history = views.kitchen_workload(items).select("kitchen_station")
     recent = S.recent_station_workload(window_summaries(items))
@@ -72,6 +75,7 @@ def station_workload_status(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def station_status_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations per workload status."""
     return S.status_counts(station_view(_items(spark, tables)))
 
 

@@ -60,18 +60,22 @@ def run_summary(windows: DataFrame) -> DataFrame:
 
 
 def recent_order_lines(spark: SparkSession, tables: str, limit: int = W.DEFAULT_LIMIT) -> DataFrame:
+    """The ``limit`` newest lines by event_id, all columns."""
     return W.recent_lines(_items(spark, tables), limit)
 
 
 def count_window_assignment(spark: SparkSession, tables: str, limit: int = W.DEFAULT_LIMIT, size: int = W.DEFAULT_SIZE) -> DataFrame:
+    """Window number of each recent line, counted from the oldest."""
     return windowed_recent(_items(spark, tables).select("event_id"), limit, size).select("event_id", "window_number")
 
 
 def window_totals(spark: SparkSession, tables: str, limit: int = W.DEFAULT_LIMIT, size: int = W.DEFAULT_SIZE) -> DataFrame:
+    """Lines, units and value of each recent count window."""
     return W.window_totals(windowed_recent(_items(spark, tables).select(*WINDOW_LINE_COLUMNS), limit, size))
 
 
 def window_top_station(spark: SparkSession, tables: str, limit: int = W.DEFAULT_LIMIT, size: int = W.DEFAULT_SIZE) -> DataFrame:
+    """Busiest station of each recent window, by lines."""
     recent = windowed_recent(_items(spark, tables).select(*WINDOW_LINE_COLUMNS), limit, size)
     return W.top_by_lines(recent, "kitchen_station").select(
         "window_number", F.col("top").alias("top_kitchen_station"), F.col("count").alias("top_station_count")
@@ -79,6 +83,7 @@ def window_top_station(spark: SparkSession, tables: str, limit: int = W.DEFAULT_
 
 
 def window_top_item(spark: SparkSession, tables: str, limit: int = W.DEFAULT_LIMIT, size: int = W.DEFAULT_SIZE) -> DataFrame:
+    """Most frequent item of each recent window, by lines not units."""
     recent = windowed_recent(_items(spark, tables).select(*WINDOW_LINE_COLUMNS), limit, size)
     return W.top_by_lines(recent, "item_name").select(
         "window_number", F.col("top").alias("top_food_item"), F.col("count").alias("top_item_count")
@@ -92,6 +97,7 @@ def speed_window_summaries(
     size: int = W.DEFAULT_SIZE,
     threshold: int = W.DEFAULT_THRESHOLD,
 ) -> DataFrame:
+    """Summary of each count window of the newest lines, with overload flag."""
     return window_summaries(_items(spark, tables), limit, size, threshold)
 
 
@@ -111,14 +117,17 @@ def run_speed_layer(
 
 
 def speed_run_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One row: windows, records, summed window value and alerts of a speed run."""
     return run_summary(speed_window_summaries(spark, tables))
 
 
 def recent_station_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Recent lines, whole-window value and wins per winning station."""
     return _recent_station_workload(speed_window_summaries(spark, tables))
 
 
 def history_count_windows(spark: SparkSession, tables: str, size: int = W.DEFAULT_SIZE, threshold: int = W.DEFAULT_THRESHOLD) -> DataFrame:
+    """Count-window summaries over the whole history."""
     return history_windows(_items(spark, tables), size, threshold)
 
 
