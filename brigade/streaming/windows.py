@@ -106,15 +106,27 @@ class CountWindowStream:
         released = pool.where(F.col("event_id") <= watermark)
         held = pool.where(F.col("event_id") > watermark)
 
-        fresh = W.number_by_event_id(released, name="position").withColumn("position", F.col("position") + F.lit(seen)).persist()
+        # Positions continue after the lines already numbered; the bucket
+        # ranges move with them.
+        shift = F.lit(seen)
+        fresh = (
+            W.number_by_event_id(released, name="position", keep_bucket=True)
+            .withColumns({c: F.col(c) + shift for c in ("position", "_first", "_last")})
+            .persist()
+        )
         stats = fresh.agg(F.max("position").alias("p"), F.max("event_id").alias("e")).first()
         top = stats["p"] if stats["p"] is not None else seen
         numbered_upto = stats["e"] if stats["e"] is not None else last_id
 
         every = carry.unionByName(fresh.select(*CARRY.fieldNames()))
         complete_upto = (top // self.size) * self.size
-        done = every.where(F.col("position") <= F.lit(complete_upto))
-        summaries = W.summarize_windows(W.assign_windows(done, self.size), threshold=self.threshold, with_bounds=True).persist()
+        ready = F.col("position") <= F.lit(complete_upto)
+        # Windows inside one numbering bucket are summarised where the
+        # numbering left them; the carried start of a window merges with
+        # its continuation.
+        summaries = W.summarize_numbered_windows(
+            fresh.where(ready), self.size, threshold=self.threshold, with_bounds=True, edge_lines=carry.where(ready)
+        ).persist()
         summaries.write.mode("overwrite").parquet(posixpath.join(self.output("windows"), f"epoch={epoch}"))
         alerts = summaries.where(F.col("top_station_count") >= F.lit(self.threshold)).select(*ALERT_COLUMNS)
         alerts.write.mode("overwrite").parquet(posixpath.join(self.output("alerts"), f"epoch={epoch}"))
