@@ -35,7 +35,8 @@ from brigade.session import work_folder
 
 SKETCH_BITS = 22  # counters of the frequency sketch: 4 million, 4 MB once summed
 BLOCK = 1 << 14  # counters summed together
-LONGER = (1, 2, 4, 8)  # shared shingles that a set may ask for
+LONGER = (1, 2, 4)  # shared shingles that a set may ask for
+COMPARING = 1 / 4000  # cost of one shingle in a comparison, against one row of the joined posting lists
 LIST_ROWS = 4096  # posting lists estimated longer than this are split
 
 
@@ -109,7 +110,7 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.n
     least = n - (n * percent + 99) // 100
     choices = [k for k in LONGER if least + k <= n]
     lists = np.cumsum(np.exp2(own[order[: least + choices[-1]]] / 4.0) - 1)
-    cost = [lists[least + k - 1] * (1 + n / (8.0 * k)) + k for k in choices]
+    cost = [lists[least + k - 1] * (1 + COMPARING * n / k) + k for k in choices]
     k = choices[int(np.argmin(cost))]
     first = order[: least + k]
     return shingles[first], own[first], k
@@ -171,14 +172,15 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int = 5, percent: int = 80
 
 
 def may_match(percent: int) -> Column:
-    """Whether sizes and places of a shared shingle leave room for enough overlap.
+    """Whether a shingle that x and y share can be one of those that prove them similar.
 
-    Nothing before a set's shared shingle in its prefix need be in the other
-    set, and what follows bounds the overlap only for the first one shared, so
-    the test uses each pair's sizes alone.
+    Two sets of given sizes must overlap by a certain number of shingles, and
+    then share k of their first ``n - overlap + k``.  Shared shingles further
+    back are left out, so that sets that differ too much never meet.
     """
-    low, high = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-    return low * 100 >= high * percent
+    overlap = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent) - 1e-9)
+    k = F.least("x.need", "y.need")
+    return (F.col("x.place") < F.col("x.n") - overlap + k) & (F.col("y.place") < F.col("y.n") - overlap + k)
 
 
 def similar_components(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -208,7 +210,7 @@ def similar_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         postings(docs, levels, words, percent)
         .withColumns({"low": F.min("set_id").over(one_list), "high": F.max("set_id").over(one_list), "hub": F.min(F.struct("place", "set_id")).over(one_list)})
         .where("low < high or salt > 0")
-        .select("token", "set_id", "n", "need", F.col("hub.set_id").alias("hub"))
+        .select("token", "set_id", "place", "n", "need", F.col("hub.set_id").alias("hub"))
     )
     lists = stored(lists, "lists")
     wanted = lists.select("set_id").distinct()
@@ -223,10 +225,10 @@ def similar_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     # What is left: posting lists that still hold more than one component.
     one_token = Window.partitionBy("token")
     mixed = (
-        lists.select("token", "set_id", "n", "need")
+        lists.select("token", "set_id", "place", "n", "need")
         .distinct()
         .join(roots, F.col("set_id") == F.col("node"), "left")
-        .select("token", "set_id", "n", "need", F.coalesce("root", "set_id").alias("root"))
+        .select("token", "set_id", "place", "n", "need", F.coalesce("root", "set_id").alias("root"))
         .withColumns({"low": F.min("root").over(one_token), "high": F.max("root").over(one_token)})
         .where("low < high")
         .drop("low", "high")
