@@ -115,13 +115,19 @@ def decode_payloads(df: DataFrame, data: str = "data", keep=None) -> DataFrame:
     """
     keep = list(keep if keep is not None else [c for c in df.columns if c != data])
     text = F.col(data)
-    parsed = df.select(*keep, text.alias("_data"), F.try_parse_json(text).alias("_v"))
+    # The parser stops after the first value and ignores what follows.  As the
+    # only element of an array the payload must be whole; one that closes the
+    # array itself does not fit into an object as well.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closes = text.contains("]") & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & ~closes
+    parsed = df.select(*keep, text.alias("_data"), F.when(alone, F.try_variant_get(listed, "$[0]", "variant")).alias("_v"))
     v = F.col("_v")
     # Each field is read once for its JSON type and once as its typed value.
     kinds = [F.schema_of_variant(F.try_variant_get(v, f"$.{f.name}", "variant")).alias(f"_k_{f.name}") for f in EVENT.fields]
     values = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f"_x_{f.name}") for f in EVENT.fields]
     read = parsed.select(*keep, "_data", "_v", *kinds, *values)
-    ok = F.col("_v").isNotNull() & F.ltrim(F.col("_data")).startswith("{")
+    ok = F.col("_v").isNotNull() & F.col("_data").rlike(r"^[ \t\r\n]*\{")
     for f in EVENT.fields:
         ok = ok & _field_ok(F.col(f"_k_{f.name}"), F.col(f"_x_{f.name}"), F.col("_v"), f.name)
     fields = [F.when(F.col("_ok"), F.col(f"_x_{f.name}")).alias(f.name) for f in EVENT.fields]

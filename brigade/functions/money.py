@@ -8,9 +8,11 @@ are rounded half to even on the double value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact enough for any line value: prices carry at most 4 decimals and
-# quantities are whole units.
-MONEY = "decimal(28,6)"
+# Exact for any line value: prices carry at most 4 decimals and quantities are
+# whole units.  Amounts of more than LARGEST, which no such number holds a sum
+# of, count as LARGEST, so that they still show in a total.
+MONEY = "decimal(38,6)"
+LARGEST = 1e30
 
 
 def _col(c) -> Column:
@@ -18,8 +20,14 @@ def _col(c) -> Column:
 
 
 def money_sum(c) -> Column:
-    """Aggregate: exact decimal sum of a double money column."""
-    return F.sum(_col(c).try_cast(MONEY))
+    """Aggregate: exact decimal sum of a money column."""
+    return F.try_sum(money(c))
+
+
+def money(c) -> Column:
+    """A double amount as an exact decimal; null and not-a-number are null."""
+    amount = _col(c).cast("double")
+    return F.when(amount.isNotNull() & ~F.isnan(amount), F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), amount))).try_cast(MONEY)
 
 
 def round_money(c, places: int = 2) -> Column:

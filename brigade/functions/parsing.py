@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  'NaN', 'inf', currency symbols and words are not numbers.
-PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Day-first order time: d/M/yyyy, optionally followed by one space and
 # H:mm or H:mm:ss on a 24-hour clock.
-ORDER_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?)?$"
+ORDER_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?)?\z"
 
 
 def _col(c) -> Column:
@@ -29,7 +29,9 @@ def is_plain_number(c) -> Column:
 def lenient_long(c) -> Column:
     """Whole units from text: a plain number truncated toward zero, else 0."""
     text = F.trim(_col(c))
-    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double").try_cast("long"))
+    # Whole numbers are read as such: a double keeps only about 16 digits.
+    whole = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
+    value = F.coalesce(whole, F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double").try_cast("long")))
     return F.coalesce(value, F.lit(0).cast("long"))
 
 

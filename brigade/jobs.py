@@ -1,6 +1,6 @@
 """Every job by name, each ``job(spark, tables_folder) -> DataFrame``."""
 
-from brigade.plans import events, history, layout, prepare, runs, serving, speed
+from brigade.plans import events, history, layout, orders, prepare, runs, serving, speed
 from brigade.streaming import events as stream_events
 from brigade.streaming import serving as stream_serving
 from brigade.streaming import windows as stream_windows
@@ -20,6 +20,12 @@ JOBS = {
     "restaurant_station_workload": history.restaurant_station_workload,
     "station_hour_profile": history.station_hour_profile,
     "item_price_drift": history.item_price_drift,
+    # Whole orders
+    "order_size_distribution": orders.order_size_distribution,
+    "alert_rate_by_hour": orders.alert_rate_by_hour,
+    "catering_orders": orders.catering_orders,
+    "items_ordered_together": orders.items_ordered_together,
+    "kitchen_rushes": orders.kitchen_rushes,
     # Speed layer and count windows
     "recent_order_lines": speed.recent_order_lines,
     "count_window_assignment": speed.count_window_assignment,

@@ -9,7 +9,7 @@ the busiest station's recent count, Busy at 30% or more, else Normal.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brigade.functions.money import round_half_even, round_money
+from brigade.functions.money import money_sum, round_half_even, round_money
 
 OVERLOADED_RATIO = 0.60
 BUSY_RATIO = 0.30
@@ -35,7 +35,7 @@ def recent_station_workload(windows: DataFrame) -> DataFrame:
     require_columns(windows, WINDOW_COLUMNS, "window summary")
     return windows.groupBy(F.col("top_kitchen_station").alias("kitchen_station")).agg(
         F.sum("top_station_count").cast("long").alias("recent_order_count"),
-        round_money(F.sum(F.col("total_value").try_cast("decimal(28,6)"))).alias("recent_order_value"),
+        round_money(money_sum("total_value")).alias("recent_order_value"),
         F.count("window_number").alias("windows_as_top_station"),
     )
 

@@ -4,7 +4,7 @@ window summaries over the whole history."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.functions.money import round_money
+from brigade.functions.money import money_sum, round_money
 from brigade.operators import windows as W
 from brigade.operators.serving import recent_station_workload as _recent_station_workload
 from brigade.plans import sql_fragments as _sql
@@ -54,7 +54,7 @@ def run_summary(windows: DataFrame) -> DataFrame:
     return windows.agg(
         F.count(F.lit(1)).alias("total_windows"),
         F.coalesce(F.sum("order_count"), F.lit(0)).cast("long").alias("total_records"),
-        round_money(F.sum(F.col("total_value").try_cast("decimal(28,6)"))).alias("total_value"),
+        round_money(money_sum("total_value")).alias("total_value"),
         F.count_if(F.col("overload_alert") == "YES").cast("long").alias("alert_windows"),
     )
 

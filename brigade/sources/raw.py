@@ -1,8 +1,9 @@
 """Raw restaurant exports and price lists in CSV.
 
 Every column is read as text under a declared schema; nothing is inferred.
-Quoted fields may span lines (long item notes), so a file is read whole by
-one task; exports are one file per restaurant.
+Quoted fields may span lines (long item notes), so by default a file is read
+whole by one task; pass ``multi_line=False`` for exports without line breaks
+in fields, which are then read in splits.
 Only an empty field is null, so words like 'NA' or 'null' stay text and are
 read by the lenient parsers later.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.operators.headers import ORDER_HEADER_RULES, header_mapping, normalize_price_headers
+from brigade.operators.headers import ORDER_HEADER_RULES, ORDER_REQUIRED, header_mapping, missing_columns, normalize_price_headers
 
 CSV_OPTIONS = {
     "header": "true",
@@ -34,27 +35,33 @@ def read_csv_header(spark: SparkSession, path: str) -> list[str]:
     return [(v or "").lstrip("\ufeff") for v in first[0]]
 
 
-def read_export_csv(spark: SparkSession, path: str, restaurant_id: str | None = None) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, restaurant_id: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read one export with all columns as text; tag its source if given."""
     headers = read_csv_header(spark, path)
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers])
-    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(multi_line).lower()}).schema(schema).csv(path)
     if restaurant_id is not None:
         df = df.withColumn("restaurant_id", F.lit(restaurant_id))
     return df
 
 
-def read_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+def read_exports(spark: SparkSession, exports: dict[str, str], multi_line: bool = True) -> DataFrame:
     """Read one CSV export per restaurant, tag each with its restaurant and
     stack them by column name (any number of sources, duplicates kept).
 
     Header spellings may differ between exports; each export is normalised
-    before the union.
+    before the union.  Raises naming every export that lacks a required column,
+    and the columns; columns that only some exports have are null in the others.
     """
-    frames = []
+    frames, lacking = [], []
     for restaurant_id, path in exports.items():
-        df = read_export_csv(spark, path, restaurant_id)
-        frames.append(df.withColumnsRenamed(header_mapping(df.columns, ORDER_HEADER_RULES)))
+        df = read_export_csv(spark, path, restaurant_id, multi_line)
+        df = df.withColumnsRenamed(header_mapping(df.columns, ORDER_HEADER_RULES))
+        if missing := missing_columns(df.columns, ORDER_REQUIRED):
+            lacking.append(f"{restaurant_id} ({', '.join(missing)})")
+        frames.append(df)
+    if lacking:
+        raise ValueError(f"order exports lack required columns: {'; '.join(lacking)}")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

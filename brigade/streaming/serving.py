@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.functions.money import MONEY, round_money
+from brigade.functions.money import money_sum, round_money
 from brigade.operators import serving as S
 from brigade.operators import windows as W
 from brigade.plans.speed import WINDOW_LINE_COLUMNS, window_summaries
@@ -44,7 +44,7 @@ def _station_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("kitchen_station").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-        F.sum(F.col("order_item_value").try_cast(MONEY)).cast("decimal(38,6)").alias("value"),
+        money_sum("order_item_value").alias("value"),
     )
 
 

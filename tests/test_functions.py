@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from brigade.functions.events import compact_event_json, decode_payloads, order_event_json
+from brigade.functions.money import money_sum, round_money
 from brigade.functions.parsing import is_plain_number, lenient_double, lenient_long, parse_order_time
 from brigade.functions.stations import kitchen_station
 
@@ -135,3 +136,24 @@ def test_events_from_tables_missing_columns(spark):
     compact = json.loads(compact_events(lines).first().value)
     assert compact["quantity"] is None and compact["kitchen_station"] is None
     assert compact["event_time"] == "2025-03-03 20:15:00"
+
+
+def test_money_sum_keeps_very_large_amounts(spark):
+    # Amounts made up for the test: far beyond any order, but valid numbers.
+    rows = spark.createDataFrame([(1e23,), (5.0,), (None,), (float("nan"),)], "value double")
+    assert rows.agg(round_money(money_sum("value"))).first()[0] == 1e23
+
+
+def test_numbers_and_times_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("9007199254740993", "01/02/2025"), ("2\n", "01/02/2025\n")], "number string, time string")
+    got = rows.select(lenient_long("number"), parse_order_time("time").isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(9007199254740993, True), (0, False)]
+
+
+def test_decode_takes_one_whole_object(spark):
+    # Payloads made up for the test, some deliberately broken.
+    good = ['{"event_id": 1}', '\n\t{"event_id": 1}', '{"event_id": 1, "item_name": "a]b"}\n']
+    bad = ['{"event_id": 1} x', '{"event_id": 1}{"event_id": 2}', '{"event_id": 1},{"event_id": 2}', '{"event_id": 1}] x', '{"event_id": 1}, "w": {}', "[]", "1", ""]
+    rows = decode_payloads(spark.createDataFrame([(t, t) for t in good + bad], "payload string, data string")).collect()
+    assert {r["payload"] for r in rows if r["raw_data"] is None and r["event_id"] == 1} == set(good)
+    assert all(r["raw_data"] == r["payload"] for r in rows if r["payload"] in bad)

@@ -8,7 +8,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from brigade.functions.parsing import PLAIN_NUMBER, lenient_double, lenient_long, parse_order_time
+from brigade.functions.parsing import lenient_double, lenient_long, parse_order_time
 
 NUMBER_TEXT = st.one_of(
     st.from_regex(r"\A ?[+-]?[0-9]{1,6}(\.[0-9]{0,4})?([eE][+-]?[0-9])? ?\Z"),
@@ -16,16 +16,19 @@ NUMBER_TEXT = st.one_of(
     st.none(),
 )
 
+# A plain decimal number, written here independently of the library.
+NUMBER = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
 
 def _python_long(text):
-    if text is None or not re.match(PLAIN_NUMBER, text.strip()):
+    if text is None or not re.fullmatch(NUMBER, text.strip(" ")):
         return 0
     value = float(text.strip())
     return int(value) if math.isfinite(value) else 0
 
 
 def _python_double(text):
-    if text is None or not re.match(PLAIN_NUMBER, text.strip()):
+    if text is None or not re.fullmatch(NUMBER, text.strip(" ")):
         return 0.0
     return float(text.strip())
 

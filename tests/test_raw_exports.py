@@ -4,11 +4,13 @@ spellings, source tagging and the union of restaurants."""
 import os
 
 import pandas as pd
+import pytest
 
 from brigade.plans import prepare
 from brigade.plans.serving import serving_from_saved_views, station_view
 from brigade.plans.history import run_batch_layer
 from brigade.plans.speed import run_speed_layer
+from brigade.sources.raw import read_exports
 from brigade.sources.tables import read_table
 from tests.frames import assert_same_rows
 
@@ -49,3 +51,10 @@ def test_serving_view_from_saved_layer_outputs(spark, sf0001, scratch_dir):
     run_speed_layer(spark, sf0001, os.path.join(scratch_dir, "speed"))
     got = serving_from_saved_views(spark, os.path.join(scratch_dir, "batch", "kitchen_workload"), os.path.join(scratch_dir, "speed"))
     assert_same_rows(got, station_view(read_table(spark, sf0001, "order_items")).toPandas())
+
+
+def test_exports_without_a_required_column_are_named(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "orders.csv")
+    pd.DataFrame({"Order Number": ["1"], "Order Date": ["01/02/2025"], "Item Name": ["Naan"], "Product Price": ["2"], "Total products": ["1"]}).to_csv(path, index=False)
+    with pytest.raises(ValueError, match=r"restaurant_9 \(quantity\)"):
+        read_exports(spark, {"restaurant_9": path})

@@ -2,7 +2,7 @@
 
 import pytest
 
-from brigade.plans import events, history, prepare, runs, serving, speed
+from brigade.plans import events, history, orders, prepare, runs, serving, speed
 from tests.frames import assert_same_rows, duckdb_connection
 
 CASES = [
@@ -52,6 +52,11 @@ CASES = [
     ("item_price_drift", history.item_price_drift, history.ITEM_PRICE_DRIFT_SQL),
     ("late_event_arrivals", events.late_event_arrivals, events.LATE_EVENT_ARRIVALS_SQL),
     ("resent_event_copies", events.resent_event_copies, events.RESENT_EVENT_COPIES_SQL),
+    ("order_size_distribution", orders.order_size_distribution, orders.ORDER_SIZE_DISTRIBUTION_SQL),
+    ("alert_rate_by_hour", orders.alert_rate_by_hour, orders.ALERT_RATE_BY_HOUR_SQL),
+    ("catering_orders", orders.catering_orders, orders.CATERING_ORDERS_SQL),
+    ("items_ordered_together", orders.items_ordered_together, orders.ITEMS_ORDERED_TOGETHER_SQL),
+    ("kitchen_rushes", orders.kitchen_rushes, orders.KITCHEN_RUSHES_SQL),
     ("per_run_metrics", runs.per_run_metrics, runs.PER_RUN_METRICS_SQL),
     ("run_speedups", runs.run_speedups, runs.RUN_SPEEDUPS_SQL),
     ("run_metrics_report", runs.run_metrics_report, runs.RUN_METRICS_REPORT_SQL),
