@@ -181,8 +181,7 @@ def test_urls_follow_the_longest_rule_and_else_the_model(spark):
 
 
 def test_quality_tells_text_from_junk(spark):
-    # Pairs of words joined, so that the text has as many different words as prose.
-    good = ["".join(w + " " * (j % 2) for j, w in enumerate(sentence(k, 160).split())).capitalize() for k in range(40)]
+    good = [sentence(k, 30).capitalize() for k in range(40)]
     bad = [*("word " * 200 + str(k) for k in range(8)), *(" ".join(f"{w}%%%" for w in sentence(k).split()) for k in range(8)), *(sentence(k).upper().replace(" ", "!! ") for k in range(8))]
     rows = {r["doc_id"]: r["voted_good"] for r in quality.quality(docs(spark, [*good, *bad, *ODD_TEXTS], extra=True)).collect()}
     assert min(rows[k] for k in range(len(good))) > 0.5 > max(rows[len(good) + k] for k in range(len(bad)))
