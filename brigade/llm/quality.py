@@ -78,8 +78,9 @@ def trust(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndar
             for vote in (0, 1):
                 mine = voted[:, k] == vote
                 any_vote = voted[:, k] < 2
-                given_good = (good[mine] @ counts[mine] + 1) / (good[any_vote] @ counts[any_vote] + 2)
-                given_bad = ((1 - good[mine]) @ counts[mine] + 1) / ((1 - good[any_vote]) @ counts[any_vote] + 2)
+                # To begin with, 19 of 20 good documents get a good vote, and half of the bad ones.
+                given_good = (good[mine] @ counts[mine] + (1, 19)[vote]) / (good[any_vote] @ counts[any_vote] + 20)
+                given_bad = ((1 - good[mine]) @ counts[mine] + 2) / ((1 - good[any_vote]) @ counts[any_vote] + 4)
                 odds[mine] += np.log(given_good / given_bad)
         updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(updated - good).max() < 1e-6:

@@ -162,16 +162,24 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def pack(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The ids' codes as one bit string, and the bit offset of every block."""
+def pack(rows: list[np.ndarray], lengths: np.ndarray, codes: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
+    """For each row of ids, its codes as one bit string, and the bit offset of every block."""
+    counts = np.array([len(r) for r in rows], np.int64)
+    ids = np.concatenate(rows) if rows else np.zeros(0, np.int64)
     sizes, values = lengths[ids], codes[ids]
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    bits = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint8)
+    sums = np.concatenate(([0], np.cumsum(sizes)))
+    edges = np.concatenate(([0], np.cumsum(counts)))
+    row_bits = np.diff(sums[edges])
+    row_bytes = np.concatenate(([0], np.cumsum((row_bits + 7) // 8)))  # every row begins a new byte
+    ends = sums[1:] + np.repeat(8 * row_bytes[:-1] - sums[edges[:-1]], counts)
+    bits = np.zeros(8 * int(row_bytes[-1]), np.uint8)
     for k in range(int(sizes.max(initial=0))):  # the k-th last bit of every code
-        some = sizes > k
-        bits[ends[some] - 1 - k] = (values[some] >> k) & 1
-    return np.packbits(bits).tobytes(), starts[::BLOCK].astype(np.int64)
+        ones = np.flatnonzero(values & (1 << k))  # a code is smaller than 2 to its length
+        bits[ends[ones] - 1 - k] = 1
+    packed = np.packbits(bits).tobytes()
+    return [
+        (packed[row_bytes[r] : row_bytes[r + 1]], sums[edges[r] : edges[r + 1] : BLOCK] - sums[edges[r]]) for r in range(len(rows))
+    ]
 
 
 class Decoder:
@@ -210,6 +218,10 @@ class Decoder:
         return np.split(out, np.cumsum(counts)[:-1]) if len(counts) else []
 
 
+def _slices(batch: pa.RecordBatch, rows: int) -> list[pa.RecordBatch]:
+    return [batch.slice(at, rows) for at in range(0, batch.num_rows, rows)]
+
+
 def write_archive(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
     """Write the ids of all texts to ``folder``: ``code`` (id, bits) and ``rows``.
 
@@ -226,9 +238,9 @@ def write_archive(docs: DataFrame, tokenizer: str, end_id: int, folder: str) ->
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist(), strict=True)), "id long, bits int").coalesce(1).write.parquet(posixpath.join(folder, "code"))
 
     def run(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(_slices(b, 500) for b in batches):
             found = [np.frombuffer(i, "<u4") for i in batch.column(1).to_pylist()]
-            packed = [pack(i, lengths, codes) for i in found]
+            packed = pack(found, lengths, codes)
             columns = [pa.array([len(i) for i in found], pa.int64()), pa.array([p for p, _ in packed], pa.binary()), pa.array([o for _, o in packed], pa.list_(pa.int64()))]
             yield pa.record_batch([batch.column(0), *columns], ["doc_id", "n_tokens", "bits", "offsets"])
 
