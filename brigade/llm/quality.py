@@ -22,6 +22,7 @@ SYMBOLS[list(b"#$%&*+<=>@\\^_`{|}~")] = True
 UPPER[65:91] = True
 LETTER[65:91] = LETTER[97:123] = True
 BAR[ord("|")] = SHOUT[ord("!")] = LINE[10] = True
+BLAMED = 0.005  # of good documents that a labeller finds bad, at most: the bounds above are wide
 USUAL_WORD = 6.0  # bytes of a word with the space after it
 BUCKETS = 2048
 FIT_DOCUMENTS = 4000  # documents that the linear model is trained on
@@ -80,6 +81,7 @@ def trust(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndar
                 any_vote = voted[:, k] < 2
                 # To begin with, 19 of 20 good documents get a good vote, and half of the bad ones.
                 given_good = (good[mine] @ counts[mine] + (1, 19)[vote]) / (good[any_vote] @ counts[any_vote] + 20)
+                given_good = min(given_good, BLAMED) if vote == 0 else max(given_good, 1 - BLAMED)
                 given_bad = ((1 - good[mine]) @ counts[mine] + 2) / ((1 - good[any_vote]) @ counts[any_vote] + 4)
                 odds[mine] += np.log(given_good / given_bad)
         updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))

@@ -181,8 +181,9 @@ def test_urls_follow_the_longest_rule_and_else_the_model(spark):
 
 
 def test_quality_tells_text_from_junk(spark):
-    good = [sentence(k, 30).capitalize() for k in range(300)]
-    bad = [*("word " * 200 + str(k) for k in range(20)), *(" ".join(f"{w}%%%" for w in sentence(k).split()) for k in range(20)), *(sentence(k).upper().replace(" ", "!! ") for k in range(20))]
+    mixed = [" ".join(np.random.default_rng(k).permutation(FILLER)) for k in range(300)]  # no word repeats next to itself
+    good = [t.capitalize() for t in mixed]
+    bad = [*("word " * 200 + str(k) for k in range(20)), *(" ".join(f"{w}%%%" for w in mixed[k].split()) for k in range(20)), *(mixed[k].upper().replace(" ", "!! ") for k in range(20))]
     rows = {r["doc_id"]: r["voted_good"] for r in quality.quality(docs(spark, [*good, *bad, *ODD_TEXTS], extra=True)).collect()}
     assert min(rows[k] for k in range(len(good))) > 0.5 > max(rows[len(good) + k] for k in range(len(bad)))
 
