@@ -186,7 +186,6 @@ def summarize_numbered_windows(
     threshold: int = DEFAULT_THRESHOLD,
     with_item: bool = True,
     with_bounds: bool = False,
-    edge_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Window summaries of lines numbered with ``keep_bucket`` (columns
     ``position``, ``_bucket``, ``_first``, ``_last``).
@@ -197,9 +196,6 @@ def summarize_numbered_windows(
     one bucket is then finished in place; windows that straddle a bucket
     boundary (at most one per bucket) merge their candidate counts across
     buckets, a shuffle of a few rows per bucket.
-
-    ``edge_lines`` (lines with a ``position`` before every numbered one, such
-    as the carried start of a window) join the merge path directly.
     """
     check_size(size)
     keys = list(keys)
@@ -212,11 +208,9 @@ def summarize_numbered_windows(
 
     interior = _per_window(candidates.where(inside), [*keys, "_bucket", "window_number"], with_item)
     edge_cols = [*keys, "window_number", "_kind", "_v", "_n", "_qty", "_value", "_f", "_l"]
-    edges_in = candidates.where(~inside).select(*edge_cols)
-    if edge_lines is not None:
-        edges_in = edges_in.unionByName(_candidates(assign_windows(edge_lines, size), [*keys, "window_number"], with_item))
     merged = (
-        edges_in
+        candidates.where(~inside)
+        .select(*edge_cols)
         .groupBy(*keys, "window_number", "_kind", "_v")
         .agg(
             F.sum("_n").alias("_n"),

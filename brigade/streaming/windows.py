@@ -1,43 +1,23 @@
 """Count windows over a stream of prepared lines.
 
-Lines are numbered in event_id order across micro-batches.  Each batch
-numbers its new lines after the lines already seen, summarises every window
-that is now complete and carries the lines of the incomplete window to the
-next batch.  Windows are therefore emitted once, as soon as their last line
-arrives, and the state between batches is at most one window of lines.
-
-Lines are released for numbering behind a watermark on event_id: a line is
-numbered once the highest id seen is at least ``id_delay`` above it, so lines
-may arrive out of order by up to ``id_delay`` ids (any order inside a
-batch).  Lines still inside the delay wait in a small pending state.  A line
-whose event_id is not above every id already numbered cannot take its place
-any more; it is set aside in ``late`` instead of being dropped.
+Every micro-batch stores its lines and summarises the windows from the first
+one that its lines fall into.  Lines in event_id order extend the last, short
+window and open new ones.  A late line moves every later line one place on, so
+all windows from its own onward are summarised again and replace the earlier
+rows.  After each batch the windows are those of all lines so far, whatever
+the order of arrival; event_id is unique.
 """
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brigade.operators import windows as W
-from brigade.plans.speed import WINDOW_LINE_COLUMNS
+from brigade.plans.speed import WINDOW_LINE_COLUMNS, history_windows
 from brigade.session import work_folder
 from brigade.sources.tables import stream_table
-from brigade.streaming.runner import EpochState, run
-
-CARRY = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("kitchen_station", T.StringType()),
-        T.StructField("item_name", T.StringType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("order_item_value", T.DoubleType()),
-        T.StructField("position", T.LongType()),
-    ]
-)
-
-PENDING = T.StructType([f for f in CARRY.fields if f.name != "position"])
+from brigade.streaming.runner import run
 
 SUMMARY_COLUMNS = (
     "window_number", "order_count", "total_quantity", "total_value", "top_kitchen_station",
@@ -47,110 +27,71 @@ ALERT_COLUMNS = ("window_number", "first_event_id", "last_event_id", "top_kitche
 
 
 class CountWindowStream:
-    """foreachBatch processor that emits complete count windows."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        size: int = W.DEFAULT_SIZE,
-        threshold: int = W.DEFAULT_THRESHOLD,
-        id_delay: int = 0,
-    ):
+    """foreachBatch processor that keeps count windows up to date.
+
+    Each batch writes three folders named after its epoch, and a replayed batch
+    its own again: ``lines``, ``windows`` (those it summarised) and ``full`` (one
+    row: the number of full windows and the last event_id in them).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, size: int = W.DEFAULT_SIZE, threshold: int = W.DEFAULT_THRESHOLD):
         W.check_size(size)
-        if id_delay < 0:
-            raise ValueError(f"id_delay must be non-negative, got {id_delay!r}")
         self.spark = spark
         self.folder = folder
         self.size = int(size)
         self.threshold = int(threshold)
-        self.id_delay = int(id_delay)
-        self.state = EpochState(spark, posixpath.join(folder, "state"))
-
-    def output(self, name: str) -> str:
-        return posixpath.join(self.folder, name)
-
-    def initialise(self) -> None:
-        """Write the empty state once; a restarted stream keeps its state."""
-        if self.state.exists():
-            return
-        self.state.write("carry", self.spark.createDataFrame([], CARRY), -1)
-        self.state.write("pending", self.spark.createDataFrame([], PENDING), -1)
-        self.state.write_meta(self._meta(-1, 0, None, None))
-
-    def _meta(self, epoch, next_position, last_event_id, max_seen_id):
-        return self.spark.createDataFrame(
-            [(epoch, next_position, last_event_id, max_seen_id)],
-            "epoch int, next_position long, last_event_id long, max_seen_id long",
-        )
+
+    def _path(self, name: str, epoch: int) -> str:
+        return posixpath.join(self.folder, name, f"epoch={epoch}")
+
+    def initialise(self, lines: DataFrame) -> None:
+        """Write the empty state before the first batch; a restarted stream keeps its state."""
+        empty = self.spark.createDataFrame([], lines.select(*WINDOW_LINE_COLUMNS).schema)
+        empty.write.mode("ignore").parquet(self._path("lines", -1))
+        history_windows(empty, self.size, with_bounds=True, rows=0).write.mode("ignore").parquet(self._path("windows", -1))
+        self._full(0, None).write.mode("ignore").parquet(self._path("full", -1))
+
+    def _full(self, windows: int, last_event_id: int | None) -> DataFrame:
+        return self.spark.createDataFrame([(windows, last_event_id)], "windows long, last_event_id long")
+
+    def _last_full(self, windows: DataFrame):
+        """Number and last event_id of the last full window (nulls if there is none)."""
+        return windows.where(F.col("order_count") == self.size).agg(F.max("window_number"), F.max("last_event_id")).first()
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        meta = self.state.latest_meta(before_epoch=epoch)
-        carry = self.state.read("carry", meta["epoch"], CARRY)
-        pending = self.state.read("pending", meta["epoch"], PENDING)
-        seen = meta["next_position"]
-        last_id = meta["last_event_id"]
-
-        # The batch, its numbered lines and the summaries each feed several
-        # actions below; keep them for the length of this batch.
-        cached = batch.select(*WINDOW_LINE_COLUMNS).persist()
-        arrived = cached
-        if last_id is not None:
-            late = cached.where(F.col("event_id") <= F.lit(last_id))
-            late.write.mode("overwrite").parquet(posixpath.join(self.output("late"), f"epoch={epoch}"))
-            arrived = cached.where(F.col("event_id") > F.lit(last_id))
-        newest = arrived.agg(F.max("event_id").alias("m")).first()["m"]
-        max_seen = max(v for v in (meta["max_seen_id"], newest, -(1 << 62)) if v is not None)
-        pool = pending.unionByName(arrived)
-        watermark = F.lit(max_seen - self.id_delay)
-        released = pool.where(F.col("event_id") <= watermark)
-        held = pool.where(F.col("event_id") > watermark)
-
-        # Positions continue after the lines already numbered; the bucket
-        # ranges move with them.
-        shift = F.lit(seen)
-        fresh = (
-            W.number_by_event_id(released, name="position", keep_bucket=True)
-            .withColumns({c: F.col(c) + shift for c in ("position", "_first", "_last")})
-            .persist()
-        )
-        stats = fresh.agg(F.max("position").alias("p"), F.max("event_id").alias("e")).first()
-        top = stats["p"] if stats["p"] is not None else seen
-        numbered_upto = stats["e"] if stats["e"] is not None else last_id
-
-        every = carry.unionByName(fresh.select(*CARRY.fieldNames()))
-        complete_upto = (top // self.size) * self.size
-        ready = F.col("position") <= F.lit(complete_upto)
-        # Windows inside one numbering bucket are summarised where the
-        # numbering left them; the carried start of a window merges with
-        # its continuation.
-        summaries = W.summarize_numbered_windows(
-            fresh.where(ready), self.size, threshold=self.threshold, with_bounds=True, edge_lines=carry.where(ready)
-        ).persist()
-        summaries.write.mode("overwrite").parquet(posixpath.join(self.output("windows"), f"epoch={epoch}"))
-        alerts = summaries.where(F.col("top_station_count") >= F.lit(self.threshold)).select(*ALERT_COLUMNS)
-        alerts.write.mode("overwrite").parquet(posixpath.join(self.output("alerts"), f"epoch={epoch}"))
-
-        self.state.write("carry", every.where(F.col("position") > F.lit(complete_upto)), epoch)
-        self.state.write("pending", held, epoch)
-        self.state.write_meta(self._meta(epoch, top, numbered_upto, max_seen if max_seen > -(1 << 62) else None))
-        for df in (summaries, fresh, cached):
-            df.unpersist()
+        batch.select(*WINDOW_LINE_COLUMNS).write.mode("overwrite").parquet(self._path("lines", epoch))
+        first_id = self.spark.read.parquet(self._path("lines", epoch)).agg(F.min("event_id")).first()[0]
+        done, last_id = self.spark.read.parquet(self._path("full", epoch - 1)).first()
+        if first_id is not None:
+            if last_id is not None and first_id < last_id:
+                done, last_id = self._last_full(self.windows(epoch).where(F.col("last_event_id") < first_id))
+                done = done or 0
+            lines = self.spark.read.parquet(posixpath.join(self.folder, "lines")).where(F.col("epoch") <= epoch)
+            if last_id is not None:
+                lines = lines.where(F.col("event_id") > last_id)
+            fresh = history_windows(lines, self.size, self.threshold, with_bounds=True)
+            fresh = fresh.withColumn("window_number", F.col("window_number") + F.lit(done))
+            fresh.write.mode("overwrite").parquet(self._path("windows", epoch))
+            newest = self._last_full(self.spark.read.parquet(self._path("windows", epoch)))
+            if newest[0] is not None:
+                done, last_id = newest
+        self._full(done, last_id).write.mode("overwrite").parquet(self._path("full", epoch))
+
+    def windows(self, before_epoch: int | None = None) -> DataFrame:
+        """Every window once, as last summarised; the last one may be short."""
+        rows = self.spark.read.parquet(posixpath.join(self.folder, "windows"))
+        if before_epoch is not None:
+            rows = rows.where(F.col("epoch") < before_epoch)
+        summary = F.struct(*[c for c in rows.columns if c not in ("window_number", "epoch")])
+        return rows.groupBy("window_number").agg(F.max_by(summary, "epoch").alias("_w")).select("window_number", "_w.*")
+
+    def emitted(self) -> DataFrame:
+        """The full windows."""
+        return self.windows().where(F.col("order_count") == self.size)
 
     def pending_window(self) -> DataFrame:
-        """Summaries of the lines not yet emitted: the incomplete window and
-        any lines still held behind the watermark, as if the stream ended."""
-        meta = self.state.latest_meta()
-        carry = self.state.read("carry", meta["epoch"], CARRY)
-        pending = self.state.read("pending", meta["epoch"], PENDING)
-        held = W.number_by_event_id(pending, name="position").withColumn(
-            "position", F.col("position") + F.lit(meta["next_position"])
-        )
-        rest = carry.unionByName(held.select(*CARRY.fieldNames()))
-        return W.summarize_windows(W.assign_windows(rest, self.size), threshold=self.threshold, with_bounds=True)
-
-    def emitted(self, name: str = "windows") -> DataFrame:
-        return self.spark.read.parquet(self.output(name)).drop("epoch")
+        """The last window while it is short."""
+        return self.windows().where(F.col("order_count") < self.size)
 
 
 def start_count_windows(
@@ -160,28 +101,27 @@ def start_count_windows(
     size: int = W.DEFAULT_SIZE,
     threshold: int = W.DEFAULT_THRESHOLD,
     available_now: bool = True,
-    id_delay: int = 0,
 ):
     """Run the count-window stream over a streaming DataFrame of lines."""
-    processor = CountWindowStream(spark, folder, size, threshold, id_delay)
-    processor.initialise()
+    processor = CountWindowStream(spark, folder, size, threshold)
+    processor.initialise(lines)
     writer = lines.writeStream.foreachBatch(processor).option("checkpointLocation", posixpath.join(folder, "checkpoint"))
     return processor, run(writer, available_now)
 
 
-def _final_windows(spark: SparkSession, tables: str, size: int, threshold: int) -> DataFrame:
+def _drained_windows(spark: SparkSession, tables: str, size: int, threshold: int) -> DataFrame:
     folder = work_folder(spark, "count_windows")
     processor, _ = start_count_windows(spark, stream_table(spark, tables, "order_items"), folder, size, threshold)
-    return processor.emitted().unionByName(processor.pending_window())
+    return processor.windows()
 
 
 def stream_window_summaries(spark: SparkSession, tables: str, size: int = W.DEFAULT_SIZE, threshold: int = W.DEFAULT_THRESHOLD) -> DataFrame:
     """Window summaries of the prepared-line stream once it has been drained,
     the last, short window included."""
-    return _final_windows(spark, tables, size, threshold).select(*SUMMARY_COLUMNS)
+    return _drained_windows(spark, tables, size, threshold).select(*SUMMARY_COLUMNS)
 
 
 def stream_overload_alerts(spark: SparkSession, tables: str, size: int = W.DEFAULT_SIZE, threshold: int = W.DEFAULT_THRESHOLD) -> DataFrame:
     """Alerting windows of the drained prepared-line stream."""
-    windows = _final_windows(spark, tables, size, threshold)
+    windows = _drained_windows(spark, tables, size, threshold)
     return windows.where(F.col("top_station_count") >= F.lit(int(threshold))).select(*ALERT_COLUMNS)

@@ -2,7 +2,6 @@
 
 import os
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -109,19 +108,36 @@ def test_archive_of_empty_stream_writes_no_data_file(spark, sf0001, scratch_dir)
     assert written == []
 
 
-def test_count_window_stream_sets_aside_late_lines(spark, sf0001, scratch_dir):
+def test_count_window_stream_counts_late_lines(spark, sf0001, scratch_dir):
     table = pq.read_table(os.path.join(sf0001, "order_items.parquet")).sort_by("event_id")
     target = os.path.join(scratch_dir, "tables", "order_items.parquet")
     os.makedirs(target)
-    pq.write_table(table.slice(100, 200), os.path.join(target, "part-000.parquet"))
     tables = os.path.join(scratch_dir, "tables")
     folder = os.path.join(scratch_dir, "windows")
-    start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder)
-    # Lines older than those already numbered arrive afterwards.
-    pq.write_table(table.filter(pc.less(table["event_id"], table["event_id"][100])), os.path.join(target, "part-001.parquet"))
-    start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder)
-    late = spark.read.parquet(os.path.join(folder, "late"))
-    assert late.count() == 100
+    # The newest lines arrive first, one file in each micro-batch.
+    step = -(-table.num_rows // 3)
+    for i in (2, 1, 0):
+        pq.write_table(table.slice(i * step, step), os.path.join(target, f"part-{i}.parquet"))
+        processor, _ = start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder)
+    expected = speed.history_windows(read_table(spark, sf0001, "order_items"), with_bounds=True)
+    assert_same_rows(processor.windows(), expected.toPandas())
+
+
+def test_late_lines_leave_earlier_windows_alone(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "tables", "order_items.parquet")
+    folder = os.path.join(scratch_dir, "windows")
+    # Lines made up for the test: ids 1 to 9 without 5, which comes last, and an empty file between.
+    lines = spark.range(1, 10).selectExpr(
+        "id AS event_id", "'Grill' AS kitchen_station", "'Naan' AS item_name", "1L AS quantity", "2.0D AS order_item_value"
+    )
+    for part in ("event_id <> 5", "event_id > 9", "event_id = 5"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(target)
+        stream = spark.readStream.schema(lines.schema).parquet(target)
+        processor, _ = start_count_windows(spark, stream, folder, size=3)
+    got = processor.windows().orderBy("window_number").select("window_number", "first_event_id", "last_event_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 3), (2, 4, 6), (3, 7, 9)]
+    newest = spark.read.parquet(os.path.join(folder, "windows")).where("epoch > 0 AND order_count > 0")
+    assert newest.where("window_number = 1").count() == 0
 
 
 def test_message_records_mapping(spark):
@@ -155,24 +171,6 @@ def test_live_serving_view_resumes_from_stored_state(spark, sf0001, scratch_dir)
     assert_same_rows(processor.stored_view(), expected.toPandas())
 
 
-def test_count_window_stream_tolerates_disorder_within_delay(spark, sf0001, scratch_dir):
-    table = pq.read_table(os.path.join(sf0001, "order_items.parquet")).sort_by("event_id")
-    target = os.path.join(scratch_dir, "tables", "order_items.parquet")
-    os.makedirs(target)
-    tables = os.path.join(scratch_dir, "tables")
-    folder = os.path.join(scratch_dir, "windows")
-    # First the lines after position 300, then the 300 before them.
-    pq.write_table(table.slice(300), os.path.join(target, "part-000.parquet"))
-    start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder, id_delay=10**9)
-    pq.write_table(table.slice(0, 300), os.path.join(target, "part-001.parquet"))
-    processor, _ = start_count_windows(spark, stream_table(spark, tables, "order_items", 1), folder, id_delay=10**9)
-    late = os.path.join(folder, "late")
-    assert not os.path.exists(late) or spark.read.parquet(late).count() == 0
-    final = processor.emitted().unionByName(processor.pending_window())
-    expected = speed.history_windows(read_table(spark, sf0001, "order_items"), with_bounds=True)
-    assert_same_rows(final, expected.toPandas())
-
-
 def test_stream_workload_with_bounded_dedup_state(spark, sf0001, scratch_dir):
     write = _split_table(sf0001, "order_events", os.path.join(scratch_dir, "tables"), "sequence_number", 2)
     tables = os.path.join(scratch_dir, "tables")
