@@ -1,7 +1,7 @@
 """Order events: encoding prepared lines, decoding the event stream, and
 the views that read the decoded archive instead of the prepared table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.events import compact_event_json, decode_payloads, order_event_json, with_event_columns
@@ -76,16 +76,21 @@ def publish_events(
     With ``fmt`` (a message-bus sink such as Kafka) the (key, value) pairs
     are written to it with the restaurant as the message key.  Records that
     cannot be encoded (a null key or value) are counted as failed and not
-    sent.
+    sent.  The counts are taken while the events are written.
     """
-    checked = events.withColumn("_ok", F.col("key").isNotNull() & F.col("value").isNotNull())
-    good = checked.where("_ok").drop("_ok")
+    if not (path or fmt):
+        raise ValueError("name a path or a format to publish to")
+    counts = Observation()
+    ok = F.col("key").isNotNull() & F.col("value").isNotNull()
+    checked = events.observe(counts, F.count_if(ok).alias("published"), F.count_if(~ok).alias("failed"))
+    good = checked.where(ok)
     if path:
-        write_text_lines(good, "value", path, partition_by=["key"], mode=mode)
+        # Bring each key's events together, and split those of busy keys, so
+        # that tasks don't each write a small file for every key.
+        write_text_lines(good.hint("rebalance", F.col("key")), "value", path, partition_by=["key"], mode=mode)
     if fmt:
         good.select("key", "value").write.format(fmt).options(**(options or {})).save()
-    counts = checked.agg(F.count_if("_ok").alias("published"), F.count_if(~F.col("_ok")).alias("failed")).first()
-    return {"published": counts["published"], "failed": counts["failed"]}
+    return counts.get
 
 
 def decode_order_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ table is missing is skipped and reported as absent.
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +35,10 @@ def _available(spark: SparkSession, tables: str, name: str) -> bool:
     try:
         read_table(spark, tables, name).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def write_stage_outputs(spark: SparkSession, tables: str, root: str) -> DataFrame:
