@@ -15,6 +15,7 @@ bucket.
 """
 
 import math
+import posixpath
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +37,7 @@ SAMPLE_KEYS_PER_BUCKET = 20
 
 
 def quantile_splits(
-    df: DataFrame, key: Column, buckets: int, rows: int | None = None, seed: int = 17, prepare=None
+    df: DataFrame, key: Column, buckets: int, rows: int | None = None, seed: int = 17
 ) -> list[float]:
     """Strictly increasing bucket boundaries from approximate quantiles of
     ``key``, framed by -inf and +inf.
@@ -45,9 +46,6 @@ def quantile_splits(
     inputs they come from a random sample of about SAMPLE_KEYS_PER_BUCKET
     keys per bucket; the quantile sketch then stays small however large the
     input is.  They are computed once, on the driver, and fixed in the plan.
-
-    ``prepare``, if given, maps the sampled rows to the rows ``key`` reads,
-    so costly parsing runs on the sample only.
     """
     if buckets <= 1:
         return [-math.inf, math.inf]
@@ -55,8 +53,6 @@ def quantile_splits(
     wanted = SAMPLE_KEYS_PER_BUCKET * buckets
     if rows and rows > 2 * wanted:
         source = source.sample(withReplacement=False, fraction=wanted / rows, seed=seed)
-    if prepare is not None:
-        source = prepare(source)
     source = source.select(key.cast("double").alias("_q"))
     probabilities = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 4 * buckets)
@@ -75,8 +71,6 @@ def number_rows(
     max_buckets: int = MAX_BUCKETS,
     rows: int | None = None,
     keep_bucket: bool = False,
-    splits: list[float] | None = None,
-    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting for every
     value of ``partition_by``.
@@ -90,23 +84,15 @@ def number_rows(
     omitted it is counted.  Boundaries come from one approximate-quantile
     aggregation over the key.
 
-    ``splits`` (boundaries from ``quantile_splits`` over a cheaper source of
-    the same keys) skips the boundary pass.
-
-    With ``weight`` (a column of positive counts) a row stands for that many
-    consecutive numbers and receives the first of them; rows must then be
-    distinct in ``order_by``.
-
     With ``keep_bucket`` the result keeps ``_bucket`` and the bucket's
     numbers as ``_first`` .. ``_last``; it is then hash-partitioned by
     (``partition_by``, ``_bucket``), so later work keyed by those columns
     needs no further shuffle.
     """
     keyed = df.withColumn("_key", range_key.cast("double"))
-    if splits is None:
-        if rows is None:
-            rows = df.count()
-        splits = quantile_splits(keyed, F.col("_key"), bucket_count(rows, target_rows, max_buckets), rows)
+    if rows is None:
+        rows = df.count()
+    splits = quantile_splits(keyed, F.col("_key"), bucket_count(rows, target_rows, max_buckets), rows)
     parts = list(partition_by)
     if len(splits) > 2:
         # Null keys are read as NaN, which goes to the extra bucket after the
@@ -117,8 +103,7 @@ def number_rows(
     else:
         bucketed = keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(1)).otherwise(F.lit(0)))
     tagged = bucketed.drop("_key").repartition(*parts, "_bucket")
-    size = F.col(weight) if weight else F.lit(1)
-    counts = tagged.groupBy(*parts, "_bucket").agg(F.sum(size).cast("long").alias("_rows"))
+    counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *parts, "_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"), "_rows"
@@ -128,11 +113,7 @@ def number_rows(
         # table, safe to broadcast.
         offsets = F.broadcast(offsets)
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_by)
-    if weight:
-        before = within.rowsBetween(Window.unboundedPreceding, -1)
-        numbered = tagged.withColumn("_within", F.coalesce(F.sum(weight).over(before), F.lit(0)) + F.lit(1))
-    else:
-        numbered = tagged.withColumn("_within", F.row_number().over(within))
+    numbered = tagged.withColumn("_within", F.row_number().over(within))
     result = numbered.join(offsets, on=[*parts, "_bucket"], how="inner").withColumn(
         name, (F.col("_offset") + F.col("_within")).cast("long")
     )
@@ -143,6 +124,40 @@ def number_rows(
     return result.drop("_bucket", "_within", "_offset", "_rows")
 
 
+def in_order(df: DataFrame, order_by: list[Column]) -> DataFrame:
+    """Rows sorted across partitions.  Ranges are cut on the whole order, so
+    rows that share its leading column still spread over many tasks."""
+    return df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+
+
+# monotonically_increasing_id puts the partition above this bit and the row's
+# place in it below.
+PLACE_BITS = 33
+
+
+def number_stored(ordered: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``ordered`` (see ``in_order``) in a new folder below ``folder``
+    and add ``name``: 1, 2, ... in that order.
+
+    What leads to the rows runs once.  Each row is stored with its partition
+    and its place there; the numbers follow from the files by adding the sizes
+    of the partitions before, so no row is sorted or shuffled again.
+    """
+    path = posixpath.join(folder, "rows")
+    ordered.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    stored = ordered.sparkSession.read.parquet(path).withColumn("_bucket", F.shiftright("_place", PLACE_BITS))
+    counts = stored.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition of the sort, whose number the session sets.
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + F.lit(1)
+    return (
+        stored.join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, F.col("_offset") + within)
+        .drop("_bucket", "_place", "_offset")
+    )
+
+
 def timestamp_micros(ts) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp; order-preserving."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -15,13 +15,14 @@ from brigade.functions.calendar import calendar_fields
 from brigade.functions.parsing import lenient_double, lenient_long, parse_order_time
 from brigade.functions.stations import kitchen_station
 from brigade.operators.headers import normalize_order_headers, normalize_price_headers
-from brigade.operators.numbering import bucket_count, number_rows, quantile_splits, timestamp_micros
+from brigade.operators.numbering import in_order, number_stored
 from brigade.operators.pricing import conflicting_list_prices as _conflicting
 from brigade.operators.pricing import join_price_lookup
 from brigade.operators.pricing import price_lookup as _lookup
 from brigade.operators.quality import bad_date_counts
 from brigade.operators.quality import order_line_quality as _quality
 from brigade.plans import sql_fragments as _sql
+from brigade.session import work_folder
 from brigade.sources.raw import read_exports, read_price_lists
 from brigade.sources.tables import read_table, spread
 
@@ -105,67 +106,42 @@ def prepare_lines(raw_lines: DataFrame, raw_prices: DataFrame, broadcast_prices:
     return enrich(priced)
 
 
-# Copies of one line are generated in chunks of at most this many ids, so no
-# array larger than a chunk is ever built.
-COPY_CHUNK = 1 << 20
+# Copies of one line are numbered in chunks of at most this many, so a line
+# repeated very often spreads over tasks.
+COPY_CHUNK = 1 << 16
 
 
-def number_lines(lines: DataFrame, rows: int | None = None, splits: list[float] | None = None) -> DataFrame:
-    """event_id 1..N in time order (nulls last), numbered in buckets of
-    about equal size along event time rather than in one task.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """event_id 1..N in time order (nulls last).
 
     Identical lines are first combined (map-side) into one row with a copy
-    count, so a large group of repeats never enters a sort; each distinct
-    line takes a run of consecutive ids and its copies are then generated
-    in place, chunk by chunk.  ``rows`` is an estimate of the line count and
-    ``splits`` precomputed boundaries in microseconds (see ``time_splits``).
+    count, cut into chunks and sorted as such; each chunk's copies are
+    generated again where the sort left it.  The numbered lines are stored in
+    the shared work folder, so preparation runs once.
     """
-    distinct = lines.groupBy(*PREPARED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    order = [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-    numbered = number_rows(
-        distinct, order, timestamp_micros("event_time"), name="_start", rows=rows, splits=splits, weight="_copies"
-    )
-    copies = F.col("_copies")
-    last_chunk = F.floor((copies - F.lit(1)) / F.lit(COPY_CHUNK)).cast("long")
-    chunked = numbered.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
-    first = F.col("_chunk") * F.lit(COPY_CHUNK)
-    last = F.least(first + F.lit(COPY_CHUNK), copies) - F.lit(1)
-    expanded = chunked.withColumn("_k", F.explode(F.sequence(first, last)))
-    return expanded.select((F.col("_start") + F.col("_k")).alias("event_id"), *PREPARED_COLUMNS)
-
-
-def time_splits(raw_lines: DataFrame, rows: int) -> list[float]:
-    """Numbering boundaries from the order times of a sample of raw lines:
-    only the sampled order-time texts are parsed."""
-    buckets = bucket_count(rows)
-    return quantile_splits(
-        raw_lines.select("order_date"),
-        timestamp_micros("event_time"),
-        buckets,
-        rows,
-        prepare=lambda sample: sample.select(parse_order_time("order_date").alias("event_time")),
-    )
-
-
-def prepare_from_exports(spark: SparkSession, order_exports: dict[str, str], price_lists: dict[str, str]) -> DataFrame:
+    copies = lines.groupBy(*PREPARED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    last_chunk = F.floor((F.col("_copies") - F.lit(1)) / F.lit(COPY_CHUNK)).cast("long")
+    chunks = copies.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    order = [F.col(c).asc_nulls_last() for c in (*LINE_ORDER, "_chunk")]
+    size = F.least(F.col("_copies") - F.col("_chunk") * F.lit(COPY_CHUNK), F.lit(COPY_CHUNK)).cast("int")
+    expanded = in_order(chunks, order).withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+    folder = work_folder(lines.sparkSession, "number_lines")
+    return number_stored(expanded.select(*PREPARED_COLUMNS), folder, "event_id").select("event_id", *PREPARED_COLUMNS)
+
+
+def prepare_from_exports(
+    spark: SparkSession, order_exports: dict[str, str], price_lists: dict[str, str], multi_line: bool = True
+) -> DataFrame:
     """The prepared table from raw CSV files: one order export and one price
     list per restaurant, keyed by restaurant id."""
-    raw = spread(read_exports(spark, order_exports))
+    raw = spread(read_exports(spark, order_exports, multi_line))
     lines = enrich(join_price_lookup(clean_lines(raw), _lookup(read_price_lists(spark, price_lists))))
     return number_lines(lines)
 
 
 def prepare_order_items(spark: SparkSession, tables: str) -> DataFrame:
-    """The prepared order-line table built from raw exports and price lists.
-
-    The raw line count (a Parquet metadata count) sizes the numbering
-    buckets; duplication by conflicting list prices changes it only a
-    little.
-    """
-    source = read_table(spark, tables, "order_lines")
-    rows = source.count()
-    splits = time_splits(source, rows)
-    return number_lines(prepare_lines(spread(source), _menu_prices(spark, tables)), rows=rows, splits=splits)
+    """The prepared order-line table built from raw exports and price lists."""
+    return number_lines(prepare_lines(_order_lines(spark, tables), _menu_prices(spark, tables)))
 
 
 def prepare_restaurant_export(spark: SparkSession, tables: str, restaurant_id: str = "restaurant_1") -> DataFrame:
@@ -194,33 +170,46 @@ def log_dropped_dates(report: DataFrame) -> None:
         log.info("restaurant %s: %d lines dropped for an unusable order time", row["restaurant_id"], row["bad_date_lines"])
 
 
-def run_prepare(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> DataFrame:
-    """Build the prepared table and write it to ``output``, partitioned by
-    order month; returns (and logs) the dropped-date counts per restaurant.
+def write_prepared(prepared: DataFrame, output: str, mode: str = "errorifexists") -> None:
+    """Write prepared lines to ``output``, partitioned by order month;
+    ``mode="overwrite"`` replaces a previous prepared table there."""
+    by_month = prepared.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    by_month.write.mode(mode).partitionBy("order_month").parquet(output)
 
-    ``mode="overwrite"`` replaces a previous prepared table at ``output``.
-    """
-    prepared = prepare_order_items(spark, tables)
-    (
-        prepared.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-        .write.mode(mode)
-        .partitionBy("order_month")
-        .parquet(output)
-    )
+
+def run_prepare(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> DataFrame:
+    """Build the prepared table and write it to ``output`` (see
+    ``write_prepared``); returns (and logs) the dropped-date counts per restaurant."""
+    write_prepared(prepare_order_items(spark, tables), output, mode)
     report = dropped_date_report(spark, tables)
     log_dropped_dates(report)
     return report
 
 
+def run_prepare_exports(
+    spark: SparkSession,
+    order_exports: dict[str, str],
+    price_lists: dict[str, str],
+    output: str,
+    mode: str = "errorifexists",
+    multi_line: bool = True,
+) -> DataFrame:
+    """``run_prepare`` from CSV files, one order export and one price list per
+    restaurant.  ``multi_line=False`` reads exports in splits; their fields must
+    then hold no line breaks."""
+    write_prepared(prepare_from_exports(spark, order_exports, price_lists, multi_line), output, mode)
+    report = bad_date_counts(read_exports(spark, order_exports, multi_line), "order_date_raw")
+    log_dropped_dates(report)
+    return report
+
+
 def dense_event_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Dense 1..N renumbering of prepared lines in time order; the existing
     event_id breaks the last ties."""
-    items = read_table(spark, tables, "order_items")
+    items = read_table(spark, tables, "order_items").select("event_id", *LINE_ORDER)
     order = [F.col(c).asc_nulls_last() for c in LINE_ORDER] + [F.col("event_id").asc()]
-    numbered = number_rows(
-        items.select("event_id", *LINE_ORDER), order, timestamp_micros("event_time"), name="dense_id", rows=items.count()
-    )
-    return numbered.select("event_id", "dense_id")
+    ids = in_order(items, order).select("event_id")
+    return number_stored(ids, work_folder(spark, "dense_event_ids"), "dense_id")
 
 
 def normalize_export_headers(spark: SparkSession, tables: str) -> DataFrame:

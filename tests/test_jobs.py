@@ -155,3 +155,16 @@ def test_large_groups_of_repeated_lines_are_numbered_in_chunks(spark, monkeypatc
     assert sorted(r.event_id for r in got.collect()) == list(range(1, 69))
     repeats = got.where(F.col("original_order_id") == "o1").agg(F.min("event_id"), F.max("event_id")).first()
     assert repeats[1] - repeats[0] == 39
+
+
+def test_lines_of_one_instant_are_numbered_by_many_tasks(spark):
+    from brigade.operators.numbering import in_order
+
+    # Rows made up for the test: half of them share one time.
+    rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, 0, id) AS at", "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = in_order(rows, [F.col("at"), F.col("id")]).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) <= 2 * 20_000 / 8
