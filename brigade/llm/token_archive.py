@@ -262,7 +262,7 @@ def archive_checks(spark: SparkSession, folder: str) -> DataFrame:
     """
     crc = lambda ids: pa.array([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], pa.int64())
     rows = _decoded(spark, folder, "ids_crc32 long", crc)
-    sizes = spark.read.parquet(posixpath.join(folder, "rows")).groupBy("part").agg(F.sum("n_tokens").alias("ids"))
+    sizes = _stored(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("ids"))
     before, parts = 0, []
     for r in sizes.orderBy("part").collect():  # one row for each part
         parts.append((r["part"], before))
@@ -276,6 +276,12 @@ def archive_checks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The coded rows; the schema is declared because an empty archive holds no file to read it from."""
+    columns = "part int, doc_id long, n_tokens long, bits binary, offsets array<long>"
+    return spark.read.schema(columns).parquet(posixpath.join(folder, "rows")).select("part", "doc_id", "n_tokens", "bits", "offsets")
+
+
 def _decoded(spark: SparkSession, folder: str, column: str, make) -> DataFrame:
     code = spark.read.parquet(posixpath.join(folder, "code")).collect()  # one row for each id in use
     lengths = np.zeros(max((r["id"] for r in code), default=0) + 1, np.int64)
@@ -294,5 +300,4 @@ def _decoded(spark: SparkSession, folder: str, column: str, make) -> DataFrame:
                 ids = decoder.unpack(some.column("bits").to_pylist(), offsets, counts[at : at + step])
                 yield pa.record_batch([some.column("part"), some.column("doc_id"), some.column("n_tokens"), make(ids)], ["part", "doc_id", "n_tokens", name])
 
-    rows = spark.read.parquet(posixpath.join(folder, "rows")).select(F.col("part").cast("int").alias("part"), "doc_id", "n_tokens", "bits", "offsets")
-    return rows.mapInArrow(run, f"part int, doc_id long, n_tokens long, {column}")
+    return _stored(spark, folder).mapInArrow(run, f"part int, doc_id long, n_tokens long, {column}")

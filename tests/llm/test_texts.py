@@ -66,6 +66,46 @@ def test_similar_components_of_an_empty_table(spark):
     assert similar_texts.similar_components(docs(spark, ["a"]).where("false")).count() == 0
 
 
+def test_empty_tables_give_empty_results(spark, piece_model, tokenizer, scratch_dir):
+    none = docs(spark, ["a"], extra=True).where("false")
+    pages = spark.createDataFrame([], "page_id long, url string")
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    forest = secrets.train(secrets.starter_findings(spark))
+    rows = [(k, sentence(k) + " you stupid moron" * (k % 2), k % 2) for k in range(20)]
+    toxic = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    token_archive.write_archive(none, tokenizer, 2, f"{scratch_dir}/archive")
+    results = {
+        "quality": quality.quality(none),
+        "fingerprints": fingerprints.compared_with_next(none),
+        "pieces": pieces.encode(none, piece_model),
+        "archive": token_archive.archive_checks(spark, f"{scratch_dir}/archive"),
+        "secrets": secrets.find_secrets(none, forest),
+        "redacted": secrets.redact(none, forest),
+        "urls": url_filter.judge(pages, [("allow", "org/")], url_filter.train(url_filter.starter_urls(spark))),
+        "leaks": decontamination.leaks(none, benchmark),
+        "trees": token_counts.token_trees(none, tokenizer),
+        "toxicity": toxicity.toxicity(none, toxic),
+    }
+    assert {name: frame.count() for name, frame in results.items()} == dict.fromkeys(results, 0)
+
+
+def test_rows_without_an_id_and_repeated_rows_are_kept(spark, piece_model, tokenizer, scratch_dir):
+    text = sentence(8)
+    rows = spark.createDataFrame([(None, text), (1, text), (1, text), (2, None), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, text), (None, None)], "item_id long, text string")
+    token_archive.write_archive(rows, tokenizer, 2, f"{scratch_dir}/archive")
+    counts = {
+        "fingerprints": fingerprints.compared_with_next(rows).count(),
+        "pieces": pieces.encode(rows, piece_model).count(),
+        "archive": token_archive.archive_checks(spark, f"{scratch_dir}/archive").count(),
+        "trees": token_counts.token_trees(rows, tokenizer).count(),
+        "redacted": secrets.redact(rows, secrets.train(secrets.starter_findings(spark))).count(),
+        "quality": quality.quality(rows).count(),
+    }
+    assert counts == dict.fromkeys(counts, 5)
+    assert {r["doc_id"] for r in decontamination.leaks(rows, benchmark).collect()} - {None} == {1}
+
+
 def test_pieces_match_the_library_and_cover_the_text(spark, piece_model):
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
     texts = [*ODD_TEXTS, *(sentence(k) for k in range(5))]
