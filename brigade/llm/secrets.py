@@ -2,7 +2,9 @@
 
 The forest is trained on labelled findings and judges a candidate by its
 length, how often the kind of character changes, how much of it common
-syllables cover, whether it is part of a path, and the words around it.  It is
+syllables cover, whether it is part of a path, and the words around it.  Long
+mixed strings are candidates anywhere, and so is any value, however short, that
+is assigned to the name of a credential.  The forest is
 applied as a column expression, so texts are read once and never leave the
 executors.
 """
@@ -17,14 +19,30 @@ from pyspark.sql import functions as F
 from brigade.llm.columns import let
 
 # Sixteen or more characters of keys and tokens, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*\d)[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"
+LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]*\d)[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"
+# The name of a credential and the sign that assigns a value to it; not what is only about one, such as a token count.
+NAMED = (
+    r"(?i:passw(?:or)?d|passphrase|pwd|secret(?!ar)|token(?!s|i[sz])|credential|(?:api|access|private|auth|signing|encryption|account)[ _.-]?key|authorization|auth(?![a-z]))"
+    r"(?i:[\w.-]{0,20}(?<!count|length|size|type|name|file|path|url|uri|limit|hint|policy|expiry|expires))"
+    r"(?:\\?[\"'])?\]?[ \t]{0,3}(?:=>|:=|=|:)[ \t]{0,3}(?i:(?:bearer|basic)[ \t]{1,3})?"
+)
+# Whatever is assigned to such a name: up to the closing quotation mark, or else up to white space, the
+# next assignment or closing punctuation.
+QUOTED = rf"(?<={NAMED}(\\?[\"']))(?:(?!\1)(?:\\.|[^\\\n]))++(?=\1)"
+BARE = rf"(?<={NAMED}(?:\\?[\"'])?)(?![\"'<=>]|\\[\"']|(?i:bearer|basic)\s)(?:[^\s\"'<&,;.)}}\]\\]|<(?!/?\w+[\s/>])|[&,;](?![\w.-]+[\"']?[=:])(?![\s\"'&,;.)}}\]]|$)|[\"'.)}}\]\\](?![\s\"'&,;.)}}\]]|$))++"
+CANDIDATE = rf"(?<=[=:>\s\"'])(?<=[=:>][\s\"'\\]{{0,5}}|(?i:bearer|basic)\s{{1,3}})(?:{QUOTED}|{BARE})|{LONG}"
 BEFORE, AFTER = 40, 20  # characters around a candidate that are looked at
 TELLING = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
 HARMLESS = r"(?i)(sha-?\d|md5|digest|checksum|commit|revision|uuid|build|hash|order|invoice|phone|card|account|isbn)"
 ASSIGNED = r"""(?i)[a-z_]\w*["']?\s*(=|:|=>)\s*["']?$"""
 # Frequent syllables of words and identifiers.
 COMMON = r"(?i)(tion|ing|the|and|ent|ion|for|ter|ate|ver|con|com|pro|per|est|all|data|file|user|name|image|index|test|node|page|list|time|type|main|http|www|view|item)"
-FEATURES = ("length", "changes", "digits", "words", "path", "telling", "harmless", "assigned")
+# Values that stand for a credential or fetch it: nothing, types, variables, calls and masks.
+STAND_IN = (
+    r"(?i)^(null|none|nil|undefined|true|false|yes|no|str|string|text|bytes|int|integer|optional|required|missing|invalid|expired|wrong|empty|unknown|todo|example|changeme|redacted)\b\W*$"
+    r"|^[$%{<\[(]|^[*x.•_-]+$|\w\(|^(os|process|self|this|config|settings|env|args|request|req|params)\.|^your\b"
+)
+FEATURES = ("length", "changes", "digits", "words", "path", "telling", "harmless", "assigned", "named", "stand_in", "in_prose")
 REPLACEMENT = "[SECRET]"
 
 
@@ -42,6 +60,10 @@ def features(value: Column, before: Column, after: Column) -> Column:
         "telling": yes(before.rlike(TELLING)),
         "harmless": yes(before.rlike(HARMLESS)),
         "assigned": yes(before.rlike(ASSIGNED)),
+        "named": yes(before.rlike(rf"{NAMED}(?:\\\\?[\"'])?$")),
+        "stand_in": yes(value.rlike(STAND_IN)),
+        # A plain word after a colon and a space, with more of the sentence behind it.
+        "in_prose": yes(before.rlike(r":\s+$") & value.rlike(r"^\p{L}[\p{Ll}'-]*$") & after.rlike(r"^[,;]? +[\p{L}\p{N}]|^[.!?]")),
     }
     return F.struct(*(columns[name].cast("double").alias(name) for name in FEATURES))
 
@@ -74,7 +96,27 @@ def starter_findings(spark: SparkSession, each: int = 60) -> DataFrame:
         ("/var/lib/", F.concat(F.lit("test/node_list/file"), digits.substr(1, 6)), "/main", 0),
         ("write to ", F.concat(F.lit("information-"), digits.substr(1, 6)), "@host.test", 0),
     ]
-    ids = spark.range(each)
+    short = F.concat(F.lit("p"), mixed.substr(1, 7))
+    word = F.translate(hexed.substr(1, 9), "0123456789", "ghijklmnop")
+    one_of = lambda *values: F.element_at(F.array(*map(F.lit, values)), (F.col("id") % len(values) + 1).cast("int"))
+    kinds += [
+        ("password=", short, "\n", 1),
+        ("DB_PASSWORD=", word, "\n", 1),
+        ("password: ", short, " and", 1),
+        ("password: ", word, "\n", 1),
+        ('"password": "', word, '",', 1),
+        ("/login?token=", short, "&page=2", 1),
+        ("pwd = '", F.concat(word, F.lit("!")), "'", 1),
+        ("api_key=", F.upper(word), " ", 1),
+        ("password: ", one_of("required", "string", "none", "null", "********", "${PASSWORD}"), "\n", 0),
+        ("password=", one_of("None", "os.environ[", "$PASSWORD", "get_password(", "self.password", "true"), "\n", 0),
+        ('"token": "', one_of("string", "{token}", "${TOKEN}", "<token>", "xxxx", "your token"), '",', 0),
+        ("the secret: ", one_of("work", "never", "it", "patience", "a", "keep"), " and more of it", 0),
+        ("their secret: ", one_of("love", "time", "practice", "butter", "salt", "trust"), ". Then", 0),
+        ("/files?page=", hexed.substr(1, 32), "&x=1", 0),
+        ("commit=", hexed.substr(1, 40), "\n", 0),
+    ]
+    ids = spark.range(0, each, 1, 1)
     rows = [ids.select(F.lit(b).alias("before"), v.alias("value"), F.lit(a).alias("after"), F.lit(float(s)).alias("secret")) for b, v, a, s in kinds]
     return reduce(DataFrame.unionByName, rows)
 
@@ -109,13 +151,22 @@ def judged(text: Column, forest: RandomForestClassificationModel) -> Column:
     """
 
     def look(found: Column) -> Column:
+        # What the forest sees around a candidate reaches over the candidates next to it.
+        earlier = lambda k: F.when(k > 0, F.concat(F.right(F.get(found["pieces"], k - 1), F.lit(BEFORE)), F.get(found["values"], k - 1))).otherwise("")
         around = F.transform(
-            found["values"], lambda v, k: F.struct(F.get(found["pieces"], k).alias("before"), v.alias("value"), F.get(found["pieces"], k + 1).alias("after"))
+            found["values"],
+            lambda v, k: F.struct(
+                F.get(found["pieces"], k).alias("before"),
+                v.alias("value"),
+                F.get(found["pieces"], k + 1).alias("after"),
+                F.concat(earlier(k), F.right(F.get(found["pieces"], k), F.lit(BEFORE))).alias("seen_before"),
+                F.concat(F.left(F.get(found["pieces"], k + 1), F.lit(AFTER)), F.coalesce(F.get(found["values"], k + 1), F.lit(""))).alias("seen_after"),
+            ),
         )
         return F.transform(
             around,
             lambda c: let(
-                features(c["value"], F.right(c["before"], F.lit(BEFORE)), F.left(c["after"], F.lit(AFTER))),
+                features(c["value"], F.right(c["seen_before"], F.lit(BEFORE)), F.left(c["seen_after"], F.lit(AFTER))),
                 lambda seen: F.struct(c["before"].alias("before"), c["value"].alias("value"), c["after"].alias("after"), probability(forest, seen).alias("score")),
             ),
         )

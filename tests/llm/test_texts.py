@@ -205,6 +205,27 @@ def test_secrets_are_redacted_and_other_text_stays(spark):
     assert {(r["doc_id"], r["secret"]) for r in secrets.find_secrets(docs(spark, texts), forest).collect()} >= {(0, True), (1, False), (2, False)}
 
 
+def test_values_assigned_to_credential_names_are_secrets(spark):
+    forest = secrets.train(secrets.starter_findings(spark))
+    # All keys and passwords are made up for this test.
+    key = hashlib.sha1(b"made up").hexdigest()
+    texts = {
+        f"export ACCESS_KEY={key[:20].upper()}\n": "export ACCESS_KEY=[SECRET]\n",
+        f"GET /a?token={key}&page=2": "GET /a?token=[SECRET]&page=2",
+        f"USER=bob\nAPP_SECRET={key}\nPORT=80": "USER=bob\nAPP_SECRET=[SECRET]\nPORT=80",
+        "password: kiwi77\nuser: bob": "password: [SECRET]\nuser: bob",
+        "DB_PASSWORD=openplease": "DB_PASSWORD=[SECRET]",
+        '{"password": "it\'s a, b", "user": "bob"}': '{"password": "[SECRET]", "user": "bob"}',
+        "Authorization: Bearer " + key: "Authorization: Bearer [SECRET]",
+        f"the password: is {key} now": "the password: is [SECRET] now",
+        "max_tokens=2048 and token_count: 17": None,
+        "password=None, token = get_token()": None,
+        "Her secret: work hard and rest. The secretary: Jane.": None,
+    }
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(docs(spark, list(texts)), forest).collect()}
+    assert clean == {k: new or old for k, (old, new) in enumerate(texts.items())}
+
+
 def test_urls_follow_the_longest_rule_and_else_the_model(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "com/fr/")]
     urls = {
