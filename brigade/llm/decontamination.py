@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also with other numbers, names or units.
 
 Both sides are turned into templates: numbers, units after numbers and names
-inside a sentence become placeholders.  Windows of template words are hashed
+become placeholders.  Windows of template words are hashed
 and joined.  Where windows line up, the words behind the placeholders are
 compared: one benchmark value must stand for one value in the document
 throughout, as it does in a copied question with new numbers.
@@ -17,6 +17,13 @@ STRIDE = 4  # documents are cut into windows at every fourth word, items at ever
 LEAST_PLAIN = 5  # words of a window that are no placeholders
 LEAST_SHARE = 0.6  # of an item's words that its windows in a document must span
 BROADCAST_WINDOWS = 2_000_000  # item windows sent to every executor at most: about 50 MB
+NUMBER, UNIT, NAME = PLACEHOLDERS = ("\x01", "\x02", "\x03")  # taken out of texts beforehand
+# Words that begin sentences with a capital and are no names.
+OPENERS = (
+    "A An The This That These Those There Here It Its He She They We You I His Her Their Our Your My Each Every All Both Some Any Many Most No None One Two Three "
+    "If When While After Before Then Now Next Once Until Since Because So But And Or As At By For From In Into Of On Out Over To Under With Without During Between "
+    "How What Which Who Whom Whose Why Where Is Are Was Were Do Does Did Has Have Had Can Could Will Would Should Find Give Given Let Suppose Assume Calculate Determine Not"
+)
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hrs day days week weeks month months year years "
     "second seconds minute minutes hour hours meter meters metre metres mile miles inch inches foot feet gram grams "
@@ -33,13 +40,15 @@ def words_of(text: Column) -> Column:
 def template(text: Column) -> Column:
     """The text with placeholders, as many words as before.
 
-    Numbers read ``0``, units after them ``1`` and names ``2``; other words
-    are in lower case and lose the punctuation around them.
+    Numbers, units after them and capitalised words are replaced, also where a
+    sentence begins, unless they are usual openers.  Other words are in lower
+    case and lose the punctuation around them.
     """
-    names = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'-]*(?=[^\p{L}]|$)", "2")
-    numbers = F.regexp_replace(names, r"(?<!\S)[^\p{L}\s]*(?!2(?:[^\p{L}\p{N}]|$))\d[^\p{L}\s]*(?!\S)", "0")
-    units = F.regexp_replace(numbers, rf"(?<=(?<!\S)0 )(?:{UNITS.replace(' ', '|')})(?=[^\p{{L}}\p{{N}}]|$)", "1")
-    return F.regexp_replace(F.lower(units), r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}\s]+(?!\S)|(?<!\S)[^\p{L}\p{N}\s]+(?=[\p{L}\p{N}])", "")
+    own = F.translate(F.coalesce(text, F.lit("")), "".join(PLACEHOLDERS), "???")
+    numbers = F.regexp_replace(own, r"(?<!\S)[^\p{L}\s]*\d[^\p{L}\s]*(?!\S)", NUMBER)
+    units = F.regexp_replace(numbers, rf"(?<={NUMBER}\s)(?:{UNITS.replace(' ', '|')})(?![\p{{L}}\p{{N}}])", UNIT)
+    names = F.regexp_replace(units, rf"(?<![\p{{L}}\p{{N}}'-])(?!(?:{OPENERS.replace(' ', '|')})(?![\p{{L}}'-]))\p{{Lu}}[\p{{L}}'-]*", NAME)
+    return F.regexp_replace(F.lower(names), r"(?<=[\p{L}\p{N}\x01-\x03])[^\p{L}\p{N}\s\x01-\x03]+(?!\S)|(?<!\S)[^\p{L}\p{N}\s\x01-\x03]+(?=[\p{L}\p{N}\x01-\x03])", "")
 
 
 def windows(words: Column, stride: int) -> Column:
@@ -66,7 +75,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     cut = (
         items.withColumn("words", words_of(template("item_text")))
         .select("item_id", F.size("words").alias("item_size"), "words", F.explode(windows(F.col("words"), 1)).alias("w"))
-        .where(F.size(F.filter(F.slice("words", F.col("w.place") + 1, WINDOW), lambda w: ~w.isin("0", "1", "2"))) >= LEAST_PLAIN)
+        .where(F.size(F.filter(F.slice("words", F.col("w.place") + 1, WINDOW), lambda w: ~w.isin(*PLACEHOLDERS))) >= LEAST_PLAIN)
         .select("item_id", "item_size", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash"))
     )
     if cut.count() <= BROADCAST_WINDOWS:
@@ -85,7 +94,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     own = F.slice(words_of("text"), F.greatest(F.col("shift") + F.col("first"), F.lit(0)) + 1, F.col("last") - F.col("first") + WINDOW)
     theirs = F.slice(words_of("item_text"), F.col("first") + 1, F.col("last") - F.col("first") + WINDOW)
     kinds = F.slice(words_of(template("item_text")), F.col("first") + 1, F.col("last") - F.col("first") + WINDOW)
-    slots = F.filter(F.arrays_zip(kinds.alias("kind"), theirs.alias("theirs"), own.alias("own")), lambda s: s["kind"].isin("0", "1", "2"))
+    slots = F.filter(F.arrays_zip(kinds.alias("kind"), theirs.alias("theirs"), own.alias("own")), lambda s: s["kind"].isin(*PLACEHOLDERS))
     pairs = F.array_distinct(F.transform(slots, lambda s: F.struct(_bare(s["theirs"]).alias("theirs"), _bare(s["own"]).alias("own"))))
     values = F.array_distinct(F.transform(pairs, lambda p: p["theirs"]))
     return (

@@ -195,6 +195,15 @@ def test_leaks_are_found_with_other_numbers_but_not_with_mixed_ones(spark):
     assert decontamination.without_leaks(docs(spark, texts, extra=True), benchmark).count() == len(texts) - 2
 
 
+def test_leaks_are_found_with_other_names_at_sentence_starts_and_for_a_real_two(spark):
+    named = "Tom buys 5 pens and 3 books. Tom gives 4 pens to Mia."
+    two = "she has 2 km to walk and then rides 2 buses to the market before noon"
+    benchmark = spark.createDataFrame([(1, named), (2, two)], "item_id long, text string")
+    texts = [named.replace("Tom", "Anna"), two.replace("2", "6"), two.replace("2 km", "2 miles")]
+    found = {(r["doc_id"], r["item_id"], r["consistent"]) for r in decontamination.leaks(docs(spark, texts), benchmark).collect()}
+    assert found == {(0, 1, True), (1, 2, True), (2, 2, True)}
+
+
 def test_secrets_are_redacted_and_other_text_stays(spark):
     forest = secrets.train(secrets.starter_findings(spark))
     # The key is made up for this test.
