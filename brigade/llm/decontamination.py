@@ -7,15 +7,16 @@ compared: one benchmark value must stand for one value in the document
 throughout, as it does in a copied question with new numbers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.llm.columns import let
 
 WINDOW = 8  # template words hashed together
-STRIDE = 4  # documents are cut into windows at every fourth word, items at every word
 LEAST_PLAIN = 5  # words of a window that are no placeholders
-LEAST_SHARE = 0.6  # of an item's words that its windows in a document must span
+LEAST_SHARE = 0.6  # of an item's words that its windows in a document must span, or else
+LEAST_RUN = 13  # words of it without placeholders
+NEAR = 4  # words put in or left out between two parts of one copy, at most
 BROADCAST_WINDOWS = 2_000_000  # item windows sent to every executor at most: about 50 MB
 NUMBER, UNIT, NAME = PLACEHOLDERS = ("\x01", "\x02", "\x03")  # taken out of texts beforehand
 # Words that begin sentences with a capital and are no names.
@@ -51,13 +52,13 @@ def template(text: Column) -> Column:
     return F.regexp_replace(F.lower(names), r"(?<=[\p{L}\p{N}\x01-\x03])[^\p{L}\p{N}\s\x01-\x03]+(?!\S)|(?<!\S)[^\p{L}\p{N}\s\x01-\x03]+(?=[\p{L}\p{N}\x01-\x03])", "")
 
 
-def windows(words: Column, stride: int) -> Column:
-    """``place, hash`` of the windows that begin at every ``stride``-th word."""
+def windows(words: Column, size: int = WINDOW) -> Column:
+    """``place, size, hash`` of the windows of ``size`` words that begin at every word."""
 
     def cut(words: Column) -> Column:
-        last = F.size(words) - WINDOW
-        places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda at: F.struct(at.alias("place"), F.xxhash64(F.slice(words, at + 1, WINDOW)).alias("hash")))
+        last = F.size(words) - size
+        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda at: F.struct(at.alias("place"), F.lit(size).alias("size"), F.xxhash64(F.slice(words, at + 1, size)).alias("hash")))
 
     return let(words, cut)
 
@@ -67,47 +68,64 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored.  ``share`` is the part of the item's words that its matching
-    windows span.  Null and empty texts match nothing, and so do items shorter
-    than a window.  A copied passage of eleven words or more always holds a
-    whole window.  Repeated documents are all reported, repeated items once.
+    windows span; a long passage counts whatever its share.  Items shorter than
+    a window are found whole, word for word, and so are windows that are mostly
+    placeholders.  An item of one common word is thus found wherever the word
+    stands.  Null and empty texts match nothing.  Repeated documents are all
+    reported, repeated items once.
     """
     items = benchmark.select(F.col("item_id"), F.col("text").alias("item_text")).dropDuplicates()
-    cut = (
-        items.withColumn("words", words_of(template("item_text")))
-        .select("item_id", F.size("words").alias("item_size"), "words", F.explode(windows(F.col("words"), 1)).alias("w"))
-        .where(F.size(F.filter(F.slice("words", F.col("w.place") + 1, WINDOW), lambda w: ~w.isin(*PLACEHOLDERS))) >= LEAST_PLAIN)
-        .select("item_id", "item_size", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash"))
-    )
+    both = items.select("item_id", words_of(template("item_text")).alias("words"), _exact("item_text").alias("exact"))
+    plain = F.size(F.filter(F.slice("words", F.col("w.place") + 1, WINDOW), lambda w: ~w.isin(*PLACEHOLDERS)))
+    cut = both.select("item_id", "words", F.explode(windows(F.col("words"))).alias("w")).where(plain >= LEAST_PLAIN).select("item_id", "w.*")
+    full = both.select("item_id", "words", F.explode(windows(F.col("exact"))).alias("w")).where(plain < LEAST_PLAIN).select("item_id", "w.*")
+    lengths = [r[0] for r in both.select(F.size("exact")).distinct().collect() if 0 < r[0] < WINDOW]
+    for size in lengths:
+        full = full.unionByName(both.where(F.size("exact") == size).select("item_id", F.explode(windows(F.col("exact"), size)).alias("w")).select("item_id", "w.*"))
+    cut = cut.withColumn("exact", F.lit(False)).unionByName(full.withColumn("exact", F.lit(True))).withColumnRenamed("place", "item_place")
     if cut.count() <= BROADCAST_WINDOWS:
         cut = F.broadcast(cut)
-    found = (
-        docs.select("doc_id", F.explode(windows(words_of(template("text")), STRIDE)).alias("w"))
-        .select("doc_id", F.col("w.place").alias("place"), F.col("w.hash").alias("hash"))
-        .join(cut, "hash")
+    seen = docs.select("doc_id", F.explode(windows(words_of(template("text")))).alias("w")).select("doc_id", "w.*", F.lit(False).alias("exact"))
+    for size in [*lengths, WINDOW]:
+        seen = seen.unionByName(docs.select("doc_id", F.explode(windows(_exact("text"), size)).alias("w")).select("doc_id", "w.*", F.lit(True).alias("exact")))
+    parts = (
+        seen.join(cut, ["hash", "size", "exact"])
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"), F.count_distinct("item_place").alias("hits"), F.first("item_size").alias("item_size"))
-        # Windows come every STRIDE words, so up to STRIDE - 1 words at either end stay unseen.
-        .withColumn("share", F.least(F.lit(1.0), (F.least(F.col("hits") * STRIDE, F.col("last") - F.col("first") + STRIDE) + WINDOW - STRIDE + 2 * (STRIDE - 1)) / F.col("item_size")))
-        .where(F.col("share") >= LEAST_SHARE)
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("item_place", F.col("item_place") + F.col("size") - 1)))).alias("covered"))
     )
+    # A word put in or left out moves the rest of a copy: parts at neighbouring shifts also count together.
+    order = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    parts = parts.withColumn("apart", (F.col("shift") - F.lag("shift").over(order) > NEAR).cast("int")).withColumn("copy", F.coalesce(F.sum("apart").over(order), F.lit(0)))
     # Only documents with a match are read again, for the words behind placeholders.
-    own = F.slice(words_of("text"), F.greatest(F.col("shift") + F.col("first"), F.lit(0)) + 1, F.col("last") - F.col("first") + WINDOW)
-    theirs = F.slice(words_of("item_text"), F.col("first") + 1, F.col("last") - F.col("first") + WINDOW)
-    kinds = F.slice(words_of(template("item_text")), F.col("first") + 1, F.col("last") - F.col("first") + WINDOW)
-    slots = F.filter(F.arrays_zip(kinds.alias("kind"), theirs.alias("theirs"), own.alias("own")), lambda s: s["kind"].isin(*PLACEHOLDERS))
-    pairs = F.array_distinct(F.transform(slots, lambda s: F.struct(_bare(s["theirs"]).alias("theirs"), _bare(s["own"]).alias("own"))))
-    values = F.array_distinct(F.transform(pairs, lambda p: p["theirs"]))
+    slots = F.filter("covered", lambda k: F.get("kinds", k).isin(*PLACEHOLDERS))
+    pairs = F.transform(slots, lambda k: F.named_struct(F.lit("theirs"), _bare(F.get("theirs", k)), F.lit("own"), _bare(F.get("own", k + F.col("shift").cast("int")))))
+    known = items.select("item_id", words_of("item_text").alias("theirs"), words_of(template("item_text")).alias("kinds"))
     return (
-        found.join(docs.select("doc_id", "text"), "doc_id")
-        .join(items, "item_id")
-        .withColumn("consistent", F.size(pairs) == F.size(values))
+        parts.join(docs.select("doc_id", words_of("text").alias("own")), "doc_id")
+        .join(known, "item_id")
+        .select(
+            "doc_id", "item_id", "covered", F.size("theirs").alias("item_size"),
+            F.filter("covered", lambda k: ~F.get("kinds", k).isin(*PLACEHOLDERS)).alias("plain"),
+            F.array_distinct(pairs).alias("pairs"),
+            F.explode(F.array(F.struct(F.lit(True).alias("alone"), F.col("shift").cast("long").alias("at")), F.struct(F.lit(False).alias("alone"), F.col("copy").cast("long").alias("at")))).alias("part"),
+        )
+        .groupBy("doc_id", "item_id", "part")
+        .agg(*(F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("covered", "plain", "pairs")), F.first("item_size").alias("item_size"))
+        .withColumn("share", F.size("covered") / F.col("item_size"))
+        .where((F.col("share") >= LEAST_SHARE) | (F.size("plain") >= LEAST_RUN))
+        .withColumn("consistent", F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["theirs"]))))
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"), F.max("consistent").alias("consistent"))
     )
 
 
+def _exact(text: Column) -> Column:
+    """The words in lower case without the punctuation around them, as many as ``words_of``."""
+    return F.transform(words_of(text), _bare)
+
+
 def _bare(word: Column) -> Column:
-    return F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -204,6 +204,16 @@ def test_leaks_are_found_with_other_names_at_sentence_starts_and_for_a_real_two(
     assert found == {(0, 1, True), (1, 2, True), (2, 2, True)}
 
 
+def test_leaks_are_found_in_parts_and_for_short_and_number_heavy_items(spark):
+    long = " ".join(f"{a}{b}" for a in "bcdfghklmn" for b in ("ale", "ore", "int", "ush", "end", "ark", "oom", "ist", "ell", "arp"))
+    eight, short, sums = "why do old cats sleep on warm stones", "name the largest moon", "add 17 and 25 and 31 then 4 and 9"
+    benchmark = spark.createDataFrame(enumerate([long, eight, short, sums]), "item_id long, text string")
+    words = long.split()
+    texts = [f"x y {' '.join(words[20:45])} z", *(f"{'so ' * k}{eight} {short}" for k in range(4)), f"now {sums}", " ".join(words[:8])]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs(spark, texts), benchmark).where("consistent").collect()}
+    assert found == {(0, 0), *((k, item) for k in range(1, 5) for item in (1, 2)), (5, 3)}
+
+
 def test_secrets_are_redacted_and_other_text_stays(spark):
     forest = secrets.train(secrets.starter_findings(spark))
     # The key is made up for this test.
