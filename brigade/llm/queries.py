@@ -6,7 +6,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.llm import decontamination, fingerprints, pieces, quality, secrets, similar_texts, token_archive, toxicity, url_filter
+from brigade.llm import decontamination, fingerprints, licences, merkle, pieces, quality, secrets, similar_texts, token_archive, toxicity, url_filter, whitening
 from brigade.session import work_folder
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -81,3 +81,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(labelled_documents(spark, folder))
     scores = toxicity.toxicity(table(spark, folder, "documents"), model)
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the 32 leading principal components."""
+    return whitening.whiten(table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("x")))
+
+
+def tampered_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, and whether proofs reveal that line breaks were removed from about half of them."""
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = merkle.row_digest(*columns[:-1], F.replace("text", F.lit("\n"), F.lit("")))
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    rows = table(spark, folder, "documents").select(
+        F.col("source").alias("group"), F.col("doc_id").alias("at"), merkle.row_digest(*columns).alias("leaf"), F.struct("doc_id", F.when(chosen, altered).alias("altered")).alias("row")
+    )
+    proofs = merkle.manifest(rows).select(
+        "row.*", "leaf", "root", "siblings", F.filter("siblings", lambda s: ~s["top"]).alias("inner"), F.filter("siblings", lambda s: s["top"]).alias("above")
+    )
+    digests = F.array_join(F.transform("siblings", lambda s: F.concat(s["left"], s["right"])), "")
+    folded = proofs.withColumn("subroot", merkle.fold(F.col("leaf"), F.col("inner"))).withColumn(
+        "folded_root", merkle.fold(F.when(F.col("altered").isNull(), F.col("subroot")).otherwise(merkle.fold(F.col("altered"), F.col("inner"))), F.col("above"))
+    )
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(digests, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence phrases and notices."""
+    return licences.find_licences(table(spark, folder, "documents"))
