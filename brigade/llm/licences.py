@@ -8,6 +8,7 @@ place, the notice's key phrase must stand there too.
 Some phrases count as a licence wherever they stand, with or without a notice.
 """
 
+import json
 import posixpath
 import re
 
@@ -43,7 +44,8 @@ NOTICES = [
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # in lower case: all ASCII but letters and digits
 INDEXED = 8  # rarest words of a notice that are looked up
 LEAST_SHARE = 0.5  # of them that must stand in place
-PLACES = "array<struct<phrase: int, place: int>>"
+STRINGS = "array<string>"
+ENTRIES = "array<struct<notice: int, at: int>>"
 HITS = "array<struct<word: string, place: int>>"
 
 
@@ -63,36 +65,25 @@ def _offset(words: list[str], phrase: list[str]) -> int:
     return next(k for k in range(len(words)) if words[k : k + len(phrase)] == phrase)
 
 
-def _places(phrases: list[list[str]], words: str, seen: str) -> Column:
-    """Where each phrase stands in ``words``; only texts with all words of a phrase are searched for it."""
+def _constant(value, kind: str) -> Column:
+    """A nested value in one expression; one for each of its parts would take seconds to build."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-    def one(number: int, phrase: list[str]) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(words) - len(phrase)), lambda at: _all(F.get(words, at + k) == w for k, w in enumerate(phrase)))
-        # The sequence would run backwards in a text that is shorter than the phrase.
-        found = _all([F.size(words) >= len(phrase), *(F.array_contains(seen, w) for w in dict.fromkeys(phrase))])
-        return F.when(found, F.transform(starts, lambda at: F.struct(F.lit(number).alias("phrase"), at.alias("place")))).otherwise(F.array().cast(PLACES))
 
-    return F.concat(*(one(k, p) for k, p in enumerate(phrases)))
+def _places(phrases: list[list[str]]) -> Column:
+    """``phrase, place`` of all places where a phrase stands in ``words``; only texts with all its words (``seen``) are searched for it."""
 
+    def starts(phrase: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size("words") - F.size(phrase["words"])), lambda at: F.slice("words", at + 1, F.size(phrase["words"])) == phrase["words"])
 
-def _all(conditions) -> Column:
-    first, *rest = conditions
-    for c in rest:
-        first = first & c
-    return first
-
-
-def _lookup(pairs: list[tuple], fields: str) -> Column:
-    """A map from each key to all its (notice, offset) entries."""
-    grouped: dict = {}
-    for key, *entry in pairs:
-        grouped.setdefault(key, []).append(F.struct(*(F.lit(v) for v in entry)).cast(fields))
-    return F.create_map(*(c for key, entries in grouped.items() for c in (F.lit(key), F.array(*entries))))
+    listed = _constant([{"number": k, "words": p} for k, p in enumerate(phrases)], "array<struct<number: int, words: array<string>>>")
+    possible = F.filter(listed, lambda p: (F.size("words") >= F.size(p["words"])) & F.forall(p["words"], lambda w: F.array_contains("seen", w)))
+    return F.flatten(F.transform(possible, lambda p: F.transform(starts(p), lambda at: F.struct(p["number"].alias("phrase"), at.alias("place")))))
 
 
 def word_counts(docs: DataFrame, words: list[str]) -> dict[str, int]:
     """In how many texts each of the given words stands."""
-    held = docs.select(F.explode(F.array_intersect(F.lit(words), words_of(F.col("text")))).alias("word"))
+    held = docs.select(F.explode(F.array_intersect(_constant(words, STRINGS), words_of(F.col("text")))).alias("word"))
     return dict.fromkeys(words, 0) | {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
 
 
@@ -117,37 +108,39 @@ def find_licences(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     counts = word_counts(docs, vocabulary)
     rarest = [sorted(set(words), key=lambda w: (counts[w], w))[:INDEXED] for words in wordings]
     least = [max(2, -int(-len(r) * LEAST_SHARE // 1)) for r in rarest]
-    postings = _lookup([(w, n, at) for n, words in enumerate(wordings) for at, w in enumerate(words) if w in rarest[n]], "struct<notice: int, at: int>")
-    key_places = _lookup([(every.index(k), n, _offset(wordings[n], k)) for n, k in enumerate(keys)], "struct<notice: int, at: int>")
-
-    known = docs.select("doc_id", words_of(F.col("text")).alias("words")).withColumn("seen", F.array_intersect(F.lit(vocabulary), "words"))
-    enough = F.lit(False)
-    for words, need in zip(rarest, least, strict=True):
-        enough = enough | (F.size(F.array_intersect(F.lit(words), "seen")) >= need)
-    indexed = sorted({w for words in rarest for w in words})
-    hits = F.filter(F.transform("words", lambda w, at: F.struct(w.alias("word"), at.alias("place"))), lambda h: F.array_contains(F.lit(indexed), h["word"]))
+    postings: dict[str, list] = {}
+    for n, words in enumerate(wordings):
+        for at, word in enumerate(words):
+            if word in rarest[n]:
+                postings.setdefault(word, []).append({"notice": n, "at": at})
+    key_places = [[{"notice": n, "at": _offset(wordings[n], k)} for n, k in enumerate(keys) if k == phrase] for phrase in every]
+
+    known = docs.select("doc_id", words_of(F.col("text")).alias("words")).withColumn("seen", F.array_intersect(_constant(vocabulary, STRINGS), "words"))
+    index = _constant([{"words": words, "least": need} for words, need in zip(rarest, least, strict=True)], "array<struct<words: array<string>, least: int>>")
+    enough = F.exists(index, lambda notice: F.size(F.array_intersect(notice["words"], "seen")) >= notice["least"])
+    hits = F.filter(F.transform("words", lambda w, at: F.struct(w.alias("word"), at.alias("place"))), lambda h: F.array_contains(_constant(sorted(postings), STRINGS), h["word"]))
     scanned = known.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
-        _places(every, "words", "seen").alias("phrases"), F.when(enough, hits).otherwise(F.array().cast(HITS)).alias("hits"),
+        _places(every).alias("phrases"), F.when(enough, hits).otherwise(F.array().cast(HITS)).alias("hits"),
     )
     path = posixpath.join(work_folder(spark, "licences"), "scanned")
     scanned.write.parquet(path)
     scanned = spark.read.parquet(path)
 
     # Every word and phrase found says where a notice would begin.
-    by_word = scanned.select("row", F.explode("hits").alias("h")).select("row", "h.*", F.explode(F.element_at(postings, F.col("h.word"))).alias("p"))
-    by_phrase = scanned.where(F.size("hits") > 0).select("row", F.explode("phrases").alias("h")).select("row", F.lit(None).cast("string").alias("word"), "h.place", F.explode(F.try_element_at(key_places, F.col("h.phrase"))).alias("p"))
-    labels, sizes = F.lit([n[0] for n in notices]), F.lit([len(r) for r in rarest])
+    by_word = scanned.select("row", F.explode("hits").alias("h")).select("row", "h.*", F.explode(F.element_at(_constant(postings, f"map<string, {ENTRIES}>"), F.col("h.word"))).alias("p"))
+    by_phrase = scanned.where(F.size("hits") > 0).select("row", F.explode("phrases").alias("h")).select("row", F.lit(None).cast("string").alias("word"), "h.place", F.explode(F.get(_constant(key_places, f"array<{ENTRIES}>"), F.col("h.phrase"))).alias("p"))
+    labels, sizes = _constant([n[0] for n in notices], STRINGS), _constant([len(r) for r in rarest], "array<int>")
     found = (
         by_word.unionByName(by_phrase)
         .groupBy("row", F.col("p.notice").alias("notice"), (F.col("place") - F.col("p.at")).alias("begin"))
         .agg(F.size(F.collect_set("word")).alias("agree"), F.max(F.col("word").isNull()).alias("key"))
-        .where(F.col("key") & (F.col("agree") >= F.get(F.lit(least), F.col("notice"))))
+        .where(F.col("key") & (F.col("agree") >= F.get(_constant(least, "array<int>"), F.col("notice"))))
         .groupBy("row")
         .agg(F.collect_set(F.get(labels, F.col("notice"))).alias("own"), F.max(F.col("agree") / F.get(sizes, F.col("notice"))).alias("share"))
     )
     always = F.filter("phrases", lambda p: p["phrase"] < len(base))
-    base_labels = F.array_distinct(F.transform("base", lambda p: F.get(F.lit([label for _, label in phrases]), p["phrase"])))
+    base_labels = F.array_distinct(F.transform("base", lambda p: F.get(_constant([label for _, label in phrases], STRINGS), p["phrase"])))
     return (
         scanned.select("row", "doc_id", "n_words", always.alias("base"))
         .join(found, "row", "left")
