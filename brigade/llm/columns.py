@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     columns would be computed again for every element.
     """
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -7,17 +7,20 @@ compared: one benchmark value must stand for one value in the document
 throughout, as it does in a copied question with new numbers.
 """
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.llm.columns import let
+from brigade.session import work_folder
 
 WINDOW = 8  # template words hashed together
 LEAST_PLAIN = 5  # words of a window that are no placeholders
 LEAST_SHARE = 0.6  # of an item's words that its windows in a document must span, or else
 LEAST_RUN = 13  # words of it without placeholders
 NEAR = 4  # words put in or left out between two parts of one copy, at most
-BROADCAST_WINDOWS = 2_000_000  # item windows sent to every executor at most: about 50 MB
+BROADCAST_ROWS = 1_000_000  # of item windows or of matched texts' digests sent to every executor at most: about 80 MB
 NUMBER, UNIT, NAME = PLACEHOLDERS = ("\x01", "\x02", "\x03")  # taken out of texts beforehand
 # Words that begin sentences with a capital and are no names.
 OPENERS = (
@@ -31,11 +34,19 @@ UNITS = (
     "kilogram kilograms kilometer kilometers kilometre kilometres liter liters litre litres pound pounds ounce ounces "
     "dollar dollars euro euros cent cents percent degree degrees"
 )
+LETTER = r"[\p{L}\p{N}\x01-\x03]"
+MARK = r"[^\p{L}\p{N}\s\x01-\x03]"
 
 
 def words_of(text: Column) -> Column:
     """Text between white space; empty for null and blank texts."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
+
+
+# The patterns below begin by looking at one character, which spares most places the rest.
+def bare(text: Column) -> Column:
+    """Lower case without the punctuation around words; a word of punctuation alone stays."""
+    return F.regexp_replace(F.lower(text), rf"(?={MARK})(?:(?<={LETTER}){MARK}+(?!\S)|(?<!\S){MARK}+(?={LETTER}))", "")
 
 
 def template(text: Column) -> Column:
@@ -46,88 +57,119 @@ def template(text: Column) -> Column:
     case and lose the punctuation around them.
     """
     own = F.translate(F.coalesce(text, F.lit("")), "".join(PLACEHOLDERS), "???")
-    numbers = F.regexp_replace(own, r"(?<!\S)[^\p{L}\s]*\d[^\p{L}\s]*(?!\S)", NUMBER)
+    numbers = F.regexp_replace(own, r"(?=[^\p{L}\s])(?<!\S)[^\p{L}\s]*\d[^\p{L}\s]*(?!\S)", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<={NUMBER}\s)(?:{UNITS.replace(' ', '|')})(?![\p{{L}}\p{{N}}])", UNIT)
-    names = F.regexp_replace(units, rf"(?<![\p{{L}}\p{{N}}'-])(?!(?:{OPENERS.replace(' ', '|')})(?![\p{{L}}'-]))\p{{Lu}}[\p{{L}}'-]*", NAME)
-    return F.regexp_replace(F.lower(names), r"(?<=[\p{L}\p{N}\x01-\x03])[^\p{L}\p{N}\s\x01-\x03]+(?!\S)|(?<!\S)[^\p{L}\p{N}\s\x01-\x03]+(?=[\p{L}\p{N}\x01-\x03])", "")
+    names = F.regexp_replace(units, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}'-])(?!(?:{OPENERS.replace(' ', '|')})(?![\p{{L}}'-]))\p{{Lu}}[\p{{L}}'-]*", NAME)
+    return bare(names)
 
 
-def windows(words: Column, size: int = WINDOW) -> Column:
-    """``place, size, hash`` of the windows of ``size`` words that begin at every word."""
+def window_hashes(words: Column, size: int = WINDOW) -> Column:
+    """For every word a hash of the ``size`` words from there on; fewer at the text's end."""
 
-    def cut(words: Column) -> Column:
-        last = F.size(words) - size
-        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda at: F.struct(at.alias("place"), F.lit(size).alias("size"), F.xxhash64(F.slice(words, at + 1, size)).alias("hash")))
+    def joined(hashes: Column, apart: int) -> Column:
+        return let(hashes, lambda all_: F.transform(all_, lambda own, at: F.xxhash64(own, F.get(all_, at + apart))))
 
-    return let(words, cut)
+    single = F.transform(words, lambda w: F.xxhash64(w))
+    if size == WINDOW:  # pairs, pairs of pairs, and so on
+        return joined(joined(joined(single, 1), 2), 4)
+    return let(single, lambda all_: F.transform(all_, lambda own, at: F.xxhash64(F.slice(all_, at + 1, size))))
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, share, consistent`` of every benchmark item found in a document.
+def _item_windows(both: DataFrame) -> DataFrame:
+    """``item_id, kind, hash, item_place`` of the benchmark's windows; kind 0 is a template, others are so many exact words."""
+    last, row = F.col("item_place") + WINDOW <= F.size("words"), ["item_id", "words", "exact"]
+    plain = F.size(F.filter(F.slice("words", F.col("item_place") + 1, WINDOW), lambda w: ~w.isin(*PLACEHOLDERS)))
+    whole = [both.select(*row, F.posexplode(window_hashes(F.col(c))).alias("item_place", "hash")).where(last).withColumn("plain", plain) for c in ("words", "exact")]
+    found = whole[0].where(F.col("plain") >= LEAST_PLAIN).withColumn("kind", F.lit(0)).unionByName(whole[1].where(F.col("plain") < LEAST_PLAIN).withColumn("kind", F.lit(WINDOW)))
+    for size in range(1, WINDOW):
+        short = both.where(F.size("exact") == size).select(*row, F.lit(0).alias("item_place"), F.get(window_hashes(F.col("exact"), size), F.lit(0)).alias("hash"))
+        found = found.unionByName(short.withColumns({"plain": F.lit(size), "kind": F.lit(size)}))
+    return found.select("item_id", "kind", "hash", "item_place")
+
+
+def _sent(df: DataFrame, rows: int) -> DataFrame:
+    """The table, marked to be sent to every executor if it is small; otherwise both sides of its join are shuffled."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def text_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``key, item_id, share, words, consistent`` of every item found in a text; key is the text's MD5 digest."""
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "decontamination")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(posixpath.join(folder, name))
+        return spark.read.parquet(posixpath.join(folder, name))
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
-    are ignored.  ``share`` is the part of the item's words that its matching
-    windows span; a long passage counts whatever its share.  Items shorter than
-    a window are found whole, word for word, and so are windows that are mostly
-    placeholders.  An item of one common word is thus found wherever the word
-    stands.  Null and empty texts match nothing.  Repeated documents are all
-    reported, repeated items once.
-    """
     items = benchmark.select(F.col("item_id"), F.col("text").alias("item_text")).dropDuplicates()
-    both = items.select("item_id", words_of(template("item_text")).alias("words"), _exact("item_text").alias("exact"))
-    plain = F.size(F.filter(F.slice("words", F.col("w.place") + 1, WINDOW), lambda w: ~w.isin(*PLACEHOLDERS)))
-    cut = both.select("item_id", "words", F.explode(windows(F.col("words"))).alias("w")).where(plain >= LEAST_PLAIN).select("item_id", "w.*")
-    full = both.select("item_id", "words", F.explode(windows(F.col("exact"))).alias("w")).where(plain < LEAST_PLAIN).select("item_id", "w.*")
-    lengths = [r[0] for r in both.select(F.size("exact")).distinct().collect() if 0 < r[0] < WINDOW]
-    for size in lengths:
-        full = full.unionByName(both.where(F.size("exact") == size).select("item_id", F.explode(windows(F.col("exact"), size)).alias("w")).select("item_id", "w.*"))
-    cut = cut.withColumn("exact", F.lit(False)).unionByName(full.withColumn("exact", F.lit(True))).withColumnRenamed("place", "item_place")
-    if cut.count() <= BROADCAST_WINDOWS:
-        cut = F.broadcast(cut)
-    seen = docs.select("doc_id", F.explode(windows(words_of(template("text")))).alias("w")).select("doc_id", "w.*", F.lit(False).alias("exact"))
-    for size in [*lengths, WINDOW]:
-        seen = seen.unionByName(docs.select("doc_id", F.explode(windows(_exact("text"), size)).alias("w")).select("doc_id", "w.*", F.lit(True).alias("exact")))
-    parts = (
-        seen.join(cut, ["hash", "size", "exact"])
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("item_place", F.col("item_place") + F.col("size") - 1)))).alias("covered"))
+    cut = stored(_item_windows(items.select("item_id", words_of(template(F.col("item_text"))).alias("words"), words_of(bare(F.col("item_text"))).alias("exact"))), "item-windows")
+    kinds = {r["kind"]: r["count"] for r in cut.groupBy("kind").count().collect()}
+    cut = _sent(cut, sum(kinds.values()))
+
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null").withColumn("key", F.md5("text"))
+    own = texts.select("key", words_of(template(F.col("text"))).alias("words"), words_of(bare(F.col("text"))).alias("exact"))
+    # Only the kinds of windows that the items have are cut from the texts.
+    cuts = [F.struct(F.lit(k).alias("kind"), window_hashes(F.col("exact" if k else "words"), k or WINDOW).alias("hashes")) for k in sorted(kinds.keys() | {0})]
+    seen = own.select("key", F.inline(F.array(*cuts))).select("key", "kind", F.posexplode("hashes").alias("place", "hash"))
+    size = F.when(F.col("kind") == 0, WINDOW).otherwise(F.col("kind"))
+    parts = stored(
+        seen.join(cut, ["hash", "kind"])
+        .groupBy("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("item_place", F.col("item_place") + size - 1)))).alias("covered")),
+        "parts",
     )
     # A word put in or left out moves the rest of a copy: parts at neighbouring shifts also count together.
-    order = Window.partitionBy("doc_id", "item_id").orderBy("shift")
-    parts = parts.withColumn("apart", (F.col("shift") - F.lag("shift").over(order) > NEAR).cast("int")).withColumn("copy", F.coalesce(F.sum("apart").over(order), F.lit(0)))
-    # Only documents with a match are read again, for the words behind placeholders.
+    order = Window.partitionBy("key", "item_id").orderBy("shift")
+    copies = parts.withColumn("apart", (F.col("shift") - F.lag("shift").over(order) > NEAR).cast("int")).withColumn("copy", F.coalesce(F.sum("apart").over(order), F.lit(0)))
+    # Only texts with a match are read again, one of each, for the words behind placeholders.
+    keys = stored(parts.select("key").distinct(), "keys")
+    matched = texts.join(_sent(keys, keys.count()), "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
     slots = F.filter("covered", lambda k: F.get("kinds", k).isin(*PLACEHOLDERS))
-    pairs = F.transform(slots, lambda k: F.named_struct(F.lit("theirs"), _bare(F.get("theirs", k)), F.lit("own"), _bare(F.get("own", k + F.col("shift").cast("int")))))
-    known = items.select("item_id", words_of("item_text").alias("theirs"), words_of(template("item_text")).alias("kinds"))
-    return (
-        parts.join(docs.select("doc_id", words_of("text").alias("own")), "doc_id")
+    pairs = F.transform(slots, lambda k: F.named_struct(F.lit("theirs"), F.get("theirs", k), F.lit("own"), F.get("own", k + F.col("shift").cast("int"))))
+    known = items.select("item_id", words_of(bare(F.col("item_text"))).alias("theirs"), words_of(template(F.col("item_text"))).alias("kinds"))
+    found = (
+        copies.join(matched.select("key", words_of(bare(F.col("text"))).alias("own")), "key")
         .join(known, "item_id")
         .select(
-            "doc_id", "item_id", "covered", F.size("theirs").alias("item_size"),
+            "key", "item_id", "covered", F.size("theirs").alias("item_size"),
             F.filter("covered", lambda k: ~F.get("kinds", k).isin(*PLACEHOLDERS)).alias("plain"),
             F.array_distinct(pairs).alias("pairs"),
             F.explode(F.array(F.struct(F.lit(True).alias("alone"), F.col("shift").cast("long").alias("at")), F.struct(F.lit(False).alias("alone"), F.col("copy").cast("long").alias("at")))).alias("part"),
         )
-        .groupBy("doc_id", "item_id", "part")
+        .groupBy("key", "item_id", "part")
         .agg(*(F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("covered", "plain", "pairs")), F.first("item_size").alias("item_size"))
         .withColumn("share", F.size("covered") / F.col("item_size"))
         .where((F.col("share") >= LEAST_SHARE) | (F.size("plain") >= LEAST_RUN))
         .withColumn("consistent", F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["theirs"]))))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.max("consistent").alias("consistent"))
+        .groupBy("key", "item_id")
+        .agg(F.max("share").alias("share"), F.max(F.size("covered")).alias("words"), F.max("consistent").alias("consistent"))
     )
+    return stored(found, "found")
 
 
-def _exact(text: Column) -> Column:
-    """The words in lower case without the punctuation around them, as many as ``words_of``."""
-    return F.transform(words_of(text), _bare)
-
+def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, item_id, share, words, consistent`` of every benchmark item found in a document.
 
-def _bare(word: Column) -> Column:
-    return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
+    are ignored.  ``words`` of the item, ``share`` of them all, stand in its
+    matching windows; a long passage counts whatever its share.  ``consistent``
+    tells whether each replaced number, name or unit was replaced by the same
+    one throughout.
+
+    Items shorter than a window are found whole, word for word, and so are
+    windows that are mostly placeholders.  An item of one common word is thus
+    found wherever the word stands.  Null and empty texts match nothing.
+    Repeated documents and documents without doc_id are all reported, repeated
+    items once.
+    """
+    found = text_leaks(docs, benchmark)
+    return docs.select("doc_id", F.md5(F.col("text").cast("string")).alias("key")).join(_sent(found, found.count()), "key").drop("key")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, in which no benchmark item is found."""
-    return docs.join(leaks(docs, benchmark).where("consistent").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs``, all columns, in which no benchmark item is found.
+
+    Items shorter than a window don't count: their few words also stand in
+    texts that have nothing to do with them.
+    """
+    found = text_leaks(docs, benchmark).where(F.col("consistent") & (F.col("words") >= WINDOW)).select("key").distinct()
+    return docs.join(_sent(found, found.count()), F.md5(docs["text"].cast("string")) == found["key"], "left_anti")
