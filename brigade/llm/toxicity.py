@@ -17,27 +17,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brigade.llm.words import text_slices
+
 LETTERS = re.compile(r"[^\W\d_]+")
 LOOKALIKES = str.maketrans("013457@$!", "oieasta" + "si")
 QUOTES = re.compile(r'["“”«»]')
 # Words that announce somebody else's words.
-REPORTING = frozenset("said says quote quoted quoting wrote called word words term so-called".split())
+REPORTING = frozenset("said says quote quoted quoting wrote called so-called".split())
 WINDOW = 6  # words on each side that tell quotation from abuse
 QUOTED_WEIGHT = 0.25
 FUZZY_FROM = 5  # shortest term that may be matched with an edit
+ENDING = 2  # letters that may follow such a match, as in a plural
 SHORTEST, LONGEST = 4, 10  # letters of a learned beginning
 MAX_LABELLED = 10_000  # labelled documents that the model is fitted on
 MAX_TERMS = 300
 MAX_USES = 4  # of one beginning in one document, so that a repetitive text does not decide alone
-CACHE_WORDS = 400_000
+CACHE_WORDS = 100_000
+CACHE_STATES = 50_000
 
 
 class TermAutomaton:
     """Levenshtein automaton over a trie of terms, with states built as words need them.
 
-    A state is the set of (trie node, edits so far) that the letters read can
-    have led to.  A term is found exactly as soon as a word begins with it;
-    with one edit, the whole word must match.  The first letter must agree.
+    A state is the set of (trie node, edits so far) that the letters read XX
     """
 
     def __init__(self, terms: list[str]):
@@ -71,23 +73,26 @@ class TermAutomaton:
         return frozenset(out)
 
     def find(self, word: str) -> int:
-        """2 if the word begins with a term, 1 if it is one edit from a term, else 0."""
-        state = self.start
-        for letter in word:
+        """2 if the word begins with a term, 1 if it begins with one but for an edit and has a short ending at most, else 0."""
+        if len(self.steps) > CACHE_STATES:
+            self.steps.clear()
+        state, near = self.start, -1  # near: how many letters the last term with an edit took
+        for at, letter in enumerate(word, 1):
             known = self.steps.setdefault(state, {})
             if letter not in known:
                 known[letter] = self.step(state, letter)
             state = known[letter]
             if not state:
-                return 0
-            if any(not edits and self.ends[node] for node, edits in state):
-                return 2
-        for node, edits in state:
-            if self.ends[node] >= FUZZY_FROM:
-                return 1
-            if not edits and any(self.ends[child] >= FUZZY_FROM for child in self.children[node].values()):
-                return 1  # the last letter is missing
-        return 0
+                break
+            for node, edits in state:
+                if self.ends[node] and not edits:
+                    return 2
+                if self.ends[node] >= FUZZY_FROM:
+                    near = at
+        if near >= 0 and len(word) - near <= ENDING:
+            return 1
+        # The last letter of a term may be the missing one.
+        return int(any(not edits and any(self.ends[child] >= FUZZY_FROM for child in self.children[node].values()) for node, edits in state))
 
 
 @dataclass
@@ -167,7 +172,7 @@ def _beginnings(labelled: DataFrame) -> DataFrame:
     def run(batches):
         counts: dict[str, list[int]] = {}
         for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for text, toxic in ((t, y) for part in text_slices(batch, 0) for t, y in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)):
                 own: dict[str, int] = {}
                 for word in LETTERS.findall((text or "").lower()):
                     own[word] = own.get(word, 0) + 1
@@ -234,7 +239,7 @@ def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
 
     def run(batches):
         for batch in batches:
-            rows = [model.features(t) for t in batch.column(0).to_pylist()]
+            rows = [model.features(t) for part in text_slices(batch, 0) for t in part.column(0).to_pylist()]
             yield pa.record_batch([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["features", "toxic"])
 
     seen = labelled.select("text", "toxic").mapInArrow(run, "features array<double>, toxic int").collect()
@@ -251,8 +256,9 @@ def toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> D
 
     def run(batches):
         for batch in batches:
-            scores = model.score(batch.column(1).to_pylist())
-            yield pa.record_batch([batch.column(0), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
+            for part in text_slices(batch, 1):
+                scores = model.score(part.column(1).to_pylist())
+                yield pa.record_batch([part.column(0), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, score double, predicted int")
 
@@ -263,6 +269,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array(model.score(batch.column(text).to_pylist()) < threshold))
+            for part in text_slices(batch, text):
+                yield part.filter(pa.array(model.score(part.column(text).to_pylist()) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brigade.llm import decontamination, fingerprints, pieces, quality, secrets, similar_texts, token_archive, token_counts, toxicity, url_filter
@@ -103,7 +104,7 @@ def test_rows_without_an_id_and_repeated_rows_are_kept(spark, piece_model, token
         "quality": quality.quality(rows).count(),
     }
     assert counts == dict.fromkeys(counts, 5)
-    assert {r["doc_id"] for r in decontamination.leaks(rows, benchmark).collect()} - {None} == {1}
+    assert [r["doc_id"] for r in decontamination.leaks(rows, benchmark).orderBy("doc_id").collect()] == [None, 1, 1]
 
 
 def test_pieces_match_the_library_and_cover_the_text(spark, piece_model):
@@ -214,6 +215,21 @@ def test_leaks_are_found_in_parts_and_for_short_and_number_heavy_items(spark):
     assert found == {(0, 0), *((k, item) for k in range(1, 5) for item in (1, 2)), (5, 3)}
 
 
+def test_short_items_are_reported_but_drop_no_document(spark):
+    benchmark = spark.createDataFrame([(1, "Yes")], "item_id long, text string")
+    texts = docs(spark, ["She said yes and left.", "No."], extra=True).withColumn("key", F.lit("clash"))
+    assert [r["doc_id"] for r in decontamination.leaks(texts, benchmark).collect()] == [0]
+    assert decontamination.without_leaks(texts, benchmark).count() == 2
+
+
+def test_leaks_in_rows_without_an_id_or_with_a_repeated_one(spark):
+    item = sentence(77, 20)
+    rows = spark.createDataFrame([(None, f"so {item}"), (5, item), (5, sentence(78)), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(str(r["doc_id"]) for r in decontamination.leaks(rows, benchmark).collect()) == ["5", "None"]
+    assert sorted(str(r["text"]) for r in decontamination.without_leaks(rows, benchmark).collect()) == sorted([sentence(78), "None"])
+
+
 def test_secrets_are_redacted_and_other_text_stays(spark):
     forest = secrets.train(secrets.starter_findings(spark))
     # The key is made up for this test.
@@ -270,8 +286,8 @@ def test_quality_tells_text_from_junk(spark):
 
 def test_terms_are_found_with_one_edit():
     automaton = toxicity.TermAutomaton(["stupid", "scum"])
-    found = {w: automaton.find(w) for w in ("stupid", "stupidly", "stuupid", "stpid", "stupis", "stupi", "scum", "scun", "stop", "")}
-    assert found == {"stupid": 2, "stupidly": 2, "stuupid": 1, "stpid": 1, "stupis": 1, "stupi": 1, "scum": 2, "scun": 0, "stop": 0, "": 0}
+    found = {w: automaton.find(w) for w in ("stupid", "stupidly", "stuupid", "stpid", "stupis", "stupi", "stuupids", "stuupidity", "scum", "scun", "stop", "")}
+    assert found == {"stupid": 2, "stupidly": 2, "stuupid": 1, "stpid": 1, "stupis": 1, "stupi": 1, "stuupids": 1, "stuupidity": 0, "scum": 2, "scun": 0, "stop": 0, "": 0}
 
 
 def test_quoted_terms_count_less():
