@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.llm import decontamination, pieces, queries, secrets, similar_texts, toxicity
+from brigade.llm.columns import unused
 from brigade.session import work_folder
 
 
@@ -20,10 +21,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of similar texts."""
-    groups = similar_texts.similar_components(docs)
-    kept = groups.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keep the first row of each group of similar texts, whatever its doc_id."""
+    # Files are read in one order each time, so a row's number stays the same.
+    row = unused(docs, "row_number")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = similar_texts.similar_components(numbered.select(F.col(row).alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
