@@ -3,31 +3,3 @@
 All of them are built from built-in Spark SQL functions, so they stay inside
 whole-stage code generation and never call back into Python.
 """
-
-from brigade.functions.money import money_sum, round_half_even, round_money
-from brigade.functions.parsing import (
-    PLAIN_NUMBER,
-    is_plain_number,
-    is_valid_order_time,
-    lenient_double,
-    lenient_long,
-    parse_order_time,
-)
-from brigade.functions.stations import DEFAULT_STATION, STATION_RULES, kitchen_station
-from brigade.functions.calendar import calendar_fields
-
-__all__ = [
-    "DEFAULT_STATION",
-    "PLAIN_NUMBER",
-    "STATION_RULES",
-    "calendar_fields",
-    "is_plain_number",
-    "is_valid_order_time",
-    "kitchen_station",
-    "lenient_double",
-    "lenient_long",
-    "money_sum",
-    "parse_order_time",
-    "round_half_even",
-    "round_money",
-]

@@ -1,18 +1,19 @@
 """Money sums and rounding rules.
 
 Money is summed as a decimal so that the total does not depend on row order
-or partitioning, then rounded half away from zero.  Ratios and run metrics
+or partitioning, then rounded half away from zero; only amounts too large for
+that are summed as doubles.  Ratios and run metrics
 are rounded half to even on the double value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact for any line value: prices carry at most 4 decimals and quantities are
-# whole units.  Amounts of more than LARGEST, which no such number holds a sum
-# of, count as LARGEST, so that they still show in a total.
+# Exact for any real amount: prices carry at most 4 decimals and quantities are
+# whole units.  Amounts from FAR on, which a sum of this type may not hold, are
+# summed apart as doubles.
 MONEY = "decimal(38,6)"
-LARGEST = 1e30
+FAR = 1e20
 
 
 def _col(c) -> Column:
@@ -20,22 +21,27 @@ def _col(c) -> Column:
 
 
 def money_sum(c) -> Column:
-    """Aggregate: exact decimal sum of a money column."""
-    return F.try_sum(money(c))
+    """Aggregate: the sum of a money column in two parts, see ``round_money``.
 
-
-def money(c) -> Column:
-    """A double amount as an exact decimal; null and not-a-number are null."""
+    Null and not-a-number add nothing.
+    """
     amount = _col(c).cast("double")
-    return F.when(amount.isNotNull() & ~F.isnan(amount), F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), amount))).try_cast(MONEY)
+    near = F.abs(amount) < FAR
+    return F.struct(F.sum(F.when(near, amount).cast(MONEY)).alias("exact"), F.sum(F.when(~near & ~F.isnan(amount), amount)).alias("far"))
+
+
+def merged_money(c) -> Column:
+    """Aggregate: the sum of sums that ``money_sum`` returned."""
+    return F.struct(F.sum(_col(c)["exact"]).cast(MONEY).alias("exact"), F.sum(_col(c)["far"]).alias("far"))
 
 
 def round_money(c, places: int = 2) -> Column:
-    """Round a decimal (or double) amount half away from zero; a double result.
+    """A sum from ``money_sum`` as a double, rounded half away from zero.
 
-    Null (an empty group) becomes 0.0.
+    The sum of nothing is 0.0.
     """
-    return F.coalesce(F.round(_col(c), places).cast("double"), F.lit(0.0))
+    exact = F.coalesce(F.round(_col(c)["exact"], places).cast("double"), F.lit(0.0))
+    return F.when(_col(c)["far"].isNull(), exact).otherwise(exact + _col(c)["far"])
 
 
 def round_half_even(c, places: int) -> Column:

@@ -9,7 +9,7 @@ frequent item (both by number of lines), and an overload flag.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brigade.functions.money import money_sum, round_money
+from brigade.functions.money import merged_money, money_sum, round_money
 from brigade.operators.numbering import number_rows
 
 DEFAULT_LIMIT = 500
@@ -169,7 +169,7 @@ def _per_window(candidates, group_keys, with_item):
     aggs = [
         F.sum(F.when(station, F.col("_n"))).alias("order_count"),
         F.sum(F.when(station, F.col("_qty"))).alias("_qty"),
-        F.sum(F.when(station, F.col("_value"))).alias("_value"),
+        merged_money(F.when(station, F.col("_value"))).alias("_value"),
         F.min(F.when(station, F.col("_f"))).alias("first_event_id"),
         F.max(F.when(station, F.col("_l"))).alias("last_event_id"),
         best(station).alias("_top_station"),
@@ -215,7 +215,7 @@ def summarize_numbered_windows(
         .agg(
             F.sum("_n").alias("_n"),
             F.sum("_qty").alias("_qty"),
-            F.sum("_value").alias("_value"),
+            merged_money("_value").alias("_value"),
             F.min("_f").alias("_f"),
             F.max("_l").alias("_l"),
         )

@@ -7,6 +7,7 @@ are numbered 1..N in time order.
 """
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from brigade.operators.quality import bad_date_counts
 from brigade.operators.quality import order_line_quality as _quality
 from brigade.plans import sql_fragments as _sql
 from brigade.session import work_folder
-from brigade.sources.raw import read_exports, read_price_lists
+from brigade.sources.raw import read_export_folder, read_exports, read_price_folder, read_price_lists
 from brigade.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
@@ -203,6 +204,28 @@ def run_prepare_exports(
     return report
 
 
+def import_exports(spark: SparkSession, orders: str, price_lists: str, output: str, mode: str = "errorifexists") -> DataFrame:
+    """The prepared table from two folders of CSV files, written to ``output``.
+
+    ``orders`` and ``price_lists`` hold a subfolder ``restaurant_id=...`` for
+    each restaurant; either may be missing for some.  Lines dropped for an
+    unusable order time are logged for each restaurant.  ``mode="overwrite"``
+    replaces a previous table.
+    """
+    # The text is parsed once; preparing and counting both read what it gave.
+    stored = posixpath.join(work_folder(spark, "import_exports"), "lines")
+    read_export_folder(spark, orders).write.parquet(stored)
+    lines = spark.read.parquet(stored)
+    write_prepared(number_lines(prepare_lines(lines, read_price_folder(spark, price_lists))), output, mode)
+    log_dropped_dates(bad_date_counts(lines, "order_date_raw"))
+    return read_prepared(spark, output)
+
+
+def read_prepared(spark: SparkSession, output: str) -> DataFrame:
+    """A table that ``write_prepared`` wrote."""
+    return spark.read.parquet(output).select("event_id", *PREPARED_COLUMNS)
+
+
 def dense_event_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Dense 1..N renumbering of prepared lines in time order; the existing
     event_id breaks the last ties."""
@@ -213,9 +236,12 @@ def dense_event_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def normalize_export_headers(spark: SparkSession, tables: str) -> DataFrame:
-    """Order lines under their canonical column names; raises naming every
-    missing required column."""
-    return normalize_order_headers(_order_lines(spark, tables))
+    """Order lines and price lists under their canonical column names, one
+    below the other; ``export`` tells which.  Raises naming every required
+    column that the order lines lack."""
+    orders = normalize_order_headers(read_table(spark, tables, "order_lines")).withColumn("export", F.lit("orders"))
+    prices = normalize_price_headers(_menu_prices(spark, tables)).withColumn("export", F.lit("prices"))
+    return orders.unionByName(prices, allowMissingColumns=True)
 
 
 def order_time_parse(spark: SparkSession, tables: str) -> DataFrame:
@@ -304,10 +330,12 @@ FROM ({PREPARED_LINES_SQL})"""
 
 PREPARE_RESTAURANT_EXPORT_SQL = f"SELECT * FROM ({PREPARED_LINES_SQL}) WHERE restaurant_id = 'restaurant_1'"
 
-NORMALIZE_EXPORT_HEADERS_SQL = (
-    "SELECT restaurant_id, order_number AS original_order_id, order_date AS order_date_raw, item_name, quantity, "
-    "product_price, total_products FROM order_lines"
-)
+NORMALIZE_EXPORT_HEADERS_SQL = """
+SELECT restaurant_id, order_number AS original_order_id, order_date AS order_date_raw, item_name, quantity, product_price,
+       total_products, 'orders' AS export, NULL AS lookup_product_price
+FROM order_lines
+UNION ALL
+SELECT restaurant_id, NULL, NULL, item_name, NULL, NULL, NULL, 'prices', product_price FROM menu_prices"""
 
 ORDER_TIME_PARSE_SQL = f"SELECT raw_text, {_sql.order_time('raw_text')} AS event_time FROM (SELECT DISTINCT order_date AS raw_text FROM order_lines)"
 

@@ -8,13 +8,22 @@ Only an empty field is null, so words like 'NA' or 'null' stay text and are
 read by the lenient parsers later.
 """
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.operators.headers import ORDER_HEADER_RULES, ORDER_REQUIRED, header_mapping, missing_columns, normalize_price_headers
+from brigade.operators.headers import (
+    ORDER_HEADER_RULES,
+    ORDER_REQUIRED,
+    PRICE_HEADER_RULES,
+    PRICE_REQUIRED,
+    header_mapping,
+    missing_columns,
+    normalize_price_headers,
+)
 
 CSV_OPTIONS = {
     "header": "true",
@@ -72,6 +81,57 @@ def read_price_lists(spark: SparkSession, price_lists: dict[str, str]) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _header_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, restaurant_id, header`` of every CSV file in the folder, found in one scan."""
+    lines = spark.read.schema("value string, restaurant_id string").text(folder)
+    begun = lines.where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("file"), "restaurant_id", F.monotonically_increasing_id().alias("row"), "value")
+    files = begun.groupBy("file", "restaurant_id").agg(F.min(F.struct("row", "value"))["value"].alias("header"))
+    return files.withColumn("header", F.regexp_replace("header", "^\ufeff|\r$", ""))
+
+
+def read_folder(spark: SparkSession, folder: str, rules, required, strict: bool) -> DataFrame:
+    """Every CSV file below ``folder``, as text under canonical column names.
+
+    Files lie in one subfolder ``restaurant_id=...`` for each restaurant.  All
+    are read in one scan: the columns are read by place, and each file's header
+    says which place holds what.  So the number of jobs depends neither on the
+    number of files nor on how their headers are spelled.  With ``strict``, a
+    missing column is an error that names every restaurant and column; without
+    it, such files count as empty.  An empty field is null.  Headers must stand
+    on the first line.
+    """
+    files = _header_forms(spark, folder).persist()
+    # One row for each spelling of the header, not for each file.
+    forms, lacking, width = {}, {}, 1
+    for row in files.select("header").distinct().collect():
+        names = next(csv.reader([row["header"]]), [])
+        mapping = header_mapping(names, rules)
+        if missing := missing_columns(mapping.values(), required):
+            lacking[row["header"]] = ", ".join(missing)
+            continue
+        forms[row["header"]] = [names.index(next(raw for raw, name in mapping.items() if name == c)) for c in required]
+        width = max(width, len(names))
+    if lacking and strict:
+        named = files.where(F.col("header").isin(list(lacking))).select("restaurant_id", "header").distinct().orderBy("restaurant_id").collect()
+        raise ValueError("order exports lack required columns: " + "; ".join(f"{r['restaurant_id']} ({lacking[r['header']]})" for r in named))
+    places = spark.createDataFrame(list(forms.items()), "header string, places array<int>")
+    known = files.join(F.broadcast(places), "header").select("file", "places")
+    fields = [f"c{k}" for k in range(width)]
+    rows = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{c} string" for c in [*fields, "restaurant_id"])).csv(folder)
+    by_place = rows.select("restaurant_id", F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file")).join(known, "file")
+    return by_place.select("restaurant_id", *(F.nullif(F.get("fields", F.get("places", F.lit(k))), F.lit("")).alias(c) for k, c in enumerate(required)))
+
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All order exports in a folder, see ``read_folder``."""
+    return read_folder(spark, folder, ORDER_HEADER_RULES, ORDER_REQUIRED, strict=True)
+
+
+def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All price lists in a folder, see ``read_folder``; those without an item or a price column are empty."""
+    return read_folder(spark, folder, PRICE_HEADER_RULES, PRICE_REQUIRED, strict=False)
+
+
 def read_view_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reload a saved result view with its declared schema."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)

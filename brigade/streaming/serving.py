@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.functions.money import money_sum, round_money
+from brigade.functions.money import merged_money, money_sum, round_money
 from brigade.operators import serving as S
 from brigade.operators import windows as W
 from brigade.plans.speed import WINDOW_LINE_COLUMNS, window_summaries
@@ -26,7 +26,7 @@ TOTALS = T.StructType(
         T.StructField("kitchen_station", T.StringType()),
         T.StructField("lines", T.LongType()),
         T.StructField("units", T.LongType()),
-        T.StructField("value", T.DecimalType(38, 6)),
+        T.StructField("value", T.StructType([T.StructField("exact", T.DecimalType(38, 6)), T.StructField("far", T.DoubleType())])),
     ]
 )
 RECENT = T.StructType(
@@ -74,7 +74,7 @@ class LiveServingView:
             self.state.read("totals", prev, TOTALS)
             .unionByName(_station_totals(lines))
             .groupBy("kitchen_station")
-            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("value").cast("decimal(38,6)").alias("value"))
+            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), merged_money("value").alias("value"))
         )
         recent = (
             self.state.read("recent", prev, RECENT)

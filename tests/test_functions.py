@@ -2,10 +2,11 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from brigade.functions.events import compact_event_json, decode_payloads, order_event_json
-from brigade.functions.money import money_sum, round_money
+from brigade.functions.money import merged_money, money_sum, round_money
 from brigade.functions.parsing import is_plain_number, lenient_double, lenient_long, parse_order_time
 from brigade.functions.stations import kitchen_station
 
@@ -142,6 +143,16 @@ def test_money_sum_keeps_very_large_amounts(spark):
     # Amounts made up for the test: far beyond any order, but valid numbers.
     rows = spark.createDataFrame([(1e23,), (5.0,), (None,), (float("nan"),)], "value double")
     assert rows.agg(round_money(money_sum("value"))).first()[0] == 1e23
+    many = spark.range(200).select(F.lit(1e30).alias("value")).unionByName(rows.where("value = 5"))
+    assert many.agg(round_money(money_sum("value"))).first()[0] == pytest.approx(2e32)
+    assert spark.createDataFrame([(1e40,), (0.125,)], "value double").agg(round_money(money_sum("value"))).first()[0] == 1e40
+
+
+def test_money_sums_can_be_merged(spark):
+    rows = spark.createDataFrame([(1, 0.105), (1, 0.1), (2, 1e30), (2, None), (3, None)], "part int, value double")
+    parts = rows.groupBy("part").agg(money_sum("value").alias("value"))
+    assert parts.where("part <> 2").agg(round_money(merged_money("value"))).first()[0] == 0.21
+    assert parts.agg(round_money(merged_money("value"))).first()[0] == 1e30
 
 
 def test_numbers_and_times_end_where_the_text_ends(spark):
