@@ -1,6 +1,6 @@
 """Every job by name, each ``job(spark, tables_folder) -> DataFrame``."""
 
-from brigade.plans import events, history, layout, orders, prepare, runs, serving, speed
+from brigade.plans import archive, events, history, layout, orders, prepare, runs, serving, speed
 from brigade.streaming import events as stream_events
 from brigade.streaming import serving as stream_serving
 from brigade.streaming import windows as stream_windows
@@ -67,6 +67,8 @@ JOBS = {
     "serving_view_from_archive": events.serving_view_from_archive,
     "late_event_arrivals": events.late_event_arrivals,
     "resent_event_copies": events.resent_event_copies,
+    "restore_orders_from_archive": archive.restore_orders_from_archive,
+    "audit_event_archive": archive.audit_event_archive,
     # Streams (run until the available input is processed)
     "archive_event_stream": stream_events.archive_event_stream,
     "stream_kitchen_workload": stream_events.stream_kitchen_workload,
