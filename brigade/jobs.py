@@ -1,6 +1,6 @@
 """Every job by name, each ``job(spark, tables_folder) -> DataFrame``."""
 
-from brigade.plans import archive, events, history, layout, orders, prepare, runs, serving, speed
+from brigade.plans import archive, events, history, kitchens, layout, orders, prepare, price_names, runs, serving, speed
 from brigade.streaming import events as stream_events
 from brigade.streaming import serving as stream_serving
 from brigade.streaming import windows as stream_windows
@@ -26,6 +26,8 @@ JOBS = {
     "catering_orders": orders.catering_orders,
     "items_ordered_together": orders.items_ordered_together,
     "kitchen_rushes": orders.kitchen_rushes,
+    "order_ready_times": kitchens.order_ready_times,
+    "station_demand_forecast": kitchens.station_demand_forecast,
     # Speed layer and count windows
     "recent_order_lines": speed.recent_order_lines,
     "count_window_assignment": speed.count_window_assignment,
@@ -53,6 +55,7 @@ JOBS = {
     "assign_kitchen_stations": prepare.assign_kitchen_stations,
     "price_lookup": prepare.price_lookup,
     "conflicting_list_prices": prepare.conflicting_list_prices,
+    "price_list_name_matches": price_names.price_list_name_matches,
     "unpriced_order_items": prepare.unpriced_order_items,
     "order_line_quality": prepare.order_line_quality,
     "dense_event_ids": prepare.dense_event_ids,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from brigade.plans import events, history, orders, prepare, runs, serving, speed
+from brigade.plans import events, history, kitchens, orders, prepare, price_names, runs, serving, speed
 from tests.frames import assert_same_rows, duckdb_connection
 
 CASES = [
@@ -57,6 +57,9 @@ CASES = [
     ("catering_orders", orders.catering_orders, orders.CATERING_ORDERS_SQL),
     ("items_ordered_together", orders.items_ordered_together, orders.ITEMS_ORDERED_TOGETHER_SQL),
     ("kitchen_rushes", orders.kitchen_rushes, orders.KITCHEN_RUSHES_SQL),
+    ("order_ready_times", kitchens.order_ready_times, kitchens.ORDER_READY_TIMES_SQL),
+    ("station_demand_forecast", kitchens.station_demand_forecast, kitchens.STATION_DEMAND_FORECAST_SQL),
+    ("price_list_name_matches", price_names.price_list_name_matches, price_names.PRICE_LIST_NAME_MATCHES_SQL),
     ("per_run_metrics", runs.per_run_metrics, runs.PER_RUN_METRICS_SQL),
     ("run_speedups", runs.run_speedups, runs.RUN_SPEEDUPS_SQL),
     ("run_metrics_report", runs.run_metrics_report, runs.RUN_METRICS_REPORT_SQL),
