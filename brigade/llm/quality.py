@@ -7,6 +7,8 @@ being good.  A linear model on hashed character trigrams is then trained on
 these probabilities, and so also judges what no labeller looks for.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,10 @@ SYMBOLS[list(b"#$%&*+<=>@\\^_`{|}~")] = True
 UPPER[65:91] = True
 LETTER[65:91] = LETTER[97:123] = True
 BAR[ord("|")] = SHOUT[ord("!")] = LINE[10] = True
-BLAMED = 0.005  # of good documents that a labeller finds bad, at most: the bounds above are wide
+# What is assumed of a labeller before any vote: it blames this share of good documents, as if
+# seen on so many.  A small corpus can't tell a rare kind of junk from one labeller's errors.
+BLAMED = 0.005
+PRIOR_DOCUMENTS = 20_000
 USUAL_WORD = 6.0  # bytes of a word with the space after it
 BUCKETS = 2048
 FIT_DOCUMENTS = 4000  # documents that the linear model is trained on
@@ -79,9 +84,9 @@ def trust(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndar
             for vote in (0, 1):
                 mine = voted[:, k] == vote
                 any_vote = voted[:, k] < 2
-                # To begin with, 19 of 20 good documents get a good vote, and half of the bad ones.
-                given_good = (good[mine] @ counts[mine] + (1, 19)[vote]) / (good[any_vote] @ counts[any_vote] + 20)
-                given_good = min(given_good, BLAMED) if vote == 0 else max(given_good, 1 - BLAMED)
+                # Half of the bad documents get a good vote to begin with, and nearly all good ones.
+                expected = BLAMED if vote == 0 else 1 - BLAMED
+                given_good = (good[mine] @ counts[mine] + expected * PRIOR_DOCUMENTS) / (good[any_vote] @ counts[any_vote] + PRIOR_DOCUMENTS)
                 given_bad = ((1 - good[mine]) @ counts[mine] + 2) / ((1 - good[any_vote]) @ counts[any_vote] + 4)
                 odds[mine] += np.log(given_good / given_bad)
         updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
@@ -119,16 +124,24 @@ def fit_linear(rows: np.ndarray, good: np.ndarray, turns: int = 300, rate: float
     return weights
 
 
-def quality(docs: DataFrame, threshold: float = 0.5, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
-    """``doc_id, voted_good, score, keep`` for every row.
+class QualityModel(NamedTuple):
+    """``good``: for each vote pattern, the probability of being good; ``weights``: the linear scorer's."""
 
-    ``voted_good`` is the labellers' joint probability that the document is
-    good, ``score`` the linear model's, and ``keep`` whether it reaches the
-    threshold.  Vote patterns are counted over all documents; the linear model
-    is trained on about ``fit_documents`` of them, picked by a hash of doc_id.
-    Null and empty texts get no votes and are scored like any other.
+    good: np.ndarray
+    weights: np.ndarray
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
+def fit(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> QualityModel:
+    """Estimate the labellers' accuracies and train the linear scorer; no hand-made labels are read.
+
+    Vote patterns are counted over all documents; the linear model is trained
+    on about ``fit_documents`` of them, picked by a hash of doc_id.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = _texts(docs)
 
     def count(batches):
         total = np.zeros(3 ** len(LABELLERS), np.int64)
@@ -160,8 +173,19 @@ def quality(docs: DataFrame, threshold: float = 0.5, fit_documents: int = FIT_DO
     if fitted:
         grams = np.frombuffer(b"".join(r["grams"] for r in fitted), np.float16).reshape(len(fitted), -1).astype(np.float32)
         weights = fit_linear(grams, np.array([r["good"] for r in fitted]))
+    return QualityModel(good, weights)
 
-    def score(batches):
+
+def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """``doc_id, voted_good, score, keep`` for every row, repeated ones too.
+
+    ``voted_good`` is the labellers' joint probability that the document is
+    good, ``score`` the linear model's, and ``keep`` whether it reaches the
+    threshold.  Null and empty texts get no votes and are scored like any other.
+    """
+    good, weights = model
+
+    def run(batches):
         for batch in batches:
             for part in text_slices(batch, 1):
                 texts = part.column(1)
@@ -169,4 +193,9 @@ def quality(docs: DataFrame, threshold: float = 0.5, fit_documents: int = FIT_DO
                 columns = [part.column(0), pa.array(good[pattern(votes(measures(texts)))]), pa.array(scores), pa.array(scores >= threshold)]
                 yield pa.record_batch(columns, ["doc_id", "voted_good", "score", "keep"])
 
-    return docs.mapInArrow(score, "doc_id long, voted_good double, score double, keep boolean")
+    return _texts(docs).mapInArrow(run, "doc_id long, voted_good double, score double, keep boolean")
+
+
+def quality(docs: DataFrame, threshold: float = 0.5, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+    """Every row of ``docs`` scored by a model fitted on ``docs``."""
+    return score(docs, fit(docs, fit_documents), threshold)

@@ -6,7 +6,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.llm import decontamination, fingerprints, licences, merkle, pieces, quality, secrets, similar_texts, token_archive, toxicity, url_filter, whitening
+from brigade.llm import decontamination, fingerprints, licences, merkle, pieces, quality, reports, secrets, similar_texts, token_archive, toxicity, url_filter, whitening
 from brigade.session import work_folder
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -50,6 +50,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.find_secrets(table(spark, folder, "documents"), secrets.train(secrets.starter_findings(spark)))
 
 
+def held_out_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the learned quality score orders labelled documents that its model has not seen."""
+    labels = table(spark, folder, "labels").where("quality in (0, 1)").select("doc_id", F.col("quality").alias("good"))
+    return reports.held_out_order(table(spark, folder, "documents").select("doc_id", "text"), labels)
+
+
+def toxicity_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of documents that the toxicity model rejects, per source."""
+    model = toxicity.fit(labelled_documents(spark, folder, held_out=False))
+    return reports.rejected_by_source(table(spark, folder, "documents"), model)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or else by the learned model."""
     return url_filter.judge(table(spark, folder, "pages"), URL_RULES, url_filter.train(url_filter.starter_urls(spark)))
