@@ -1,10 +1,14 @@
 """Live serving view over a stream of prepared lines.
 
-After every micro-batch the stored view is replaced by one computed from
-two small state tables: running per-station totals of every line so far,
+After every micro-batch a new version of the view is computed from two
+small state tables: running per-station totals of every line so far,
 and the ``limit`` lines with the highest event_id so far.  Neither depends
 on arrival order, so the final view equals the batch serving view over the
 same lines.
+
+Each version has a folder of its own, and readers turn to it once it is
+complete, so they find a whole view at any moment, also while one is written
+and after a failure.
 """
 
 import posixpath
@@ -58,16 +62,17 @@ class LiveServingView:
         self.limit = int(limit)
         self.size = int(size)
         self.state = EpochState(spark, posixpath.join(folder, "state"))
-        self.view_path = posixpath.join(folder, "view")
 
     def initialise(self) -> None:
         if self.state.exists():
             return
         self.state.write("totals", self.spark.createDataFrame([], TOTALS), -1)
         self.state.write("recent", self.spark.createDataFrame([], RECENT), -1)
-        self.state.write_meta(self.spark.createDataFrame([(-1, True)], "epoch int, committed boolean"))
+        self._publish(-1)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
+        if self.state.latest_meta()["epoch"] == epoch:
+            return  # published before the stream failed: readers use these files
         prev = self.state.latest_meta(before_epoch=epoch)["epoch"]
         lines = batch.select(*WINDOW_LINE_COLUMNS)
         totals = (
@@ -84,7 +89,10 @@ class LiveServingView:
         )
         self.state.write("totals", totals, epoch)
         self.state.write("recent", recent, epoch)
-        self.view(epoch).write.mode("overwrite").parquet(self.view_path)
+        self._publish(epoch)
+
+    def _publish(self, epoch: int) -> None:
+        self.state.write("view", self.view(epoch), epoch)
         self.state.write_meta(self.spark.createDataFrame([(epoch, True)], "epoch int, committed boolean"))
 
     def view(self, epoch: int) -> DataFrame:
@@ -99,7 +107,8 @@ class LiveServingView:
         return S.serving_view(history, window_summaries(recent, self.limit, self.size))
 
     def stored_view(self) -> DataFrame:
-        return self.spark.read.parquet(self.view_path)
+        """The newest complete version; any session may read it while the stream runs."""
+        return self.spark.read.parquet(self.state.path("view", self.state.latest_meta()["epoch"]))
 
 
 def start_live_serving_view(spark: SparkSession, lines: DataFrame, folder: str, limit=W.DEFAULT_LIMIT, size=W.DEFAULT_SIZE, available_now=True):

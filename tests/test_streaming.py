@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from brigade.functions.money import round_money
@@ -10,7 +11,7 @@ from brigade.plans import events, speed
 from brigade.plans.serving import station_view
 from brigade.sources.tables import read_table, stream_table
 from brigade.streaming.events import read_archive, start_archive, start_flow_counters, start_kitchen_workload
-from brigade.streaming.serving import start_live_serving_view
+from brigade.streaming.serving import LiveServingView, start_live_serving_view
 from brigade.streaming.windows import start_count_windows
 from tests.frames import assert_same_rows
 
@@ -61,6 +62,26 @@ def test_live_serving_view_equals_batch(spark, sf0001, scratch_dir):
     assert_same_rows(processor.stored_view(), expected.toPandas())
 
 
+def test_readers_find_a_whole_view_after_a_failed_write(spark, sf0001, scratch_dir, monkeypatch):
+    items = read_table(spark, sf0001, "order_items")
+    middle = items.approxQuantile("event_id", [0.5], 0.01)[0]
+    older, newer = items.where(items.event_id <= middle), items.where(items.event_id > middle)
+    live, reader = (LiveServingView(spark, scratch_dir) for _ in range(2))
+    live.initialise()
+    assert reader.stored_view().count() == 0
+    live(older, 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(live.state, "write_meta", lambda row: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            live(newer, 1)
+    assert_same_rows(reader.stored_view(), station_view(older).toPandas())
+    live(newer, 1)
+    files = reader.stored_view().inputFiles()
+    live(newer, 1)  # the stream repeats a batch whose end it did not record
+    assert reader.stored_view().inputFiles() == files
+    assert_same_rows(reader.stored_view(), station_view(items).toPandas())
+
+
 def test_stream_workload_counts_resent_copies_once(spark, sf0001, scratch_dir):
     write = _split_table(sf0001, "order_events", os.path.join(scratch_dir, "tables"), "sequence_number", 3)
     tables = os.path.join(scratch_dir, "tables")
