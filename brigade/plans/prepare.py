@@ -23,7 +23,7 @@ from brigade.operators.pricing import price_lookup as _lookup
 from brigade.operators.quality import bad_date_counts
 from brigade.operators.quality import order_line_quality as _quality
 from brigade.plans import sql_fragments as _sql
-from brigade.session import work_folder
+from brigade.session import SMALL_SPLIT_BYTES, small_splits, work_folder
 from brigade.sources.raw import read_export_folder, read_exports, read_price_folder, read_price_lists
 from brigade.sources.tables import read_table, spread
 
@@ -127,7 +127,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     size = F.least(F.col("_copies") - F.col("_chunk") * F.lit(COPY_CHUNK), F.lit(COPY_CHUNK)).cast("int")
     expanded = in_order(chunks, order).withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
     folder = work_folder(lines.sparkSession, "number_lines")
-    return number_stored(expanded.select(*PREPARED_COLUMNS), folder, "event_id").select("event_id", *PREPARED_COLUMNS)
+    with small_splits(lines.sparkSession):
+        numbered = number_stored(expanded.select(*PREPARED_COLUMNS), folder, "event_id")
+    return numbered.select("event_id", *PREPARED_COLUMNS)
 
 
 def prepare_from_exports(
@@ -175,7 +177,9 @@ def write_prepared(prepared: DataFrame, output: str, mode: str = "errorifexists"
     """Write prepared lines to ``output``, partitioned by order month;
     ``mode="overwrite"`` replaces a previous prepared table there."""
     by_month = prepared.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-    by_month.write.mode(mode).partitionBy("order_month").parquet(output)
+    # Each task sorts its rows by month.
+    with small_splits(prepared.sparkSession):
+        by_month.write.mode(mode).partitionBy("order_month").parquet(output)
 
 
 def run_prepare(spark: SparkSession, tables: str, output: str, mode: str = "errorifexists") -> DataFrame:
@@ -214,7 +218,9 @@ def import_exports(spark: SparkSession, orders: str, price_lists: str, output: s
     """
     # The text is parsed once; preparing and counting both read what it gave.
     stored = posixpath.join(work_folder(spark, "import_exports"), "lines")
-    read_export_folder(spark, orders).write.parquet(stored)
+    # One task reads a whole export; small row groups let many tasks share what it stored.
+    with small_splits(spark):
+        read_export_folder(spark, orders).write.option("parquet.block.size", SMALL_SPLIT_BYTES).parquet(stored)
     lines = spark.read.parquet(stored)
     write_prepared(number_lines(prepare_lines(lines, read_price_folder(spark, price_lists))), output, mode)
     log_dropped_dates(bad_date_counts(lines, "order_date_raw"))

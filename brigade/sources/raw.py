@@ -115,10 +115,11 @@ def read_folder(spark: SparkSession, folder: str, rules, required, strict: bool)
         named = files.where(F.col("header").isin(list(lacking))).select("restaurant_id", "header").distinct().orderBy("restaurant_id").collect()
         raise ValueError("order exports lack required columns: " + "; ".join(f"{r['restaurant_id']} ({lacking[r['header']]})" for r in named))
     places = spark.createDataFrame(list(forms.items()), "header string, places array<int>")
+    # One short row for each file; a join by shuffle would sort a whole file's lines in one task.
     known = files.join(F.broadcast(places), "header").select("file", "places")
     fields = [f"c{k}" for k in range(width)]
     rows = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{c} string" for c in [*fields, "restaurant_id"])).csv(folder)
-    by_place = rows.select("restaurant_id", F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file")).join(known, "file")
+    by_place = rows.select("restaurant_id", F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file")).join(F.broadcast(known), "file")
     return by_place.select("restaurant_id", *(F.nullif(F.get("fields", F.get("places", F.lit(k))), F.lit("")).alias(c) for k, c in enumerate(required)))
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from brigade import session
 from brigade.plans import prepare
 
 
@@ -29,6 +30,33 @@ def test_exports_of_any_header_form_are_read_together(spark, scratch_dir):
     assert again.agg(F.max("event_id")).first()[0] == 3
 
 
+def test_tasks_share_the_lines_of_one_large_export(spark, scratch_dir, monkeypatch):
+    for module in (session, prepare):
+        monkeypatch.setattr(module, "SMALL_SPLIT_BYTES", 1 << 14)
+    seen = []
+
+    def number_stored(ordered, folder, name, number=prepare.number_stored):
+        parts = imported[0].groupBy(F.spark_partition_id()).count().collect()
+        seen.append([r["count"] for r in parts])
+        return number(ordered, folder, name)
+
+    def prepare_lines(lines, prices, prepared=prepare.prepare_lines):
+        imported.append(lines)
+        return prepared(lines, prices)
+
+    imported = []
+    monkeypatch.setattr(prepare, "number_stored", number_stored)
+    monkeypatch.setattr(prepare, "prepare_lines", prepare_lines)
+    orders, prices = f"{scratch_dir}/orders", f"{scratch_dir}/prices"
+    lines = "".join(f"{k * 7919 % 100003},01/02/2025 10:00,Naan {k},1,{k},1\n" for k in range(20_000))
+    write(orders, "a", "order number,order date,item name,quantity,product price,total products\n" + lines)
+    write(prices, "a", "Item Name,Product Price\nx,1\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert prepare.import_exports(spark, orders, prices, f"{scratch_dir}/out").count() == 20_000
+    assert sum(seen[0]) == 20_000 and max(seen[0]) < 5_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_every_missing_column_of_every_export_is_named(spark, scratch_dir):
     write(scratch_dir, "a", "order number,order date,item name,quantity,product price,total products\n")
     write(scratch_dir, "b", "order number,order date,item name\n1,2,3\n")
