@@ -5,12 +5,14 @@ character n-grams of host and path, trained from a small labelled table.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brigade.session import work_folder
+
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 16
 
@@ -77,7 +79,10 @@ def train(labelled: DataFrame) -> PipelineModel:
     """The model over ``url, unwanted`` (0 or 1)."""
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True)
     rows = hashing.transform(with_grams(labelled.where("url is not null and unwanted in (0, 1)")))
-    return PipelineModel([hashing, LogisticRegression(labelCol="unwanted", regParam=0.01, maxIter=60).fit(rows)])
+    # A fitted model holds on to its session, which can't always be sent to tasks; a loaded one doesn't.
+    path = work_folder(labelled.sparkSession, "url_model")
+    LogisticRegression(labelCol="unwanted", regParam=0.01, maxIter=60).fit(rows).save(path)
+    return PipelineModel([hashing, LogisticRegressionModel.load(path)])
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str]], model: PipelineModel, threshold: float = 0.75) -> DataFrame:
